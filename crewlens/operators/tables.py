@@ -257,30 +257,34 @@ def global_lag(df: DataFrame, value: str, order_by: list[str], bucket: Column,
 
 
 def lag_within(df: DataFrame, keys: list[str], order_by: list[str], cols: list[str],
-               bucket: Column, prefix: str = "prev_") -> DataFrame:
-    """Previous row's ``cols`` within each key, ordered by ``order_by``.
+               bucket: Column, prefix: str = "prev_", direction: str = "previous") -> DataFrame:
+    """Previous (or next) row's ``cols`` within each key, ordered by ``order_by``.
 
     A plain ``lag`` over ``partitionBy(keys)`` sends each key to one task, so a
     key holding a third of the table would stall the job.  Here rows are
     windowed per key and ``bucket`` (a coarse value that never decreases along
-    ``order_by``, such as the day), and the first row of each bucket takes the
-    last row of the key's previous non-empty bucket from a small per-bucket
-    summary.  Results equal the plain lag.
+    ``order_by``, such as the day), and the edge row of each bucket takes the
+    nearest row of the key's adjacent non-empty bucket from a small per-bucket
+    summary.  Results equal the plain ``lag``/``lead``; keys must not be NULL.
     """
+    forward = direction == "next"
     order = [F.col(c) for c in order_by]
     staged = df.withColumn("__b", bucket)
     w = Window.partitionBy(*keys, "__b").orderBy(*order)
     out = staged
     for c in cols:
-        out = out.withColumn(f"{prefix}{c}", F.lag(c).over(w))
-    out = out.withColumn("__first", F.row_number().over(w) == 1)
-    last_row = F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*order))
-    summary = staged.groupBy(*keys, "__b").agg(last_row.alias("__last"))
-    summary = summary.withColumn(
-        "__prev", F.lag("__last").over(Window.partitionBy(*keys).orderBy("__b"))
-    ).select(*keys, "__b", "__prev")
+        shifted = F.lead(c).over(w) if forward else F.lag(c).over(w)
+        out = out.withColumn(f"{prefix}{c}", shifted)
+    edge_w = Window.partitionBy(*keys, "__b").orderBy(*[o.desc() for o in order]) if forward else w
+    out = out.withColumn("__edge", F.row_number().over(edge_w) == 1)
+    row = F.struct(*[F.col(c) for c in cols])
+    pick = F.min_by(row, F.struct(*order)) if forward else F.max_by(row, F.struct(*order))
+    summary = staged.groupBy(*keys, "__b").agg(pick.alias("__end"))
+    over_b = Window.partitionBy(*keys).orderBy("__b")
+    adjacent = F.lead("__end").over(over_b) if forward else F.lag("__end").over(over_b)
+    summary = summary.withColumn("__adj", adjacent).select(*keys, "__b", "__adj")
     out = out.join(summary, on=[*keys, "__b"], how="left")
     for c in cols:
-        out = out.withColumn(f"{prefix}{c}", F.when(F.col("__first"), F.col(f"__prev.{c}"))
+        out = out.withColumn(f"{prefix}{c}", F.when(F.col("__edge"), F.col(f"__adj.{c}"))
                              .otherwise(F.col(f"{prefix}{c}")))
-    return out.drop("__b", "__first", "__prev")
+    return out.drop("__b", "__edge", "__adj")
