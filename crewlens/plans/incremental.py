@@ -13,7 +13,8 @@ from crewlens.functions.keys import surrogate_key
 from crewlens.operators import checks
 from crewlens.plans.common import DEFAULT_AS_OF
 from crewlens.session import new_work_dir
-from crewlens.sources.loads import (VersionedTable, append_into, backfill_by_period,
+from crewlens.sources.loads import (BucketedKeyedTable, VersionedTable, append_into,
+                                    backfill_by_period,
                                     merge_into)
 from crewlens.sources.tables import Tables, read_matching
 
@@ -48,10 +49,15 @@ def replicate_keyed(spark: SparkSession, staged: DataFrame, replica_root: str,
 
 
 def upsert_since_into(spark: SparkSession, batch: DataFrame, target_root: str, keys: list[str],
-                      ts: str) -> DataFrame:
-    """Merge batch rows updated at or after the target's latest ``ts`` by key,
-    writing a new version of the target (never the version being read)."""
-    return merge_into(VersionedTable(spark, target_root), batch, keys, since=ts)
+                      ts: str, buckets: int = 64) -> DataFrame:
+    """Merge batch rows updated at or after the target's latest ``ts`` by key.
+
+    Only the hash buckets holding batch keys are rewritten, via a staging
+    folder, so the table is never overwritten while being read.
+    """
+    table = BucketedKeyedTable(spark, target_root, keys, buckets)
+    table.merge(batch, since=ts)
+    return table.read().select(*batch.columns)
 
 
 def weekly_backfill(spark: SparkSession, source: DataFrame, target: str, ts: str = "date_created",

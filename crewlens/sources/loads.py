@@ -8,6 +8,7 @@ the table's folder; readers always see the newest committed version.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -177,3 +178,58 @@ def backfill_by_period(spark: SparkSession, build: Callable[[object, object], Da
         loaded += 1
         lo = hi
     return loaded
+
+
+class BucketedKeyedTable:
+    """A keyed table split into hash buckets ``bucket=<n>`` of its key columns.
+
+    A merge touches only the buckets holding batch keys: those buckets are read
+    (partition pruning), merged, written to a staging folder, and then swapped
+    in with dynamic partition overwrite.  Untouched buckets are never rewritten
+    and no bucket is overwritten while a plan still reads it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], buckets: int = 64):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = keys
+        self.buckets = buckets
+
+    def _bucket(self) -> "F.Column":
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def exists(self) -> bool:
+        return any(n.startswith("bucket=") for n in list_names(self.spark, self.root))
+
+    def read(self) -> DataFrame | None:
+        if not self.exists():
+            return None
+        return self.spark.read.parquet(self.root).drop("bucket")
+
+    def merge(self, batch: DataFrame, since: str | None = None,
+              combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> int:
+        """Upsert ``batch`` (optionally only rows at or after the table's latest
+        ``since``); ``combine(existing, batch)`` may replace the plain upsert.
+        Returns the number of buckets rewritten."""
+        columns = batch.columns
+        current = self.read()
+        if current is not None and since:
+            batch = since_high_water(current, batch, since)
+        staged_batch = batch.withColumn("bucket", self._bucket())
+        touched = sorted(r["bucket"] for r in staged_batch.select("bucket").distinct().collect())
+        if not touched:
+            return 0
+        if current is None:
+            merged = staged_batch
+        else:
+            existing = (self.spark.read.parquet(self.root)
+                        .where(F.col("bucket").isin(touched)).select(*columns, "bucket"))
+            fn = combine or (lambda old, new: upsert(old, new, self.keys))
+            merged = fn(existing.drop("bucket"), batch.select(*columns)).withColumn(
+                "bucket", self._bucket())
+        staging = f"{self.root}_staging/{uuid.uuid4().hex}"
+        merged.select(*columns, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging)
+        staged = self.spark.read.parquet(staging)
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(self.root))
+        return len(touched)
