@@ -153,7 +153,7 @@ st AS (
   SELECT *, COALESCE(lag(ready) OVER (PARTITION BY user_id, project_id ORDER BY event_at, source_rank, source_id), FALSE) AS was_ready
   FROM st
 ), loc AS (
-  SELECT user_id, project_id, arg_max(locale_id, (date_created, id)) AS locale_id FROM memberships GROUP BY ALL
+  SELECT user_id, project_id, arg_max_null(locale_id, (date_created, id)) AS locale_id FROM memberships GROUP BY ALL
 )
 SELECT f.user_id, f.project_id, loc.locale_id, f.event_at,
   CASE WHEN ready THEN 'rtc' WHEN source_rank = 0 THEN 'user_revoked'

@@ -17,7 +17,8 @@ from crewlens.streaming.sources import stream_table
 
 def current_status(status_log: DataFrame) -> DataFrame:
     """Per user: latest type by (date_created, id), its time, and the row count."""
-    latest = F.max_by(F.struct("type", "date_created"), F.struct("date_created", "id"))
+    tie = F.coalesce(F.col("type"), F.lit(""))
+    latest = F.max_by(F.struct("type", "date_created"), F.struct("date_created", "id", tie))
     return (status_log.groupBy("user_id")
             .agg(latest.alias("w"), F.count(F.lit(1)).alias("changes"))
             .select("user_id", F.col("w.type").alias("status"),
@@ -48,7 +49,7 @@ def account_status_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 ACCOUNT_STATUS_STREAM_SQL = """
-SELECT user_id, arg_max(type, (date_created, id)) AS status, MAX(date_created) AS since,
+SELECT user_id, arg_max_null(type, (date_created, id, COALESCE(type, ''))) AS status, MAX(date_created) AS since,
        COUNT(*) AS changes
 FROM status_changes GROUP BY user_id
 """
