@@ -39,14 +39,23 @@ def write_clustered(df: DataFrame, path: str, distribute_by: list[str],
     spread.sortWithinPartitions(*sort_by).write.mode("overwrite").parquet(path)
 
 
-def upsert(existing: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+def upsert(existing: DataFrame, batch: DataFrame, keys: list[str],
+           null_safe: bool = False) -> DataFrame:
     """Batch rows replace target rows with the same key; other target rows stay.
 
-    Keys that vanish from the source stay in the target, and a NULL key never
-    matches, so NULL-keyed rows accumulate (as a delete-then-insert merge does).
+    Keys that vanish from the source stay in the target.  By default a NULL
+    key never matches, so NULL-keyed rows accumulate (as a delete-then-insert
+    merge does); with ``null_safe`` NULL key parts match each other, for keys
+    where NULL is a group of its own.
     """
     batch = batch.select(*existing.columns) if set(existing.columns) == set(batch.columns) else batch
-    kept = existing.join(batch.select(*keys).dropDuplicates(), on=keys, how="left_anti")
+    incoming = batch.select(*keys).dropDuplicates()
+    if null_safe:
+        renamed = incoming.select(*[F.col(k).alias(f"__k_{k}") for k in keys])
+        cond = [existing[k].eqNullSafe(renamed[f"__k_{k}"]) for k in keys]
+        kept = existing.join(renamed, on=cond, how="left_anti")
+    else:
+        kept = existing.join(incoming, on=keys, how="left_anti")
     return kept.unionByName(batch)
 
 
@@ -189,11 +198,13 @@ class BucketedKeyedTable:
     and no bucket is overwritten while a plan still reads it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], buckets: int = 64,
+                 null_safe: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = keys
         self.buckets = buckets
+        self.null_safe = null_safe
 
     def _bucket(self) -> "F.Column":
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
@@ -224,7 +235,7 @@ class BucketedKeyedTable:
         else:
             existing = (self.spark.read.parquet(self.root)
                         .where(F.col("bucket").isin(touched)).select(*columns, "bucket"))
-            fn = combine or (lambda old, new: upsert(old, new, self.keys))
+            fn = combine or (lambda old, new: upsert(old, new, self.keys, self.null_safe))
             merged = fn(existing.drop("bucket"), batch.select(*columns)).withColumn(
                 "bucket", self._bucket())
         staging = f"{self.root}_staging/{uuid.uuid4().hex}"

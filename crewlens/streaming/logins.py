@@ -42,7 +42,7 @@ def hourly_report(per_user: DataFrame) -> DataFrame:
 def start_login_stream(spark: SparkSession, stream: DataFrame, state_root: str,
                        checkpoint: str, available_now: bool = True):
     """Start the stream; every micro-batch upserts its updated counts by key."""
-    table = BucketedKeyedTable(spark, state_root, KEYS, buckets=16)
+    table = BucketedKeyedTable(spark, state_root, KEYS, buckets=16, null_safe=True)
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch.select(*KEYS, "logins"))
