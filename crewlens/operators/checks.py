@@ -217,21 +217,21 @@ def cardinality_equality(a: DataFrame, column: str, b: DataFrame, field: str,
 
 def expected_event_counts(events: DataFrame, expected: DataFrame, user_col: str,
                           kind_col: str, ts_col: str, kinds: list[str]) -> DataFrame:
-    """Per expectation row, actual counts per kind in its date range vs expected.
+    """Expectation rows whose per-kind event counts in their date range differ.
 
     ``expected`` has ``user_col``, ``start_date``, ``end_date`` and one column per
-    kind with the expected count.  A kind with no events counts as 0.  Returns
-    the rows whose counts differ, with expected and actual per kind.
+    kind with the expected count; events count when strictly inside the range.
+    A kind with no events counts as 0.  Returns the differing expectation rows
+    with ``actual_<kind>`` columns beside the expected ones.
     """
-    exp = expected.withColumn("__eid", F.monotonically_increasing_id())
+    keys = expected.columns
     ev = events.select(F.col(user_col).alias("__u"), F.col(kind_col).alias("__k"),
                        F.col(ts_col).alias("__t"))
-    joined = exp.join(ev, (exp[user_col] == ev["__u"]) & (ev["__t"] > exp["start_date"])
-                      & (ev["__t"] < exp["end_date"]), "left")
-    actual = joined.groupBy("__eid").agg(
-        *[F.count_if(F.col("__k") == k).alias(f"actual_{k}") for k in kinds])
-    both = exp.join(actual, on="__eid", how="left")
+    cond = ((expected[user_col] == ev["__u"]) & (ev["__t"] > expected["start_date"])
+            & (ev["__t"] < expected["end_date"]))
+    counted = (expected.join(ev, cond, "left")
+               .groupBy(*[expected[c] for c in keys])
+               .agg(*[F.count_if(F.col("__k") == k).alias(f"actual_{k}") for k in kinds]))
     differs = reduce(lambda x, y: x | y,
-                     [~F.col(k).eqNullSafe(F.coalesce(F.col(f"actual_{k}"), F.lit(0)))
-                      for k in kinds])
-    return both.where(differs).drop("__eid")
+                     [~F.col(k).eqNullSafe(F.col(f"actual_{k}")) for k in kinds])
+    return counted.where(differs)

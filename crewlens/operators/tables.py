@@ -201,16 +201,14 @@ def top_values(df: DataFrame, column: str, n: int | None = None,
 
 
 def or_join(left: DataFrame, right: DataFrame, a: tuple[str, str], b: tuple[str, str],
-            how: str = "inner") -> DataFrame:
+            left_id: str, how: str = "inner") -> DataFrame:
     """Join on ``left.a0 = right.a1 OR left.b0 = right.b1`` as two equi-joins.
 
-    A single OR condition would plan as a nested loop; two hash joins plus a
-    de-duplication of pairs matched both ways scale instead.  ``how='left'``
-    brings back left rows that matched neither way.  ``left`` needs a unique
-    row id column ``__lid`` or one is added.
+    A single OR condition plans as a nested loop; two hash joins (the second
+    skipping pairs the first already matched) scale instead.  ``how='left'``
+    brings back left rows that matched neither way, found by their unique
+    ``left_id`` column.
     """
-    if "__lid" not in left.columns:
-        left = left.withColumn("__lid", F.monotonically_increasing_id())
     l_alias, r_alias = left.alias("l"), right.alias("r")
     first = l_alias.join(r_alias, F.col(f"l.{a[0]}") == F.col(f"r.{a[1]}"))
     second = l_alias.join(
@@ -221,12 +219,9 @@ def or_join(left: DataFrame, right: DataFrame, a: tuple[str, str], b: tuple[str,
     if how == "inner":
         return matched
     if how == "left":
-        unmatched = left.join(matched.select(F.col("l.__lid").alias("__lid")).distinct(),
-                              on="__lid", how="left_anti")
-        return matched.unionByName(unmatched.select(
-            *[F.col(c) for c in left.columns],
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]),
-            allowMissingColumns=True)
+        hit = matched.select(F.col(f"l.{left_id}").alias(left_id)).distinct()
+        unmatched = left.join(hit, on=left_id, how="left_anti")
+        return matched.unionByName(unmatched, allowMissingColumns=True)
     raise ValueError("how must be 'inner' or 'left'")
 
 

@@ -171,3 +171,109 @@ SELECT id, substring(primary_locale, 1, 3) AS language, substring(primary_locale
            COALESCE(primary_locale, '')) AS row_key
 FROM contributors
 """
+
+
+# --- reference dimensions, employees and published match tables ----------------------
+
+
+def stamp(df: DataFrame, renames: dict[str, str], as_of) -> DataFrame:
+    """Rename-and-stamp copy: the listed columns renamed, plus the load time."""
+    from crewlens.functions.dates import as_datetime
+
+    return df.select(*[F.col(src).alias(dst) for src, dst in renames.items()],
+                     F.lit(as_datetime(as_of)).cast("timestamp_ntz").alias("loaded_at"))
+
+
+def reference_dimensions(customer: DataFrame, projects: DataFrame, contributors: DataFrame,
+                         nation: DataFrame, region: DataFrame, as_of) -> dict[str, DataFrame]:
+    """Customers, clients (the customers projects bill), teams (tenants) and
+    organisations (regions with their nations) as stamped dimension tables."""
+    clients = projects.groupBy("customer_id").agg(F.count(F.lit(1)).alias("projects"))
+    teams = (contributors.where(F.col("tenant_id").isNotNull()).groupBy("tenant_id")
+             .agg(F.count(F.lit(1)).alias("members"),
+                  F.count_if(F.col("status").isin("INTERNAL", "PARTNER")).alias("staff")))
+    orgs = nation.join(region.withColumnRenamed("r_regionkey", "n_regionkey"), on="n_regionkey")
+    return {
+        "dim_customers": stamp(customer, {"c_custkey": "customer_id", "c_name": "customer_name",
+                                          "c_nationkey": "nation_id",
+                                          "c_mktsegment": "segment"}, as_of),
+        "dim_clients": stamp(clients, {"customer_id": "client_id", "projects": "projects"}, as_of),
+        "dim_teams": stamp(teams, {"tenant_id": "team_id", "members": "members",
+                                   "staff": "staff"}, as_of),
+        "dim_organizations": stamp(orgs, {"n_nationkey": "organization_id",
+                                          "n_name": "organization_name",
+                                          "r_name": "region_name"}, as_of),
+    }
+
+
+def stacked_dimensions(dims: dict[str, DataFrame], id_cols: dict[str, str],
+                       name_cols: dict[str, str | None]) -> DataFrame:
+    """One row per dimension member: (dimension, member_id, member_name, loaded_at)."""
+    parts = []
+    for dim, df in dims.items():
+        name = F.col(name_cols[dim]).cast("string") if name_cols.get(dim) else F.lit(None).cast("string")
+        parts.append(df.select(F.lit(dim).alias("dimension"),
+                               F.col(id_cols[dim]).cast("long").alias("member_id"),
+                               name.alias("member_name"), "loaded_at"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def same_email_matches(contributors: DataFrame) -> DataFrame:
+    """Contributors sharing a normalised e-mail, each mapped to the smallest id
+    of its group, with the group size (one row per contributor, not per pair)."""
+    email = F.lower(F.trim(F.col("email")))
+    rows = contributors.where(email.isNotNull() & (email != "")).select(
+        F.col("id").alias("user_id"), email.alias("email_key"))
+    groups = rows.groupBy("email_key").agg(F.min("user_id").alias("matched_user_id"),
+                                           F.count(F.lit(1)).alias("group_size"))
+    return (rows.join(groups.where(F.col("group_size") > 1), on="email_key")
+            .select("user_id", "matched_user_id", "group_size", F.lit("same_email").alias("match_type")))
+
+
+def publish(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Plain copy of a computed match table to ``path``, replacing it."""
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def dim_employees(existing: DataFrame | None, users: DataFrame, team_members: DataFrame,
+                  teams: DataFrame, role: str, as_of) -> DataFrame:
+    """Distinct members of teams with ``role``, upserted by user id.
+
+    ``team_members`` has ``user_id, team_id``; ``teams`` has ``team_id, role``.
+    Users who leave such teams stay in the dimension (an upsert never deletes).
+    """
+    from crewlens.functions.dates import as_datetime
+    from crewlens.sources.loads import upsert
+
+    role_teams = teams.where(F.col("role") == role).select("team_id")
+    members = team_members.join(role_teams, on="team_id", how="left_semi").select("user_id").distinct()
+    batch = (users.select(F.col("id").alias("user_id"), F.trim("first_name").alias("first_name"),
+                          F.trim("last_name").alias("last_name"),
+                          F.lower(F.trim("email")).alias("email"), "status")
+             .join(members, on="user_id", how="left_semi")
+             .withColumn("loaded_at", F.lit(as_datetime(as_of)).cast("timestamp_ntz")))
+    return batch if existing is None else upsert(existing, batch, ["user_id"])
+
+
+def reference_dimensions_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    from crewlens.plans.common import DEFAULT_AS_OF
+
+    t = Tables(spark, tables_dir)
+    dims = reference_dimensions(t.customer, t.projects, t.contributors, t.nation, t.region,
+                                as_of or DEFAULT_AS_OF)
+    return stacked_dimensions(
+        dims, {"dim_customers": "customer_id", "dim_clients": "client_id",
+               "dim_teams": "team_id", "dim_organizations": "organization_id"},
+        {"dim_customers": "customer_name", "dim_clients": None, "dim_teams": None,
+         "dim_organizations": "organization_name"})
+
+
+def fraud_match_copies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the same-e-mail match table (the data set has no phone, ticket
+    or address matches to copy) and return the published copy."""
+    matches = same_email_matches(Tables(spark, tables_dir).contributors)
+    return publish(spark, matches, new_work_dir(spark, "same_email_matches"))

@@ -435,3 +435,30 @@ SELECT days.day, COALESCE(logins, 0) AS logins, COALESCE(failures, 0) AS failure
        COALESCE(users, 0) AS users, COALESCE(ips, 0) AS ips
 FROM days LEFT JOIN d ON d.day = days.day
 """
+
+
+# --- rater IP checks -----------------------------------------------------------------
+
+IP_CHECK_COLUMNS = ["ip", "created_at", "rater_id", "rater_email", "vendor", "locale", "status",
+                    "user_id"]
+
+
+def parse_ip_checks(raw: DataFrame, contributors: DataFrame) -> DataFrame:
+    """Rater IP checks with the text stamp parsed and the rater matched to a
+    contributor by e-mail (trimmed, case-insensitive; NULL when unmatched)."""
+    emails = (contributors.where(F.col("email").isNotNull())
+              .select(F.lower(F.trim("email")).alias("email_key"), F.col("id").alias("user_id"))
+              .groupBy("email_key").agg(F.min("user_id").alias("user_id")))
+    return (raw.withColumn("created_at", parse_slash_stamp("created"))
+            .withColumn("email_key", F.lower(F.trim("rater_email")))
+            .join(emails, on="email_key", how="left")
+            .select(*IP_CHECK_COLUMNS))
+
+
+def ingest_ip_checks(spark: SparkSession, raw: DataFrame, contributors: DataFrame,
+                     target: str) -> DataFrame:
+    """Append parsed checks strictly newer than the target's latest ``created_at``
+    (an empty target loads everything; late or tied rows are not loaded)."""
+    from crewlens.sources.loads import append_into
+
+    return append_into(spark, target, parse_ip_checks(raw, contributors), "created_at")

@@ -121,7 +121,7 @@ def test_or_join_matches_brute_force(spark):
     lf = spark.createDataFrame(left, "lid int, ka string, kb string")
     rf = spark.createDataFrame(right, "rid int, ra string, rb string")
     got = sorted((r["lid"], r["rid"]) for r in
-                 or_join(lf, rf, ("ka", "ra"), ("kb", "rb"), how="left").collect())
+                 or_join(lf, rf, ("ka", "ra"), ("kb", "rb"), "lid", how="left").collect())
     want = []
     for lid, ka, kb in left:
         hits = [rid for rid, ra, rb in right
