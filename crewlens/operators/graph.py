@@ -2,7 +2,7 @@
 
 Entities (e.g. users) linked through shared attributes (e.g. IP addresses) get
 the smallest entity id of their component.  Each round is two grouped minimum
-aggregates and joins; labels are written to the shared checkpoint folder after
+aggregates and joins plus one pointer-jumping join; labels are written to the shared checkpoint folder after
 every round, so lineage stays short and a lost executor recomputes one round.
 Only a changed-label count returns to the driver per round.
 """
@@ -30,9 +30,17 @@ def connected_components(spark: SparkSession, memberships: DataFrame, entity: st
     for rnd in range(max_rounds):
         attr_min = edges.join(labels, on="e").groupBy("a").agg(F.min("label").alias("al"))
         proposed = edges.join(attr_min, on="a").groupBy("e").agg(F.min("al").alias("pl"))
-        nxt = (labels.join(proposed, on="e", how="left")
-               .select("e", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label")))
-                       .alias("label"), (F.col("pl") < F.col("label")).alias("moved")))
+        hop = (labels.join(proposed, on="e", how="left")
+               .select("e", F.col("label").alias("old"),
+                       F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label")))
+                       .alias("label")))
+        # Pointer jumping: adopt the label of one's label, which shortens the
+        # remaining paths each round instead of advancing one hop at a time.
+        jump = hop.select(F.col("e").alias("label"), F.col("label").alias("jl"))
+        nxt = (hop.join(jump, on="label", how="left")
+               .select("e", F.least(F.col("label"), F.coalesce(F.col("jl"), F.col("label")))
+                       .alias("label"), "old")
+               .withColumn("moved", F.col("label") < F.col("old")).drop("old"))
         path = f"{work}/labels_{rnd:03d}"
         nxt.write.parquet(path)
         stored = spark.read.parquet(path)

@@ -16,7 +16,7 @@ from crewlens.functions.numbers import haversine, width_bucket
 from crewlens.operators.tables import date_spine_between, deduplicate, lag_within
 from crewlens.plans.common import DEFAULT_AS_OF, MALICIOUS
 from crewlens.session import new_work_dir
-from crewlens.sources.loads import VersionedTable, upsert
+from crewlens.sources.loads import VersionedBucketedTable, upsert
 from crewlens.sources.tables import Tables
 
 IP_QUALITY_COLUMNS = [
@@ -68,13 +68,12 @@ def ingest_ip_quality(spark: SparkSession, raw: DataFrame, history_root: str,
                       as_of=DEFAULT_AS_OF) -> DataFrame:
     """Upsert the feed into the versioned history table and return the new version.
 
-    The merge writes a new version and then switches to it, so a failed run
-    leaves the previous history intact; rerunning the same batch changes nothing.
+    The merge rewrites only the hash buckets holding the batch's ids into a new
+    version and then switches to it, so a failed run leaves the previous
+    history intact; rerunning the same batch changes nothing.
     """
-    table = VersionedTable(spark, history_root)
-    batch = ip_quality_batch(raw, as_of)
-    existing = table.read(schema=batch.schema)
-    return table.commit(merge_ip_quality(existing, batch))
+    table = VersionedBucketedTable(spark, history_root, ["id"])
+    return table.merge(ip_quality_batch(raw, as_of))
 
 
 # --- logins ------------------------------------------------------------------------
@@ -256,14 +255,23 @@ def daily_login_funnel(activity: DataFrame) -> DataFrame:
 # --- entry points --------------------------------------------------------------------
 
 
-def current_ip_quality(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Ingest the feed into a fresh history table and return its current rows."""
-    root = new_work_dir(spark, "ip_quality_history")
-    return ingest_ip_quality(spark, Tables(spark, tables_dir).ip_quality, root, as_of)
+def current_ip_quality(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                       history_root: str | None = None) -> DataFrame:
+    """Current reputation rows: the persisted history when ``history_root`` names
+    one, else the feed reduced to its latest delivery per id (the same rows a
+    load into an empty history holds)."""
+    if history_root:
+        return VersionedBucketedTable(spark, history_root, ["id"]).read()
+    return ip_quality_batch(Tables(spark, tables_dir).ip_quality, as_of)
 
 
-def ingest_ip_quality_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return current_ip_quality(spark, tables_dir, as_of).select(*IP_QUALITY_COLUMNS, "loaded_at")
+def ingest_ip_quality_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                          history_root: str | None = None) -> DataFrame:
+    """Load the feed into the history at ``history_root`` (a fresh folder under the
+    checkpoint root when not given) and return the history after the load."""
+    root = history_root or new_work_dir(spark, "ip_quality_history")
+    return ingest_ip_quality(spark, Tables(spark, tables_dir).ip_quality, root, as_of).select(
+        *IP_QUALITY_COLUMNS, "loaded_at")
 
 
 def enriched_logins_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,

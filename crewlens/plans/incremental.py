@@ -13,9 +13,8 @@ from crewlens.functions.keys import surrogate_key
 from crewlens.operators import checks
 from crewlens.plans.common import DEFAULT_AS_OF
 from crewlens.session import new_work_dir
-from crewlens.sources.loads import (BucketedKeyedTable, VersionedTable, append_into,
-                                    backfill_by_period,
-                                    merge_into)
+from crewlens.sources.loads import (BucketedKeyedTable, VersionedBucketedTable, append_into,
+                                    backfill_by_period)
 from crewlens.sources.tables import Tables, read_matching
 
 ACTIVITY_COLUMNS = ["id", "user_id", "type", "login_result", "ip_address", "date_created"]
@@ -40,7 +39,7 @@ def replicate_keyed(spark: SparkSession, staged: DataFrame, replica_root: str,
     must hold exactly as many rows as the staged table, else the load fails."""
     key_cols = key_cols or ["id"]
     batch = keyed_batch(staged, key_cols, as_of)
-    replica = merge_into(VersionedTable(spark, replica_root), batch, ["row_key"])
+    replica = VersionedBucketedTable(spark, replica_root, ["row_key"]).merge(batch)
     if full_load:
         gap = checks.equal_rowcount(replica, staged, "replica", "staged").first()["failures"]
         if gap:

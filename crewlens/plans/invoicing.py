@@ -122,8 +122,20 @@ def write_invoice_lines(spark: SparkSession, tables_dir: str, path: str) -> Data
     return spark.read.parquet(path)
 
 
+# Session setting naming the published invoice-line table that summaries read.
+LINES_PATH_CONF = "crewlens.invoiceLines.path"
+
+
 def published_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Price the lines, publish them under the checkpoint root, read them back."""
+    """The invoice-line table the summaries read.
+
+    When a scheduled run has written it (``invoice_lines_job`` with a path sets
+    the session's ``crewlens.invoiceLines.path``), that table is read; otherwise
+    the lines are priced, published under the checkpoint root and read back.
+    """
+    path = spark.conf.get(LINES_PATH_CONF, None)
+    if path:
+        return spark.read.parquet(path)
     return scratch_table(spark, build_invoice_lines(Tables(spark, tables_dir)), "invoice_lines")
 
 
@@ -308,12 +320,20 @@ def boundary_datediff(invoices: DataFrame) -> DataFrame:
 # --- entry points: (spark, tables_dir) -> DataFrame ---------------------------------
 
 
-def invoice_lines_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def invoice_lines_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                      path: str | None = None) -> DataFrame:
     """Scheduled build of the shared invoice-line table.
 
-    ``as_of`` is the run time; the table is rebuilt in full on every run.
+    ``as_of`` is the run time; the table is rebuilt in full on every run.  With
+    ``path`` the table replaces the one there and later summaries in the same
+    session read it instead of pricing the lines again.
     """
-    return published_lines(spark, tables_dir).select(*LINE_COLUMNS)
+    if path:
+        lines = write_invoice_lines(spark, tables_dir, path)
+        spark.conf.set(LINES_PATH_CONF, path)
+        return lines.select(*LINE_COLUMNS)
+    return scratch_table(spark, build_invoice_lines(Tables(spark, tables_dir)),
+                         "invoice_lines").select(*LINE_COLUMNS)
 
 
 def invoicing_users_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -8,6 +8,7 @@ the table's folder; readers always see the newest committed version.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Callable
 
@@ -239,8 +240,91 @@ class BucketedKeyedTable:
             merged = fn(existing.drop("bucket"), batch.select(*columns)).withColumn(
                 "bucket", self._bucket())
         staging = f"{self.root}_staging/{uuid.uuid4().hex}"
-        merged.select(*columns, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging)
+        (merged.select(*columns, "bucket").hint("rebalance", "bucket")
+         .write.mode("overwrite").partitionBy("bucket").parquet(staging))
         staged = self.spark.read.parquet(staging)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.root))
         return len(touched)
+
+
+class VersionedBucketedTable:
+    """A keyed table kept as versions that rewrite only the hash buckets they touch.
+
+    Version ``n`` writes the merged rows of the buckets holding batch keys to
+    ``v<n>/bucket=<b>`` and then commits a manifest naming, for every bucket,
+    the version folder holding its current rows.  Readers follow the newest
+    committed manifest, so a load switches atomically from the previous
+    version, untouched buckets are never copied, and older versions stay
+    readable until someone removes them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], buckets: int = 64):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = keys
+        self.buckets = buckets
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def _manifests(self) -> list[int]:
+        folder = f"{self.root}/_manifests"
+        out = []
+        for name in list_names(self.spark, folder):
+            if name.startswith("m") and name[1:].isdigit() and path_exists(
+                    self.spark, f"{folder}/{name}/{COMMIT_MARKER}"):
+                out.append(int(name[1:]))
+        return sorted(out)
+
+    def manifest(self, version: int | None = None) -> dict[int, str]:
+        """Bucket -> folder of its rows, for ``version`` (default: the newest)."""
+        versions = self._manifests()
+        if not versions:
+            return {}
+        v = version or versions[-1]
+        rows = self.spark.read.text(f"{self.root}/_manifests/m{v:06d}").collect()
+        entries = json.loads(rows[0]["value"])["buckets"]
+        return {int(b): path for b, path in entries.items()}
+
+    def read(self, version: int | None = None, schema=None) -> DataFrame | None:
+        paths = sorted(set(self.manifest(version).values()))
+        if not paths:
+            return self.spark.createDataFrame([], schema) if schema is not None else None
+        return self._read_paths(paths)
+
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        """One scan over the bucket folders (each folder is read as its own root)."""
+        return self.spark.read.parquet(*paths)
+
+    def merge(self, batch: DataFrame, since: str | None = None,
+              combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Upsert ``batch`` (or ``combine(existing, batch)``) into a new version."""
+        columns = batch.columns
+        current = self.manifest()
+        existing_all = self._read_paths(sorted(set(current.values()))) if current else None
+        if existing_all is not None and since:
+            batch = since_high_water(existing_all, batch, since)
+        staged = batch.withColumn("bucket", self._bucket())
+        touched = sorted(r["bucket"] for r in staged.select("bucket").distinct().collect())
+        versions = self._manifests()
+        nxt = (versions[-1] + 1) if versions else 1
+        folder = f"{self.root}/v{nxt:06d}"
+        if touched:
+            old_paths = sorted({current[b] for b in touched if b in current})
+            if old_paths:
+                old = self._read_paths(old_paths).select(*columns)
+                fn = combine or (lambda o, n: upsert(o, n, self.keys))
+                merged = fn(old, batch.select(*columns))
+            else:
+                merged = batch.select(*columns)
+            (merged.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+             .write.mode("overwrite").partitionBy("bucket").parquet(folder))
+            written = {int(n.split("=", 1)[1]) for n in list_names(self.spark, folder)
+                       if n.startswith("bucket=")}
+            for b in written:
+                current[b] = f"{folder}/bucket={b}"
+        body = json.dumps({"version": nxt, "buckets": {str(b): p for b, p in sorted(current.items())}})
+        (self.spark.createDataFrame([(body,)], "value string").coalesce(1)
+         .write.mode("overwrite").text(f"{self.root}/_manifests/m{nxt:06d}"))
+        return self.read(nxt)

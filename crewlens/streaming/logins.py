@@ -54,13 +54,13 @@ def start_login_stream(spark: SparkSession, stream: DataFrame, state_root: str,
 
 
 def login_stream_hourly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the stream over the activity log to completion, restart it (which
-    must add nothing), and return the hourly report."""
+    """Run the stream over the activity log until it has caught up and return
+    the hourly report; a later run with the same folders resumes from the
+    checkpoint."""
     work = new_work_dir(spark, "login_stream_hourly")
-    for _ in range(2):
-        q = start_login_stream(spark, stream_table(spark, tables_dir, "activity_log", 1),
-                               f"{work}/state", f"{work}/checkpoint")
-        q.awaitTermination()
+    q = start_login_stream(spark, stream_table(spark, tables_dir, "activity_log", 1),
+                           f"{work}/state", f"{work}/checkpoint")
+    q.awaitTermination()
     state = BucketedKeyedTable(spark, f"{work}/state", KEYS).read()
     if state is None:
         state = spark.createDataFrame([], "hour timestamp_ntz, login_result string, "

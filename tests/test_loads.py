@@ -110,3 +110,34 @@ def test_null_safe_upsert_matches_null_key_parts(spark):
     got = sorted((r["n"] for r in upsert(old, new, ["u", "r"], null_safe=True).collect()))
     assert got == [5, 6]
     assert upsert(old, new, ["u", "r"]).count() == 4
+
+
+def test_summaries_read_the_scheduled_line_table(spark, data_root):
+    from crewlens.plans import invoicing
+
+    tables_dir = os.path.join(data_root, "sf0.001")
+    path = tempfile.mkdtemp() + "/lines"
+    try:
+        written = invoicing.invoice_lines_job(spark, tables_dir, path=path)
+        assert invoicing.published_lines(spark, tables_dir).inputFiles() == \
+            spark.read.parquet(path).inputFiles()
+        assert written.count() == spark.read.parquet(path).count()
+    finally:
+        spark.conf.unset(invoicing.LINES_PATH_CONF)
+
+
+def test_versioned_bucketed_table_switches_and_rewrites_touched_buckets(spark):
+    from crewlens.sources.loads import VersionedBucketedTable
+
+    root = tempfile.mkdtemp() + "/t"
+    table = VersionedBucketedTable(spark, root, ["id"], buckets=8)
+    first = table.merge(spark.range(50).selectExpr("id", "'a' AS v"))
+    assert first.count() == 50
+    again = table.merge(spark.range(50).selectExpr("id", "'a' AS v"))
+    assert _rows(again) == _rows(first)
+    third = table.merge(spark.createDataFrame([(3, "z"), (77, "n")], "id bigint, v string"))
+    got = dict((r["id"], r["v"]) for r in third.collect())
+    assert len(got) == 51 and got[3] == "z" and got[77] == "n" and got[4] == "a"
+    written = [n for n in os.listdir(f"{root}/v000003") if n.startswith("bucket=")]
+    assert 1 <= len(written) <= 2
+    assert dict((r["id"], r["v"]) for r in table.read(version=2).collect())[3] == "a"
