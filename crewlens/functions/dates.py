@@ -118,12 +118,17 @@ def utc_to_zone(c, zone: str) -> Column:
 
 
 def ts_literal(value) -> Column:
-    """A ``timestamp_ntz`` literal from a datetime or ISO text."""
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
-        value = dt.datetime(value.year, value.month, value.day)
-    return F.lit(value.replace(tzinfo=None)).cast("timestamp_ntz")
+    """A ``timestamp_ntz`` literal from a datetime, date or ISO text.
+
+    Built from text, so it names the same wall-clock time whatever the session
+    or Python time zone (a bare ``lit(datetime)`` is zoned).
+    """
+    return F.lit(as_datetime(value).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def literal(value) -> Column:
+    """``ts_literal`` for datetimes, a plain literal for anything else."""
+    return ts_literal(value) if isinstance(value, dt.datetime) else F.lit(value)
 
 
 def as_datetime(value) -> dt.datetime:

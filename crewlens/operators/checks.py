@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crewlens.functions.dates import ts_literal
+
 RESULT_COLUMNS = ("check", "table_name", "column_name", "failures")
 
 
@@ -119,7 +121,7 @@ def not_null_proportion(df: DataFrame, table: str, column: str, at_least: float,
 
 def recency(df: DataFrame, table: str, column: str, as_of, window: dt.timedelta) -> DataFrame:
     """Fails (1) when the latest value is before ``as_of - window``; empty passes."""
-    threshold = F.lit(as_of - window).cast("timestamp_ntz")
+    threshold = ts_literal(as_of - window)
     latest = F.max(F.col(column).cast("timestamp_ntz"))
     agg = df.agg(F.when(latest < threshold, 1).otherwise(0).alias("failures"))
     return _result(agg, "recency", table, column)

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewlens.functions.dates import epoch_seconds_to_date
+from crewlens.functions.dates import epoch_seconds_to_date, ts_literal
 from crewlens.plans.common import STAFF_STATUSES
 
 SIGNUP_EVENT = "VerifyEmailSuccess"
@@ -65,7 +65,7 @@ def invoiced_by_campaign(lines: DataFrame, contributors: DataFrame, signups: Dat
     for non-staff contributors invoicing listed projects since ``since``."""
     staff_free = contributors.where(~F.col("status").isin(*STAFF_STATUSES)).select(
         F.col("id").alias("user_id"))
-    rows = (lines.where((F.col("requested_at") >= F.lit(since))
+    rows = (lines.where((F.col("requested_at") >= ts_literal(since))
                         & F.col("project_id").isin(*project_ids))
             .join(staff_free, on="user_id", how="left_semi")
             .join(_label(signups), on="user_id", how="left"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewlens.functions.dates import month_start
+from crewlens.functions.dates import month_start, ts_literal
 from crewlens.functions.keys import surrogate_key
 from crewlens.operators.tables import blank_to_null, select_except
 from crewlens.session import new_work_dir
@@ -181,7 +181,7 @@ def stamp(df: DataFrame, renames: dict[str, str], as_of) -> DataFrame:
     from crewlens.functions.dates import as_datetime
 
     return df.select(*[F.col(src).alias(dst) for src, dst in renames.items()],
-                     F.lit(as_datetime(as_of)).cast("timestamp_ntz").alias("loaded_at"))
+                     ts_literal(as_of).alias("loaded_at"))
 
 
 def reference_dimensions(customer: DataFrame, projects: DataFrame, contributors: DataFrame,
@@ -255,7 +255,7 @@ def dim_employees(existing: DataFrame | None, users: DataFrame, team_members: Da
                           F.trim("last_name").alias("last_name"),
                           F.lower(F.trim("email")).alias("email"), "status")
              .join(members, on="user_id", how="left_semi")
-             .withColumn("loaded_at", F.lit(as_datetime(as_of)).cast("timestamp_ntz")))
+             .withColumn("loaded_at", ts_literal(as_of)))
     return batch if existing is None else upsert(existing, batch, ["user_id"])
 
 

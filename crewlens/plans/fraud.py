@@ -11,7 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crewlens.functions.dates import as_datetime, boundary_diff, parse_slash_stamp
+from crewlens.functions.dates import (as_datetime, boundary_diff, parse_slash_stamp,
+                                      ts_literal)
 from crewlens.functions.numbers import haversine, width_bucket
 from crewlens.operators.tables import date_spine_between, deduplicate, lag_within
 from crewlens.plans.common import DEFAULT_AS_OF, MALICIOUS
@@ -56,7 +57,7 @@ def latest_delivery(parsed: DataFrame) -> DataFrame:
 def ip_quality_batch(raw: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The feed as one current row per id, stamped with the load time."""
     return latest_delivery(parse_ip_quality(raw)).withColumn(
-        "loaded_at", F.lit(as_datetime(as_of)).cast("timestamp_ntz"))
+        "loaded_at", ts_literal(as_of))
 
 
 def merge_ip_quality(existing: DataFrame, batch: DataFrame) -> DataFrame:
@@ -65,14 +66,14 @@ def merge_ip_quality(existing: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def ingest_ip_quality(spark: SparkSession, raw: DataFrame, history_root: str,
-                      as_of=DEFAULT_AS_OF) -> DataFrame:
+                      as_of=DEFAULT_AS_OF, buckets: int = 32) -> DataFrame:
     """Upsert the feed into the versioned history table and return the new version.
 
     The merge rewrites only the hash buckets holding the batch's ids into a new
     version and then switches to it, so a failed run leaves the previous
     history intact; rerunning the same batch changes nothing.
     """
-    table = VersionedBucketedTable(spark, history_root, ["id"])
+    table = VersionedBucketedTable(spark, history_root, ["id"], buckets=buckets)
     return table.merge(ip_quality_batch(raw, as_of))
 
 
@@ -88,7 +89,7 @@ def enriched_logins(activity: DataFrame, ip_current: DataFrame, as_of=DEFAULT_AS
     which is applied as an anti join however long it grows.
     """
     since = dt.datetime.combine(as_datetime(as_of).date() - dt.timedelta(days=days), dt.time())
-    acts = activity.where((F.col("date_created") >= F.lit(since))
+    acts = activity.where((F.col("date_created") >= ts_literal(since))
                           & F.col("user_id").isNotNull() & F.col("ip_address").isNotNull())
     if isinstance(blocked_ips, DataFrame):
         blocked = blocked_ips.select(F.col(blocked_ips.columns[0]).alias("ip_address")).where(
@@ -125,7 +126,7 @@ def ip_risk(logins: DataFrame, contributors: DataFrame, as_of=DEFAULT_AS_OF,
         F.max("date_created").alias("last_seen"))
     homes = contributors.select(F.col("id").alias("user_id"), F.col("country").alias("home"))
     g = grouped.join(homes, on="user_id", how="left")
-    as_of_lit = F.lit(as_datetime(as_of)).cast("timestamp_ntz")
+    as_of_lit = ts_literal(as_of)
     ipc, home = F.col("ip_country_code"), F.col("home")
     recency = F.when(boundary_diff("day", F.col("last_seen"), as_of_lit) < recent_days,
                      "Recent").otherwise("Stale")
@@ -261,7 +262,7 @@ def current_ip_quality(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
     one, else the feed reduced to its latest delivery per id (the same rows a
     load into an empty history holds)."""
     if history_root:
-        return VersionedBucketedTable(spark, history_root, ["id"]).read()
+        return VersionedBucketedTable(spark, history_root, ["id"], buckets=32).read()
     return ip_quality_batch(Tables(spark, tables_dir).ip_quality, as_of)
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewlens.functions.dates import as_datetime, boundary_diff
+from crewlens.functions.dates import boundary_diff, ts_literal
 from crewlens.plans.common import DEFAULT_AS_OF, STAFF_STATUSES
 from crewlens.plans.invoicing import published_lines
 from crewlens.session import new_work_dir
@@ -130,7 +130,7 @@ def contributor_lifecycle(memberships: DataFrame, contributors: DataFrame,
                  F.max("requested_at").alias("last_paid_at")))
     paid_any = (lines.where(F.col("invoice_status") == "PAID").select("user_id", "project_id")
                 .distinct().withColumn("paid_on_project", F.lit(1)))
-    run = F.lit(as_datetime(as_of)).cast("timestamp_ntz")
+    run = ts_literal(as_of)
     rows = (base.join(_log_dates(access_changes), on=["user_id", "project_id"], how="left")
             .join(paid, on=["user_id", "project_id", "locale_id"], how="left")
             .join(paid_any, on=["user_id", "project_id"], how="left")

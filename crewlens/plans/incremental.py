@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewlens.functions.dates import as_datetime, week_start
+from crewlens.functions.dates import as_datetime, ts_literal, week_start
 from crewlens.functions.keys import surrogate_key
 from crewlens.operators import checks
 from crewlens.plans.common import DEFAULT_AS_OF
@@ -29,17 +29,17 @@ def keyed_batch(staged: DataFrame, key_cols: list[str], as_of=DEFAULT_AS_OF,
     """Staged rows with a surrogate ``row_key`` of the key columns and a load stamp."""
     stamp = as_datetime(as_of) - stamp_offset
     return staged.select(surrogate_key(*key_cols).alias("row_key"), *staged.columns,
-                         F.lit(stamp).cast("timestamp_ntz").alias("loaded_at"))
+                         ts_literal(stamp).alias("loaded_at"))
 
 
 def replicate_keyed(spark: SparkSession, staged: DataFrame, replica_root: str,
                     key_cols: list[str] | None = None, as_of=DEFAULT_AS_OF,
-                    full_load: bool = True) -> DataFrame:
+                    full_load: bool = True, buckets: int = 32) -> DataFrame:
     """Upsert a staged table into its keyed replica; after a full load the replica
     must hold exactly as many rows as the staged table, else the load fails."""
     key_cols = key_cols or ["id"]
     batch = keyed_batch(staged, key_cols, as_of)
-    replica = VersionedBucketedTable(spark, replica_root, ["row_key"]).merge(batch)
+    replica = VersionedBucketedTable(spark, replica_root, ["row_key"], buckets).merge(batch)
     if full_load:
         gap = checks.equal_rowcount(replica, staged, "replica", "staged").first()["failures"]
         if gap:
@@ -71,7 +71,7 @@ def weekly_backfill(spark: SparkSession, source: DataFrame, target: str, ts: str
         stop = stop if stop is not None else bounds["hi"] + dt.timedelta(microseconds=1)
 
     def slice_rows(lo, hi):
-        rows = source.where((F.col(ts) > F.lit(lo)) & (F.col(ts) <= F.lit(hi)))
+        rows = source.where((F.col(ts) > ts_literal(lo)) & (F.col(ts) <= ts_literal(hi)))
         return rows.withColumn("week", week_start(ts, "monday"))
 
     return backfill_by_period(spark, slice_rows, target, ts, start, stop, "week",
@@ -95,7 +95,7 @@ def upsert_memberships_since_job(spark: SparkSession, tables_dir: str,
     cols = ["id", "user_id", "project_id", "locale_id", "status", "date_updated"]
     source = Tables(spark, tables_dir).memberships.select(*cols)
     root = new_work_dir(spark, "memberships_copy")
-    upsert_since_into(spark, source.where(F.col("date_updated") < F.lit(first_cut)), root,
+    upsert_since_into(spark, source.where(F.col("date_updated") < ts_literal(first_cut)), root,
                       ["id"], "date_updated")
     return upsert_since_into(spark, source, root, ["id"], "date_updated")
 

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crewlens.functions.dates import (boundary_diff, minus_months,
+from crewlens.functions.dates import (boundary_diff, minus_months, ts_literal,
                                       month_label, month_start, week_start)
 from crewlens.functions.numbers import width_bucket
 from crewlens.operators.tables import union_tables
@@ -157,7 +157,7 @@ def invoicing_users(lines: DataFrame, contributors: DataFrame, projects: DataFra
     cutoff = _request_cutoff(as_of)
     request_keys = ["user_id", "project_id", "locale_id", "requested_at", "invoice_status",
                     "rate_type"]
-    requests = (lines.where(F.col("requested_at") > F.lit(cutoff))
+    requests = (lines.where(F.col("requested_at") > ts_literal(cutoff))
                 .groupBy(*request_keys)
                 .agg((F.sum("worked_hours") + F.sum("units")).alias("quantity"),
                      F.sum("amount_paid").alias("amount")))
@@ -184,7 +184,7 @@ def paid_invoice_counts(lines: DataFrame, contributors: DataFrame,
     """Paid requests in the last three months per contributor, project and locale."""
     cutoff = _request_cutoff(as_of)
     requests = (lines.where((F.col("invoice_status") == "PAID")
-                            & (F.col("requested_at") > F.lit(cutoff))
+                            & (F.col("requested_at") > ts_literal(cutoff))
                             & F.col("project_id").isNotNull())
                 .select("project_id", "user_id", "locale_id", "requested_at", "invoice_status",
                         "rate_type").distinct())

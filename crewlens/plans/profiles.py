@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewlens.functions.dates import as_datetime, minus_months
+from crewlens.functions.dates import as_datetime, minus_months, ts_literal
 from crewlens.plans.common import DEFAULT_AS_OF, MALICIOUS
 from crewlens.plans.fraud import current_ip_quality, enriched_logins, ip_risk
 from crewlens.plans.funnel import normalized_country
@@ -38,7 +38,7 @@ def user_profiles(contributors: DataFrame, activity: DataFrame, ip_current: Data
         F.count_distinct(F.when(F.col("ip_country_code") != "", F.col("ip_country_code")))
         .alias(f"ip_countries_{days}d"))
     last_login = (activity.where((F.col("type") == "LOGIN") & F.col("user_id").isNotNull()
-                                 & (F.col("date_created") >= F.lit(since_login)))
+                                 & (F.col("date_created") >= ts_literal(since_login)))
                   .groupBy("user_id").agg(F.max("date_created").alias("last_login")))
     risk = ip_risk(logins, contributors, run).groupBy("user_id").agg(
         F.count_if(F.col("fail") != "").alias("ip_fail_combinations"),
@@ -50,7 +50,7 @@ def user_profiles(contributors: DataFrame, activity: DataFrame, ip_current: Data
         F.count_if(F.col("vpn")).alias("vpn_logins"),
         F.count_if(F.col("proxy")).alias("proxy_logins"))
     paid = invoices.where((F.col("status") == "PAID")
-                          & (F.col("date_created") >= F.lit(since_days))).groupBy("user_id").agg(
+                          & (F.col("date_created") >= ts_literal(since_days))).groupBy("user_id").agg(
         F.count(F.lit(1)).alias(f"paid_invoices_{days}d"),
         F.sum("amount_paid").cast("decimal(28,2)").alias(f"paid_amount_{days}d"))
     mships = memberships.groupBy("user_id").agg(

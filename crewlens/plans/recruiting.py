@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crewlens.functions.dates import as_datetime, minus_months
+from crewlens.functions.dates import as_datetime, minus_months, ts_literal
 from crewlens.operators.tables import lag_within, pivot, unpivot
 from crewlens.plans.common import DEFAULT_AS_OF, EXIT_STATUSES, REACHABLE_STATUSES
 from crewlens.plans.invoicing import published_lines
@@ -34,7 +34,7 @@ def enabled_memberships(memberships: DataFrame, projects: DataFrame) -> DataFram
 
 def last_logins(activity: DataFrame, since) -> DataFrame:
     """Each user's latest LOGIN at or after ``since``."""
-    return (activity.where((F.col("type") == "LOGIN") & (F.col("date_created") >= F.lit(since))
+    return (activity.where((F.col("type") == "LOGIN") & (F.col("date_created") >= ts_literal(since))
                            & F.col("user_id").isNotNull())
             .groupBy("user_id").agg(F.max("date_created").alias("last_login")))
 
@@ -74,7 +74,7 @@ def talent_pool(memberships: DataFrame, projects: DataFrame, contributors: DataF
     cutoff = dt.datetime(cutoff_day.year, cutoff_day.month, cutoff_day.day)
     enabled_ids = projects.where(F.col("status") == "ENABLED").select(
         F.col("id").alias("project_id"))
-    requests = (lines.where(F.col("requested_at") > F.lit(cutoff))
+    requests = (lines.where(F.col("requested_at") > ts_literal(cutoff))
                 .join(enabled_ids, on="project_id", how="left_semi")
                 .groupBy("project_id", "user_country", "user_id", "locale_id",
                          "invoice_start_date", "requested_at", "invoice_status", "rate_type")

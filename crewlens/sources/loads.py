@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewlens.functions.dates import literal
 from crewlens.sources.tables import list_names, path_exists
 
 COMMIT_MARKER = "_SUCCESS"
@@ -72,13 +73,13 @@ def append_new(existing: DataFrame, batch: DataFrame, ts: str) -> DataFrame:
     The high-water mark becomes a literal filter, which Parquet scans push down.
     """
     high = max_value(existing, ts)
-    return batch if high is None else batch.where(F.col(ts) > F.lit(high))
+    return batch if high is None else batch.where(F.col(ts) > literal(high))
 
 
 def since_high_water(existing: DataFrame, batch: DataFrame, ts: str) -> DataFrame:
     """Rows of ``batch`` at or after the target's latest ``ts`` (all if empty)."""
     high = max_value(existing, ts)
-    return batch if high is None else batch.where(F.col(ts) >= F.lit(high))
+    return batch if high is None else batch.where(F.col(ts) >= literal(high))
 
 
 def upsert_since(existing: DataFrame, batch: DataFrame, keys: list[str], ts: str) -> DataFrame:

@@ -57,3 +57,24 @@ def test_funnel_has_no_single_partition_window(tables):
 def test_status_timeline_windows_are_partitioned(tables):
     plan = _plan(recruiting.account_status_spells(tables.status_changes))
     assert "SinglePartition" not in plan
+
+
+def test_results_do_not_depend_on_session_zone(spark, data_root):
+    tables_dir = os.path.join(data_root, "sf0.01")
+    runs = []
+    old = spark.conf.get("spark.sql.session.timeZone")
+    for zone in ("UTC", "America/Los_Angeles"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            t = Tables(spark, tables_dir)
+            lines = invoicing.invoice_lines(t.invoice_items, t.special_items, t.rates, t.projects,
+                                            t.invoices, t.contributors)
+            logins = fraud.enriched_logins(t.activity_log, fraud.ip_quality_batch(t.ip_quality))
+            runs.append((sorted(map(tuple, invoicing.paid_invoice_counts(lines, t.contributors)
+                                    .collect()), key=str),
+                         logins.count(),
+                         sorted(map(tuple, recruiting.account_status_spells(t.status_changes)
+                                    .collect()), key=str)))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", old)
+    assert runs[0] == runs[1]
