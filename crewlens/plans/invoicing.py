@@ -565,3 +565,46 @@ SELECT m.project_id, m.project_type, m.client_id, m.payment_month,
 FROM mal m JOIN tot t ON t.project_id = m.project_id AND t.client_id = m.client_id
   AND t.payment_month = m.payment_month
 """
+
+
+def payout_anomalies(lines: DataFrame, trailing_weeks: int = 8, factor: float = 3.0,
+                     min_history: int = 3) -> DataFrame:
+    """Weeks in which a contributor's paid amount exceeds ``factor`` times the
+    (positive) mean of their previous ``trailing_weeks`` paid weeks, for
+    payment review.
+
+    Weekly totals are formed first (one row per contributor and invoice week),
+    so the trailing window runs over weeks, not lines, and a contributor's
+    partition stays small however many lines they file.
+    """
+    weekly = (lines.where((F.col("invoice_status") == "PAID") & F.col("user_id").isNotNull()
+                          & F.col("amount_paid").isNotNull())
+              .groupBy("user_id", F.col("invoice_start_date").alias("week"))
+              .agg(F.sum("amount_paid").cast("decimal(28,2)").alias("paid")))
+    w = (Window.partitionBy("user_id").orderBy("week")
+         .rowsBetween(-trailing_weeks, -1))
+    stats = (weekly.withColumn("trailing_mean", F.avg("paid").over(w).cast("decimal(38,6)"))
+             .withColumn("trailing_weeks", F.count("paid").over(w)))
+    return stats.where((F.col("trailing_weeks") >= min_history) & (F.col("trailing_mean") > 0)
+                       & (F.col("paid") > F.col("trailing_mean") * F.lit(factor))).select(
+        "user_id", "week", "paid", "trailing_mean", "trailing_weeks",
+        F.try_divide(F.col("paid"), F.col("trailing_mean")).cast("double").alias("ratio"))
+
+
+def payout_anomalies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payout_anomalies(published_lines(spark, tables_dir))
+
+
+PAYOUT_ANOMALIES_SQL = _LINES_CTE + """
+, wk AS (
+  SELECT user_id, invoice_start_date AS week, CAST(SUM(amount_paid) AS DECIMAL(28,2)) AS paid
+  FROM invoice_lines
+  WHERE invoice_status = 'PAID' AND user_id IS NOT NULL AND amount_paid IS NOT NULL
+  GROUP BY ALL
+), st AS (
+  SELECT *, CAST(AVG(paid) OVER w AS DECIMAL(38,6)) AS trailing_mean, COUNT(paid) OVER w AS trailing_weeks
+  FROM wk WINDOW w AS (PARTITION BY user_id ORDER BY week ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING)
+)
+SELECT user_id, week, paid, trailing_mean, trailing_weeks, CAST(paid / trailing_mean AS DOUBLE) AS ratio
+FROM st WHERE trailing_weeks >= 3 AND trailing_mean > 0 AND paid > trailing_mean * 3
+"""

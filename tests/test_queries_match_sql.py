@@ -26,6 +26,7 @@ CASES = {
     "invoice_amount_histogram": (invoicing.invoice_amount_histogram_job,
                                  invoicing.INVOICE_AMOUNT_HISTOGRAM_SQL),
     "weekly_work_hours": (invoicing.weekly_work_hours_job, invoicing.WEEKLY_WORK_HOURS_SQL),
+    "payout_anomalies": (invoicing.payout_anomalies_job, invoicing.PAYOUT_ANOMALIES_SQL),
     "boundary_datediff": (invoicing.boundary_datediff_job, invoicing.BOUNDARY_DATEDIFF_SQL),
     "ingest_ip_quality": (fraud.ingest_ip_quality_job, fraud.INGEST_IP_QUALITY_SQL),
     "enriched_logins": (fraud.enriched_logins_job, fraud.ENRICHED_LOGINS_SQL),
