@@ -98,3 +98,26 @@ def last_table_access_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     the account; the latest access per pair."""
     return last_table_access(None, Tables(spark, tables_dir).activity_log, "type", "user_id",
                              "date_created")
+
+
+# --- DuckDB statements of the same results, for tests -------------------------------
+
+LAST_TABLE_ACCESS_SQL = """
+SELECT type AS table_name, user_id AS account, MAX(date_created) AS last_access,
+       type || '-' || CAST(user_id AS VARCHAR) AS access_key
+FROM activity_log WHERE type IS NOT NULL AND user_id IS NOT NULL GROUP BY type, user_id
+"""
+
+USER_LANGUAGES_SQL = """
+WITH reach AS (
+  SELECT c.id AS user_id FROM contributors c
+  JOIN (SELECT user_id FROM activity_log WHERE type = 'LOGIN' AND user_id IS NOT NULL
+          AND date_created >= TIMESTAMP '2024-07-01 00:00:00' GROUP BY user_id) l ON l.user_id = c.id
+  WHERE c.status IN ('ACTIVE','CONTRACT_PENDING','IN_ACTIVATION_QUEUE','PAYONEER_SETUP',
+    'EXPRESS_QUALIFYING','EXPRESS_ACTIVE','SCREENED','REGISTERED','APPLICATION_RECEIVED','ON_HOLD','STAGED')
+)
+SELECT DISTINCT c.id AS user_id, l.id AS locale_id, l.language, l.country,
+       'primary' AS spoken_fluency, 'primary' AS written_fluency
+FROM contributors c JOIN locales l ON l.code_3 = c.primary_locale
+WHERE c.id IN (SELECT user_id FROM reach) AND l.code_3 IS NOT NULL
+"""

@@ -141,3 +141,21 @@ def test_versioned_bucketed_table_switches_and_rewrites_touched_buckets(spark):
     written = [n for n in os.listdir(f"{root}/v000003") if n.startswith("bucket=")]
     assert 1 <= len(written) <= 2
     assert dict((r["id"], r["v"]) for r in table.read(version=2).collect())[3] == "a"
+
+
+def test_ip_quality_reload_is_idempotent_and_changes_only_batch_ids(spark, data_root):
+    from crewlens.plans import fraud
+    from crewlens.sources.tables import Tables
+
+    raw = Tables(spark, os.path.join(data_root, "sf0.001")).ip_quality
+    root = tempfile.mkdtemp() + "/history"
+    first = {r["id"]: tuple(r) for r in fraud.ingest_ip_quality(spark, raw, root).collect()}
+    second = {r["id"]: tuple(r) for r in fraud.ingest_ip_quality(spark, raw, root).collect()}
+    assert first == second
+    one = raw.orderBy("id").limit(1).withColumn("created_at", F.lit("2099/01/01 00:00:00")) \
+        .withColumn("fraud_score", F.lit(77))
+    changed_id = one.first()["id"]
+    third = {r["id"]: tuple(r) for r in fraud.ingest_ip_quality(spark, one, root).collect()}
+    assert set(third) == set(first)
+    assert [i for i in first if first[i] != third[i]] == [changed_id]
+    assert third[changed_id][9] == 77

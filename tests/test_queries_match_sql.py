@@ -8,7 +8,7 @@ import os
 import pytest
 
 from crewlens.plans import (activation, dimensions, fraud, funnel, headcount, incremental,
-                            invoicing, quality, recruiting, web)
+                            invoicing, quality, recruiting, roster, web)
 from crewlens.streaming import account_status, ip_quality, logins
 from tests.oracle import assert_same_rows, duck_rows
 
@@ -27,6 +27,8 @@ CASES = {
                                  invoicing.INVOICE_AMOUNT_HISTOGRAM_SQL),
     "weekly_work_hours": (invoicing.weekly_work_hours_job, invoicing.WEEKLY_WORK_HOURS_SQL),
     "payout_anomalies": (invoicing.payout_anomalies_job, invoicing.PAYOUT_ANOMALIES_SQL),
+    "last_table_access": (roster.last_table_access_job, roster.LAST_TABLE_ACCESS_SQL),
+    "user_languages": (roster.user_languages_job, roster.USER_LANGUAGES_SQL),
     "boundary_datediff": (invoicing.boundary_datediff_job, invoicing.BOUNDARY_DATEDIFF_SQL),
     "ingest_ip_quality": (fraud.ingest_ip_quality_job, fraud.INGEST_IP_QUALITY_SQL),
     "enriched_logins": (fraud.enriched_logins_job, fraud.ENRICHED_LOGINS_SQL),
