@@ -9,7 +9,8 @@ from crewlens.functions.dates import month_start, ts_literal
 from crewlens.functions.keys import surrogate_key
 from crewlens.operators.tables import blank_to_null, select_except
 from crewlens.session import new_work_dir
-from crewlens.sources.loads import write_clustered
+from crewlens.plans.common import DEFAULT_AS_OF
+from crewlens.sources.loads import upsert, write_clustered
 from crewlens.sources.tables import Tables
 
 # Label given when no keyword rule matches a project's notes.
@@ -178,8 +179,6 @@ FROM contributors
 
 def stamp(df: DataFrame, renames: dict[str, str], as_of) -> DataFrame:
     """Rename-and-stamp copy: the listed columns renamed, plus the load time."""
-    from crewlens.functions.dates import as_datetime
-
     return df.select(*[F.col(src).alias(dst) for src, dst in renames.items()],
                      ts_literal(as_of).alias("loaded_at"))
 
@@ -246,9 +245,6 @@ def dim_employees(existing: DataFrame | None, users: DataFrame, team_members: Da
     ``team_members`` has ``user_id, team_id``; ``teams`` has ``team_id, role``.
     Users who leave such teams stay in the dimension (an upsert never deletes).
     """
-    from crewlens.functions.dates import as_datetime
-    from crewlens.sources.loads import upsert
-
     role_teams = teams.where(F.col("role") == role).select("team_id")
     members = team_members.join(role_teams, on="team_id", how="left_semi").select("user_id").distinct()
     batch = (users.select(F.col("id").alias("user_id"), F.trim("first_name").alias("first_name"),
@@ -260,8 +256,6 @@ def dim_employees(existing: DataFrame | None, users: DataFrame, team_members: Da
 
 
 def reference_dimensions_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    from crewlens.plans.common import DEFAULT_AS_OF
-
     t = Tables(spark, tables_dir)
     dims = reference_dimensions(t.customer, t.projects, t.contributors, t.nation, t.region,
                                 as_of or DEFAULT_AS_OF)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crewlens.functions.text import url_host, url_parameter, url_path
 from crewlens.sources.tables import Tables
