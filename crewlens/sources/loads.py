@@ -306,11 +306,21 @@ class VersionedBucketedTable:
         existing_all = self._read_paths(sorted(set(current.values()))) if current else None
         if existing_all is not None and since:
             batch = since_high_water(existing_all, batch, since)
-        staged = batch.withColumn("bucket", self._bucket())
-        touched = sorted(r["bucket"] for r in staged.select("bucket").distinct().collect())
         versions = self._manifests()
         nxt = (versions[-1] + 1) if versions else 1
         folder = f"{self.root}/v{nxt:06d}"
+        if current:
+            staged = batch.withColumn("bucket", self._bucket())
+            touched = sorted(r["bucket"] for r in staged.select("bucket").distinct().collect())
+        else:
+            # First load: every bucket is new, so write once and list what landed.
+            touched = []
+            (batch.select(*columns).withColumn("bucket", self._bucket())
+             .hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket")
+             .parquet(folder))
+            for name in list_names(self.spark, folder):
+                if name.startswith("bucket="):
+                    current[int(name.split("=", 1)[1])] = f"{folder}/{name}"
         if touched:
             old_paths = sorted({current[b] for b in touched if b in current})
             if old_paths:
@@ -328,4 +338,4 @@ class VersionedBucketedTable:
         body = json.dumps({"version": nxt, "buckets": {str(b): p for b, p in sorted(current.items())}})
         (self.spark.createDataFrame([(body,)], "value string").coalesce(1)
          .write.mode("overwrite").text(f"{self.root}/_manifests/m{nxt:06d}"))
-        return self.read(nxt)
+        return self.read(nxt, schema=batch.select(*columns).schema)

@@ -159,3 +159,12 @@ def test_ip_quality_reload_is_idempotent_and_changes_only_batch_ids(spark, data_
     assert set(third) == set(first)
     assert [i for i in first if first[i] != third[i]] == [changed_id]
     assert third[changed_id][9] == 77
+
+
+def test_versioned_bucketed_table_accepts_empty_first_batch(spark):
+    from crewlens.sources.loads import VersionedBucketedTable
+
+    table = VersionedBucketedTable(spark, tempfile.mkdtemp() + "/t", ["id"], buckets=4)
+    empty = table.merge(spark.createDataFrame([], "id bigint, v string"))
+    assert empty.count() == 0 and empty.columns == ["id", "v"]
+    assert table.merge(spark.createDataFrame([(1, "a")], "id bigint, v string")).count() == 1
