@@ -29,7 +29,11 @@ def start_ip_quality_stream(spark: SparkSession, stream: DataFrame, history_root
     table = BucketedKeyedTable(spark, history_root, ["id"], buckets=32)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(latest_delivery(parse_ip_quality(batch)), combine=keep_latest)
+        rows = latest_delivery(parse_ip_quality(batch)).persist()
+        try:
+            table.merge(rows, combine=keep_latest)
+        finally:
+            rows.unpersist()
 
     writer = (stream.writeStream.foreachBatch(merge_batch)
               .option("checkpointLocation", checkpoint))

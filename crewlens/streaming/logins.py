@@ -45,7 +45,11 @@ def start_login_stream(spark: SparkSession, stream: DataFrame, state_root: str,
     table = BucketedKeyedTable(spark, state_root, KEYS, buckets=16, null_safe=True)
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.select(*KEYS, "logins"))
+        rows = batch.select(*KEYS, "logins").persist()
+        try:
+            table.merge(rows)
+        finally:
+            rows.unpersist()
 
     writer = (per_user_hour_counts(stream).writeStream.outputMode("update")
               .foreachBatch(upsert_batch).option("checkpointLocation", checkpoint))
