@@ -127,20 +127,24 @@ def recency(df: DataFrame, table: str, column: str, as_of, window: dt.timedelta)
     return _result(agg, "recency", table, column)
 
 
-def _count(df: DataFrame, alias: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias(alias))
+def _both_counts(a: DataFrame, b: DataFrame) -> DataFrame:
+    """One row ``(a, b)`` with both row counts, from one union and one aggregate."""
+    marks = (a.select(F.lit(1).alias("in_a"), F.lit(0).alias("in_b"))
+             .unionByName(b.select(F.lit(0).alias("in_a"), F.lit(1).alias("in_b"))))
+    return marks.agg(F.coalesce(F.sum("in_a"), F.lit(0)).cast("long").alias("a"),
+                     F.coalesce(F.sum("in_b"), F.lit(0)).cast("long").alias("b"))
 
 
 def equal_rowcount(a: DataFrame, b: DataFrame, table: str, column: str) -> DataFrame:
     """Absolute difference of the two row counts."""
-    both = _count(a, "a").join(_count(b, "b"), how="cross")
+    both = _both_counts(a, b)
     return _result(both.select(F.abs(F.col("a") - F.col("b")).alias("failures")),
                    "equal_rowcount", table, column)
 
 
 def fewer_rows_than(a: DataFrame, b: DataFrame, table: str, column: str) -> DataFrame:
     """0 when ``a`` has strictly fewer rows than ``b``, else the excess plus 1."""
-    both = _count(a, "a").join(_count(b, "b"), how="cross")
+    both = _both_counts(a, b)
     score = F.when(F.col("a") < F.col("b"), 0).otherwise(F.col("a") - F.col("b") + 1)
     return _result(both.select(score.alias("failures")), "fewer_rows_than", table, column)
 

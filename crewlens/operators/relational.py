@@ -16,7 +16,7 @@ def not_in(left: DataFrame, right: DataFrame, key: str, right_key: str | None =
     """
     rk = right_key or key
     values = right.select(F.col(rk).alias("__k"))
-    if values.where(F.col("__k").isNull()).limit(1).count():
+    if not values.where(F.col("__k").isNull()).isEmpty():
         return left.where(F.lit(False))
     return (left.where(F.col(key).isNotNull())
             .join(values.where(F.col("__k").isNotNull()).distinct(),
