@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewlens.functions.dates import as_datetime, minus_months, ts_literal
-from crewlens.operators.tables import lag_within, pivot, unpivot
+from crewlens.operators.tables import global_lag, lag_within, pivot, unpivot
 from crewlens.plans.common import DEFAULT_AS_OF, EXIT_STATUSES, REACHABLE_STATUSES
 from crewlens.plans.invoicing import published_lines
 from crewlens.sources.tables import Tables
@@ -230,12 +230,14 @@ def membership_dates_long(memberships: DataFrame) -> DataFrame:
                    cast_to="timestamp_ntz", field_name="stage", value_name="stage_date")
 
 
-def project_activity(lines: DataFrame) -> DataFrame:
+def project_activity(lines: DataFrame, scope: str = "user") -> DataFrame:
     """Per contributor, project and locale: first and last paid request and last
-    paid period, plus the project the contributor invoiced on before this one.
+    paid period, plus the project invoiced on before this one.
 
-    "Before" orders each contributor's projects by their latest invoice period
-    (then project id); the previous project is looked up within the contributor.
+    "Before" orders projects by their latest invoice period (then project id).
+    With ``scope='user'`` the previous project is the contributor's own; with
+    ``scope='table'`` it is the previous (contributor, project) row of the
+    whole table, found without a single-partition window (``global_lag``).
     """
     paid = F.col("invoice_status") == "PAID"
     per_locale = lines.groupBy("user_id", "project_id", "locale_id").agg(
@@ -245,12 +247,21 @@ def project_activity(lines: DataFrame) -> DataFrame:
     per_project = (lines.where(F.col("user_id").isNotNull() & F.col("project_id").isNotNull())
                    .groupBy("user_id", "project_id")
                    .agg(F.max("invoice_start_date").alias("last_start")))
-    w = Window.partitionBy("user_id").orderBy(F.col("last_start").asc_nulls_last(),
-                                              F.col("project_id"))
-    prev = per_project.select(
-        "user_id", "project_id",
-        F.lag("project_id").over(w).alias("last_project"),
-        F.lag("last_start").over(w).alias("last_project_invoice"))
+    if scope == "table":
+        ordered = per_project.where(F.col("last_start").isNotNull())
+        prev = global_lag(
+            global_lag(ordered, "project_id", ["last_start", "user_id", "project_id"],
+                       F.trunc("last_start", "month"), "last_project"),
+            "last_start", ["last_start", "user_id", "project_id"],
+            F.trunc("last_start", "month"), "last_project_invoice"
+        ).select("user_id", "project_id", "last_project", "last_project_invoice")
+    else:
+        w = Window.partitionBy("user_id").orderBy(F.col("last_start").asc_nulls_last(),
+                                                  F.col("project_id"))
+        prev = per_project.select(
+            "user_id", "project_id",
+            F.lag("project_id").over(w).alias("last_project"),
+            F.lag("last_start").over(w).alias("last_project_invoice"))
     return per_locale.join(prev, on=["user_id", "project_id"], how="left").select(
         "user_id", "project_id", "locale_id", "first_invoiced_date", "max_invoiced_date",
         "last_invoice", "last_project", "last_project_invoice")

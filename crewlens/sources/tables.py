@@ -29,14 +29,18 @@ class Tables:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.base, name)
+        return self[name]
 
     def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.base, name)
+        """The table's DataFrame; the file listing and schema are resolved once."""
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, self.base, name)
+        return self._frames[name]
 
 
 def _fs(spark: SparkSession, path: str):

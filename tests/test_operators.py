@@ -128,3 +128,26 @@ def test_or_join_matches_brute_force(spark):
                 if (ka is not None and ka == ra) or (kb is not None and kb == rb)]
         want += [(lid, rid) for rid in hits] or [(lid, None)]
     assert got == sorted(want, key=lambda t: (t[0], t[1] is None, t[1]))
+
+
+def test_project_activity_table_scope_matches_whole_table_order(spark):
+    from crewlens.plans.recruiting import project_activity
+
+    rng = random.Random(9)
+    rows = []
+    for i in range(120):
+        start = dt.date(2024, 1, 1) + dt.timedelta(days=7 * rng.randint(0, 40))
+        rows.append((rng.randint(1, 6), rng.randint(1, 5), 1, "PAID", start,
+                     dt.datetime.combine(start, dt.time(9))))
+    lines = spark.createDataFrame(rows, "user_id bigint, project_id bigint, locale_id bigint, "
+                                        "invoice_status string, invoice_start_date date, "
+                                        "requested_at timestamp_ntz")
+    got = {(r["user_id"], r["project_id"]): (r["last_project"], r["last_project_invoice"])
+           for r in project_activity(lines, scope="table").collect()}
+    last = {}
+    for u, p, _, _, start, _ in rows:
+        last[(u, p)] = max(last.get((u, p), start), start)
+    order = sorted(last, key=lambda k: (last[k], k[0], k[1]))
+    for j, key in enumerate(order):
+        prev = order[j - 1] if j else None
+        assert got[key] == ((prev[1], last[prev]) if prev else (None, None))
