@@ -31,14 +31,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def write_clustered(df: DataFrame, path: str, distribute_by: list[str],
                     sort_by: list[str], partitions: int | None = None) -> None:
-    """Replace the table, hash-distributed by ``distribute_by`` and sorted in each file.
+    """Replace the table, clustered by ``distribute_by`` and sorted in each file.
 
-    Rows with equal distribution keys land in the same file, so later joins and
-    range filters on those keys read few files and skip row groups.
+    Rows are range-partitioned on the clustering keys followed by the sort
+    keys, so each file holds a contiguous key range (range filters skip files
+    and row groups) and a clustering value holding a large share of the rows
+    is spread over several files by its sort keys instead of one task.
     """
-    cols = [F.col(c) for c in distribute_by]
-    spread = df.repartition(partitions, *cols) if partitions else df.repartition(*cols)
-    spread.sortWithinPartitions(*sort_by).write.mode("overwrite").parquet(path)
+    keys = list(dict.fromkeys([*distribute_by, *sort_by]))
+    cols = [F.col(c) for c in keys]
+    spread = (df.repartitionByRange(partitions, *cols) if partitions
+              else df.repartitionByRange(*cols))
+    spread.sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
 
 
 def upsert(existing: DataFrame, batch: DataFrame, keys: list[str],

@@ -168,3 +168,35 @@ def test_versioned_bucketed_table_accepts_empty_first_batch(spark):
     empty = table.merge(spark.createDataFrame([], "id bigint, v string"))
     assert empty.count() == 0 and empty.columns == ["id", "v"]
     assert table.merge(spark.createDataFrame([(1, "a")], "id bigint, v string")).count() == 1
+
+
+def test_write_clustered_spreads_a_hot_key(spark):
+    from crewlens.sources.loads import write_clustered
+
+    rows = [(dt.date(2024, 1, 1), i % 50, i) for i in range(3000)]   # one hot day
+    rows += [(dt.date(2024, 1, 2 + i % 20), i % 7, i) for i in range(300)]
+    df = spark.createDataFrame(rows, "d date, project_id int, n int")
+    path = tempfile.mkdtemp() + "/t"
+    write_clustered(df, path, ["d"], ["project_id"], partitions=8)
+    back = spark.read.parquet(path)
+    assert back.count() == 3300
+    files = [f for f in os.listdir(path) if f.endswith(".parquet")]
+    hot_files = (back.where("d = DATE'2024-01-01'").select(F.input_file_name())
+                 .distinct().count())
+    assert len(files) > 1 and hot_files > 1
+
+
+def test_hourly_snapshots_replace_the_day_and_keep_earlier_days(spark, data_root):
+    from crewlens.plans import headcount
+
+    tables_dir = os.path.join(data_root, "sf0.001")
+    root = tempfile.mkdtemp()
+    first = headcount.run_hourly(spark, tables_dir, root, D(2024, 12, 31, 12))
+    days_first = {r[0] for r in first["active_headcount"].select("fact_date").distinct().collect()}
+    again = headcount.run_hourly(spark, tables_dir, root, D(2024, 12, 31, 13))
+    assert again["active_headcount"].count() >= first["active_headcount"].count()
+    later = headcount.run_hourly(spark, tables_dir, root, D(2025, 1, 2, 12))
+    days = {r[0] for r in later["active_headcount"].select("fact_date").distinct().collect()}
+    assert days_first < days and len(days) == 2
+    keys = later["qualifying_headcount"].select("unique_key")
+    assert keys.count() == keys.distinct().count()
