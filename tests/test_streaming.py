@@ -1,6 +1,7 @@
 """Streaming jobs over a landing folder the test fills file by file, out of
 order and with late rows; results must equal the batch answer, and a restart
-from the checkpoint must neither lose nor double-count rows."""
+from the checkpoint must neither lose nor double-count rows.  All rows here are
+made up for the tests."""
 
 from __future__ import annotations
 
