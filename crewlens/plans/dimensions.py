@@ -271,3 +271,33 @@ def fraud_match_copies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     or address matches to copy) and return the published copy."""
     matches = same_email_matches(Tables(spark, tables_dir).contributors)
     return publish(spark, matches, new_work_dir(spark, "same_email_matches"))
+
+DIM_LOCALES_SQL = """
+WITH lang AS (
+  SELECT language_3, MIN(trim(regexp_extract(name, '^([^(]+)', 1))) AS language_full
+  FROM locales WHERE language_3 IS NOT NULL GROUP BY 1
+), ctry AS (SELECT DISTINCT country_3, CAST(NULL AS VARCHAR) AS country_full FROM locales WHERE country_3 IS NOT NULL)
+SELECT l.id AS locale_id, l.name AS locale_name, l.code, l.code_3, l.language, l.language_3,
+       lang.language_full, l.country, l.country_3, ctry.country_full
+FROM locales l JOIN lang ON lang.language_3 = l.language_3 JOIN ctry ON ctry.country_3 = l.country_3
+"""
+
+FRAUD_MATCH_COPIES_SQL = """
+WITH r AS (SELECT id AS user_id, lower(trim(email)) AS email_key FROM contributors
+           WHERE email IS NOT NULL AND lower(trim(email)) <> ''),
+g AS (SELECT email_key, MIN(user_id) AS matched_user_id, COUNT(*) AS group_size FROM r GROUP BY 1 HAVING COUNT(*) > 1)
+SELECT r.user_id, g.matched_user_id, g.group_size, 'same_email' AS match_type FROM r JOIN g USING (email_key)
+"""
+
+REFERENCE_DIMENSIONS_SQL = """
+SELECT 'dim_customers' AS dimension, c_custkey AS member_id, CAST(c_name AS VARCHAR) AS member_name,
+       TIMESTAMP '2025-01-01 00:00:00' AS loaded_at FROM customer
+UNION ALL
+SELECT 'dim_clients', customer_id, NULL, TIMESTAMP '2025-01-01 00:00:00' FROM projects GROUP BY customer_id
+UNION ALL
+SELECT 'dim_teams', tenant_id, NULL, TIMESTAMP '2025-01-01 00:00:00' FROM contributors
+WHERE tenant_id IS NOT NULL GROUP BY tenant_id
+UNION ALL
+SELECT 'dim_organizations', n_nationkey, CAST(n_name AS VARCHAR), TIMESTAMP '2025-01-01 00:00:00'
+FROM nation JOIN region ON r_regionkey = n_regionkey
+"""

@@ -15,9 +15,13 @@ from crewlens.sources.tables import Tables
 ROSTER_EXCLUDED = ("REVOKED", "REJECTED", "BLOCKED")
 
 
-def work_identity(c) -> F.Column:
-    """A contributor's external identity: the e-mail, trimmed and lower-cased."""
-    return F.lower(F.trim(F.col(c) if isinstance(c, str) else c))
+def work_identity(email, user_id) -> F.Column:
+    """A contributor's external identity: the e-mail, trimmed and lower-cased;
+    an account without an e-mail is an identity of its own."""
+    e = F.lower(F.trim(F.col(email) if isinstance(email, str) else email))
+    own = F.concat(F.lit("user:"), (F.col(user_id) if isinstance(user_id, str) else user_id)
+                   .cast("string"))
+    return F.when(e.isNull() | (e == ""), own).otherwise(e)
 
 
 def work_roster(weekly_hours: DataFrame, memberships: DataFrame, contributors: DataFrame,
@@ -35,10 +39,12 @@ def work_roster(weekly_hours: DataFrame, memberships: DataFrame, contributors: D
     on_roster = (memberships.where(~F.col("status").isin(*ROSTER_EXCLUDED))
                  .select("user_id", "project_id").distinct())
     people = contributors.select(F.col("id").alias("user_id"),
-                                 work_identity("email").alias("identity"))
+                                 work_identity("email", "id").alias("identity"))
     hours = (weekly_hours.join(on_roster, on=["user_id", "project_id"], how="left_semi")
              .join(proj, on="project_id", how="inner")
-             .join(people, on="user_id", how="left"))
+             .join(people, on="user_id", how="left")
+             .withColumn("identity", F.coalesce(
+                 F.col("identity"), F.concat(F.lit("user:"), F.col("user_id").cast("string")))))
     totals = hours.groupBy("identity").agg(F.sum("hours").alias("identity_total_hours"))
     latest = hours.where(F.col("is_latest")).drop("is_latest")
     return latest.join(totals, on="identity", how="left").select(
@@ -121,3 +127,28 @@ SELECT DISTINCT c.id AS user_id, l.id AS locale_id, l.language, l.country,
 FROM contributors c JOIN locales l ON l.code_3 = c.primary_locale
 WHERE c.id IN (SELECT user_id FROM reach) AND l.code_3 IS NOT NULL
 """
+
+WORK_ROSTER_SQL = """
+WITH s AS (
+  SELECT r.user_id, r.project_id,
+         CAST(i.start_date AS DATE) - CAST(((dayofweek(i.start_date) + 1) % 7) AS INTEGER) AS week_start,
+         date_diff('minute', i.start_date, i.end_date) AS minutes
+  FROM invoice_items i JOIN rates r ON i.user_project_rate_id = r.id
+  WHERE i.start_date IS NOT NULL AND i.end_date IS NOT NULL
+), w AS (
+  SELECT user_id, project_id, week_start, CAST(SUM(minutes) / 60.0 AS DECIMAL(24,6)) AS hours
+  FROM s GROUP BY ALL
+), wl AS (
+  SELECT *, week_start = MAX(week_start) OVER (PARTITION BY user_id, project_id) AS is_latest FROM w
+), h AS (
+  SELECT wl.*, p.customer_id, p.name AS project_name,
+         CASE WHEN c.email IS NULL OR lower(trim(c.email)) = '' THEN 'user:' || CAST(wl.user_id AS VARCHAR)
+              ELSE lower(trim(c.email)) END AS identity
+  FROM wl JOIN projects p ON p.id = wl.project_id LEFT JOIN contributors c ON c.id = wl.user_id
+  WHERE (wl.user_id, wl.project_id) IN (SELECT user_id, project_id FROM memberships
+                                        WHERE status NOT IN ('REVOKED', 'REJECTED', 'BLOCKED'))
+), t AS (SELECT identity, SUM(hours) AS identity_total_hours FROM h GROUP BY identity)
+SELECT h.user_id, h.identity, h.project_id, h.project_name, h.customer_id, h.week_start,
+       h.hours AS latest_week_hours, t.identity_total_hours
+FROM h LEFT JOIN t ON t.identity = h.identity WHERE h.is_latest
+"""

@@ -29,6 +29,11 @@ CASES = {
     "payout_anomalies": (invoicing.payout_anomalies_job, invoicing.PAYOUT_ANOMALIES_SQL),
     "last_table_access": (roster.last_table_access_job, roster.LAST_TABLE_ACCESS_SQL),
     "user_languages": (roster.user_languages_job, roster.USER_LANGUAGES_SQL),
+    "work_roster": (roster.work_roster_job, roster.WORK_ROSTER_SQL),
+    "dim_locales": (dimensions.dim_locales_job, dimensions.DIM_LOCALES_SQL),
+    "fraud_match_copies": (dimensions.fraud_match_copies_job, dimensions.FRAUD_MATCH_COPIES_SQL),
+    "reference_dimensions": (dimensions.reference_dimensions_job,
+                             dimensions.REFERENCE_DIMENSIONS_SQL),
     "boundary_datediff": (invoicing.boundary_datediff_job, invoicing.BOUNDARY_DATEDIFF_SQL),
     "ingest_ip_quality": (fraud.ingest_ip_quality_job, fraud.INGEST_IP_QUALITY_SQL),
     "enriched_logins": (fraud.enriched_logins_job, fraud.ENRICHED_LOGINS_SQL),
