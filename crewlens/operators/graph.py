@@ -34,9 +34,9 @@ def connected_components(spark: SparkSession, memberships: DataFrame, entity: st
                .select("e", F.col("label").alias("old"),
                        F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label")))
                        .alias("label")))
-        # Pointer jumping: adopt the label of one's label, which shortens the
-        # remaining paths each round instead of advancing one hop at a time.
-        jump = hop.select(F.col("e").alias("label"), F.col("label").alias("jl"))
+        # Pointer jumping: adopt the stored label of one's new label, which
+        # shortens the remaining paths each round instead of advancing one hop.
+        jump = labels.select(F.col("e").alias("label"), F.col("label").alias("jl"))
         nxt = (hop.join(jump, on="label", how="left")
                .select("e", F.least(F.col("label"), F.coalesce(F.col("jl"), F.col("label")))
                        .alias("label"), "old")
