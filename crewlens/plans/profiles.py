@@ -83,3 +83,55 @@ def user_profiles_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF)
     path = new_work_dir(spark, "user_profiles")
     write_clustered(profiles, path, ["date_created"], ["date_created", "user_id"])
     return spark.read.parquet(path)
+
+
+def _profiles_sql() -> str:
+    from crewlens.plans.fraud import ENRICHED_LOGINS_SQL, IP_CURRENT_SQL, IP_RISK_SQL
+
+    return f"""
+WITH logins AS ({ENRICHED_LOGINS_SQL}), risk AS ({IP_RISK_SQL}), cur AS ({IP_CURRENT_SQL}),
+recent AS (
+  SELECT user_id, COUNT(*) AS activity_45d, COUNT(DISTINCT ip_address) AS distinct_ips_45d,
+         COUNT(DISTINCT CASE WHEN ip_country_code <> '' THEN ip_country_code END) AS ip_countries_45d
+  FROM logins GROUP BY 1
+), ll AS (
+  SELECT user_id, MAX(date_created) AS last_login FROM activity_log
+  WHERE type = 'LOGIN' AND user_id IS NOT NULL AND date_created >= TIMESTAMP '2024-07-01 00:00:00' GROUP BY 1
+), rk AS (
+  SELECT user_id, COUNT(*) FILTER (WHERE fail <> '') AS ip_fail_combinations,
+         COUNT(*) FILTER (WHERE review <> '') AS ip_review_combinations, bool_or(recent_bot) AS recent_bot
+  FROM risk GROUP BY 1
+), rep AS (
+  SELECT user_id, MAX(fraud_score) AS max_fraud_score, AVG(fraud_score) AS mean_fraud_score,
+         COUNT(*) FILTER (WHERE vpn) AS vpn_logins, COUNT(*) FILTER (WHERE proxy) AS proxy_logins
+  FROM cur WHERE user_id IS NOT NULL GROUP BY 1
+), paid AS (
+  SELECT user_id, COUNT(*) AS paid_invoices_45d, CAST(SUM(amount_paid) AS DECIMAL(28,2)) AS paid_amount_45d
+  FROM invoices WHERE status = 'PAID' AND date_created >= TIMESTAMP '2024-11-17 00:00:00' GROUP BY 1
+), ms AS (
+  SELECT user_id, COUNT(*) AS memberships, COUNT(*) FILTER (WHERE status = 'ACTIVE') AS active_memberships,
+         MAX(date_updated) AS last_membership_update
+  FROM memberships GROUP BY 1
+)
+SELECT c.id AS user_id, c.status,
+       CASE WHEN regexp_full_match(upper(trim(c.country)), '[A-Z]{{2}}') THEN upper(trim(c.country)) END AS country,
+       c.tenant_id, c.campaign_id, c.primary_locale, substring(c.primary_locale, 1, 3) AS language,
+       substring(c.primary_locale, 5, 3) AS dialect,
+       c.termination_reason = 'MALICIOUSNESS' AS terminated_malicious, c.first_hired_date,
+       c.date_created, c.date_updated, ll.last_login,
+       COALESCE(recent.activity_45d, 0) AS activity_45d, COALESCE(recent.distinct_ips_45d, 0) AS distinct_ips_45d,
+       COALESCE(recent.ip_countries_45d, 0) AS ip_countries_45d,
+       COALESCE(rk.ip_fail_combinations, 0) AS ip_fail_combinations,
+       COALESCE(rk.ip_review_combinations, 0) AS ip_review_combinations,
+       COALESCE(rk.recent_bot, FALSE) AS recent_bot, rep.max_fraud_score, rep.mean_fraud_score,
+       COALESCE(rep.vpn_logins, 0) AS vpn_logins, COALESCE(rep.proxy_logins, 0) AS proxy_logins,
+       COALESCE(paid.paid_invoices_45d, 0) AS paid_invoices_45d, paid.paid_amount_45d,
+       COALESCE(ms.memberships, 0) AS memberships, COALESCE(ms.active_memberships, 0) AS active_memberships,
+       ms.last_membership_update
+FROM contributors c LEFT JOIN ll ON ll.user_id = c.id LEFT JOIN recent ON recent.user_id = c.id
+LEFT JOIN rk ON rk.user_id = c.id LEFT JOIN rep ON rep.user_id = c.id
+LEFT JOIN paid ON paid.user_id = c.id LEFT JOIN ms ON ms.user_id = c.id
+"""
+
+
+USER_PROFILES_SQL = _profiles_sql()

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from crewlens.plans import (activation, dimensions, fraud, funnel, headcount, incremental,
-                            invoicing, quality, recruiting, roster, web)
+                            invoicing, profiles, quality, recruiting, roster, web)
 from crewlens.streaming import account_status, ip_quality, logins
 from tests.oracle import assert_same_rows, duck_rows
 
@@ -30,6 +30,7 @@ CASES = {
     "last_table_access": (roster.last_table_access_job, roster.LAST_TABLE_ACCESS_SQL),
     "user_languages": (roster.user_languages_job, roster.USER_LANGUAGES_SQL),
     "work_roster": (roster.work_roster_job, roster.WORK_ROSTER_SQL),
+    "user_profiles": (profiles.user_profiles_job, profiles.USER_PROFILES_SQL),
     "dim_locales": (dimensions.dim_locales_job, dimensions.DIM_LOCALES_SQL),
     "fraud_match_copies": (dimensions.fraud_match_copies_job, dimensions.FRAUD_MATCH_COPIES_SQL),
     "reference_dimensions": (dimensions.reference_dimensions_job,
