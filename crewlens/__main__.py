@@ -44,12 +44,16 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("JOB, TABLES_DIR and OUTPUT_PATH are required")
     if args.job not in table:
         parser.error(f"unknown job {args.job!r}; see --list")
+    from pyspark.sql import SparkSession
+
     from crewlens.session import build_session
 
+    started_here = SparkSession.getActiveSession() is None
     extra = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else {}
     spark = build_session(args.master, f"crewlens-{args.job}", extra=extra)
     table[args.job](spark, args.tables_dir).write.mode("overwrite").parquet(args.output)
-    spark.stop()
+    if started_here:
+        spark.stop()
     return 0
 
 
