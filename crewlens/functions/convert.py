@@ -15,11 +15,6 @@ def safe_cast(c, to: str) -> Column:
     return _col(c).try_cast(to)
 
 
-def bool_text(c) -> Column:
-    """'true' / 'false' for a boolean, NULL kept."""
-    return _col(c).cast("string")
-
-
 def period_end(c, unit: str) -> Column:
     """Last day of the month or quarter holding a date."""
     d = _col(c).cast("date")

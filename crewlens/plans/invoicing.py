@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from crewlens.functions.dates import (boundary_diff, minus_months, ts_literal,
                                       month_label, month_start, week_start)
 from crewlens.functions.numbers import width_bucket
-from crewlens.operators.tables import union_tables
+from crewlens.operators.tables import union_tables, with_safe_sum
 from crewlens.plans.common import DEFAULT_AS_OF, MALICIOUS, STAFF_STATUSES, scratch_table
 from crewlens.sources.tables import Tables
 
@@ -263,11 +263,9 @@ def invoice_lines_union(items: DataFrame, special_items: DataFrame) -> DataFrame
 
 def invoice_safe_totals(invoices: DataFrame) -> DataFrame:
     """Per invoice: paid plus authorised amount with NULL as zero."""
-    return invoices.select(
-        "id", "amount_paid", "amount_authorized",
-        (F.coalesce(F.col("amount_paid"), F.lit(0)) + F.coalesce(F.col("amount_authorized"),
-                                                                 F.lit(0)))
-        .cast("decimal(19,2)").alias("safe_total"))
+    amounts = invoices.select("id", "amount_paid", "amount_authorized")
+    return with_safe_sum(amounts, ["amount_paid", "amount_authorized"], "safe_total").withColumn(
+        "safe_total", F.col("safe_total").cast("decimal(19,2)"))
 
 
 def invoice_amount_histogram(invoices: DataFrame, lo: float = 0, hi: float = 500,
