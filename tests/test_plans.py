@@ -78,3 +78,23 @@ def test_results_do_not_depend_on_session_zone(spark, data_root):
         finally:
             spark.conf.set("spark.sql.session.timeZone", old)
     assert runs[0] == runs[1]
+
+
+def test_approximate_invoicers_within_error_bounds(spark, data_root):
+    from pyspark.sql import functions as F
+
+    tables_dir = os.path.join(data_root, "sf0.01")
+    t = Tables(spark, tables_dir)
+    lines = invoicing.invoice_lines(t.invoice_items, t.special_items, t.rates, t.projects,
+                                    t.invoices, t.contributors)
+    approx = invoicing.approx_monthly_invoicers(lines)
+    exact = (lines.where(F.col("user_id").isNotNull())
+             .withColumn("month", F.trunc("invoice_start_date", "month"))
+             .groupBy("project_id", "month").agg(F.count_distinct("user_id").alias("exact")))
+    both = approx.join(exact, on=[approx["project_id"].eqNullSafe(exact["project_id"]),
+                                  approx["month"].eqNullSafe(exact["month"])], how="full")
+    rows = both.select("approx_invoicers", "exact").collect()
+    assert rows and all(r["approx_invoicers"] is not None and r["exact"] is not None for r in rows)
+    errors = [abs(r["approx_invoicers"] - r["exact"]) / r["exact"] for r in rows]
+    assert max(errors) <= 0.15
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
