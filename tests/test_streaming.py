@@ -113,3 +113,25 @@ def test_ip_quality_stream_keeps_latest_delivery_whatever_the_order(spark):
     batch = {r["id"]: r["fraud_score"] for r in
              latest_delivery(parse_ip_quality(spark.createDataFrame(rows, IPQ))).collect()}
     assert got == batch
+
+
+def test_stream_table_reads_folder_and_single_file_tables(spark):
+    from crewlens.streaming.sources import stream_table
+
+    base = tempfile.mkdtemp()
+    rows = [(1, 1, "ACTIVE", D(2024, 1, 1)), (2, 1, "ON_HOLD", D(2024, 1, 2))]
+    spark.createDataFrame(rows, STATUS).coalesce(1).write.parquet(f"{base}/status_changes.parquet")
+    single = tempfile.mkdtemp()
+    import glob
+    import shutil
+
+    part = glob.glob(f"{base}/status_changes.parquet/part-*.parquet")[0]
+    shutil.copy(part, f"{single}/status_changes.parquet")
+    for folder in (base, single):
+        got = []
+        q = (stream_table(spark, folder, "status_changes", 1).writeStream
+             .foreachBatch(lambda df, _: got.extend(r["id"] for r in df.collect()))
+             .option("checkpointLocation", tempfile.mkdtemp() + "/ck")
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+        assert sorted(got) == [1, 2], folder
