@@ -66,12 +66,20 @@ def _key(row):
 
 def assert_same_rows(spark_df, expected: pd.DataFrame, places: int = 2,
                      columns: list[str] | None = None) -> None:
-    """Multiset equality of rows, numbers rounded to ``places``."""
+    """Multiset equality of rows; numbers are rounded to ``places`` and may differ
+    by one unit there (exact decimal maths against floating-point averages)."""
     columns = columns or list(spark_df.columns)
     got = spark_df.select(*columns).toPandas()
     assert list(expected.columns[:len(columns)]) == columns or set(columns) <= set(expected.columns)
     a = sorted(_rows(got, columns, places), key=_key)
     b = sorted(_rows(expected, columns, places), key=_key)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs oracle {len(b)}"
-    bad = [(x, y) for x, y in zip(a, b) if x != y]
+    tolerance = 1.01 * 10 ** -places
+
+    def same(x, y) -> bool:
+        if isinstance(x, float) and isinstance(y, float):
+            return abs(x - y) <= tolerance
+        return x == y
+
+    bad = [(x, y) for x, y in zip(a, b) if not all(same(p, q) for p, q in zip(x, y))]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
