@@ -212,6 +212,7 @@ def top_login_ips(activity: DataFrame, k: int = 50) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("logins"),
                    F.count_distinct("user_id").alias("users")))
     top = per_ip.orderBy(F.col("logins").desc(), F.col("ip_address").asc()).limit(k)
+    # The ranking window sees only the k rows kept by the top-k step.
     rank = F.row_number().over(Window.orderBy(F.col("logins").desc(), F.col("ip_address")))
     return top.select(rank.cast("int").alias("rank"), "ip_address", "logins", "users")
 
