@@ -116,3 +116,23 @@ def test_expressions_stay_in_jvm(spark):
     plan = df.select(boundary_diff("hour", "t", F.col("t")), parse_slash_stamp("s"),
                      week_start("t"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_minus_months_clamps_the_day():
+    import crewlens.functions.dates as d
+
+    assert d.minus_months(dt.datetime(2024, 5, 31, 6), 3) == dt.datetime(2024, 2, 29, 6)
+    assert d.minus_months("2025-01-01 00:00:00", 3) == dt.datetime(2024, 10, 1)
+    assert d.minus_months(dt.date(2024, 3, 15), 14) == dt.datetime(2023, 1, 15)
+
+
+def test_timestamp_literals_are_zone_free(spark):
+    import crewlens.functions.dates as d
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        got = spark.range(1).select(d.ts_literal(dt.datetime(2024, 3, 10, 2, 30)).alias("t")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got["t"] == dt.datetime(2024, 3, 10, 2, 30)
