@@ -98,3 +98,17 @@ def test_approximate_invoicers_within_error_bounds(spark, data_root):
     errors = [abs(r["approx_invoicers"] - r["exact"]) / r["exact"] for r in rows]
     assert max(errors) <= 0.15
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+@pytest.mark.parametrize("name", ["invoice_lines", "talent_pool", "ip_risk", "shared_ip_pairs",
+                                  "impossible_travel", "activation_events", "contributor_lifecycle",
+                                  "stage_snapshot", "user_profiles", "work_roster",
+                                  "membership_history", "check_relationships", "login_ip_list"])
+def test_job_plans_have_no_python_or_nested_loops(spark, data_root, name):
+    from tests.test_queries_match_sql import CASES
+
+    job, _ = CASES[name]
+    plan = _plan(job(spark, os.path.join(data_root, "sf0.001")))
+    for forbidden in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin",
+                      "CartesianProduct"):
+        assert forbidden not in plan, (name, forbidden)
