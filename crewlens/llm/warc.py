@@ -26,6 +26,7 @@ ARCHIVE_BYTES = 8 << 20
 #: Payloads shorter than this are always stored, as a revisit record would save nothing.
 LEAST_REVISIT = 1000
 
+_STEP = 1 << 13
 _MEMBER = b"\x1f\x8b\x08"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -82,11 +83,15 @@ def candidates(archive: bytes) -> Iterator[tuple[int, int, bytes]]:
     """Places where a record seems to begin: offset, offset of its successor, content."""
     at = archive.find(_MEMBER)
     while at >= 0:
-        unpacker = zlib.decompressobj(31)
+        unpacker, content, end = zlib.decompressobj(31), [], at
         try:
-            content = unpacker.decompress(memoryview(archive)[at:])
-            if unpacker.eof and content.startswith(b"WARC/"):
-                yield at, len(archive) - len(unpacker.unused_data), content
+            while not unpacker.eof and end < len(archive):  # in steps: what is left over gets copied
+                content.append(unpacker.decompress(archive[end:end + _STEP]))
+                end = min(end + _STEP, len(archive))
+                if not content[0].startswith(b"WARC/"[:len(content[0])]):
+                    break
+            if unpacker.eof and b"".join(content).startswith(b"WARC/"):
+                yield at, end - len(unpacker.unused_data), b"".join(content)
         except zlib.error:
             pass
         at = archive.find(_MEMBER, at + 1)
