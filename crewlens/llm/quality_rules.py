@@ -115,12 +115,13 @@ def adaptive_quality(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id
         F.count(F.lit(1)).alias("rows"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]), "sketches")
     own = _bounds(sketches, ["lang", "source"]).withColumnRenamed("bounds", "own")
     wider = _bounds(sketches, ["lang"]).withColumnRenamed("bounds", "wider")
-    widest = _bounds(sketches.withColumn("all", F.lit(1)), ["all"]).select("all", F.col("bounds").alias("widest"))
+    of_all = _bounds(sketches, []).select("bounds.*").first()  # one row, or none if there are too few documents
+    widest = (F.struct(*[F.struct(F.lit(b["low"]).alias("low"), F.lit(b["high"]).alias("high")).alias(m)
+                         for m, b in of_all.asDict().items()]) if of_all else F.lit(None))
     groups = (sketches.select("lang", "source").alias("g")
               .join(own.alias("o"), F.expr("g.lang <=> o.lang and g.source <=> o.source"), "left")
               .join(wider.alias("w"), F.expr("g.lang <=> w.lang"), "left")
-              .withColumn("all", F.lit(1)).join(widest, "all", "left")
-              .select("g.lang", "g.source", F.coalesce("own", "wider", "widest").alias("bounds")))
+              .select("g.lang", "g.source", F.coalesce("own", "wider", widest).alias("bounds")))
     inside = F.lit(True)
     for measure in MEASURES:
         bound = F.col("bounds")[measure]
