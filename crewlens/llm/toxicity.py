@@ -63,7 +63,11 @@ def train(texts: list[str], toxic: list[int], rounds: int = 100, decay: float =
     """Fit the model; each distinct text counts once."""
     known = dict(zip(texts, toxic))
     goal = np.array(list(known.values()), np.float64)
-    rows, buckets = ngram_buckets(list(known))
+    parts = []
+    for first in range(0, len(known), 100):  # a few texts at a time, for the driver's memory
+        rows, buckets = ngram_buckets(list(known)[first:first + 100])
+        parts.append(((rows + first).astype(np.int32), buckets.astype(np.int32)))
+    rows, buckets = (np.concatenate(x) for x in zip(*parts)) if parts else (np.zeros(0, int), np.zeros(0, int))
     if not 0 < goal.sum() < len(goal):
         return ToxicityModel(np.zeros(BUCKETS, np.float32), 50.0 if goal.sum() else -50.0)
     with_toxic = np.bincount(buckets, goal[rows], BUCKETS)
