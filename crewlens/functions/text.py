@@ -14,26 +14,29 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def url_host(c) -> Column:
-    """Host (with port) after dropping android-app, http and https prefixes."""
+SCHEMES = ("android-app://", "http://", "https://")
+
+
+def _without_scheme(c) -> Column:
     s = _col(c)
-    for scheme in ("android-app://", "http://", "https://"):
+    for scheme in SCHEMES:
         s = F.replace(s, F.lit(scheme), F.lit(""))
-    return F.split_part(F.split_part(s, F.lit("/"), F.lit(1)), F.lit("?"), F.lit(1))
+    return s
+
+
+def url_host(c) -> Column:
+    """Host (with port), without the scheme."""
+    return F.split_part(F.split_part(_without_scheme(c), F.lit("/"), F.lit(1)), F.lit("?"), F.lit(1))
 
 
 def url_path(c) -> Column:
-    """Text after the first '/' up to the first '?', without the slash.
+    """What follows the host's '/', up to a '?'; a bare host is its own path.
 
-    With neither '/' nor '?' the whole (scheme-stripped) text comes back.
+    A host followed by a query alone has an empty path.
     """
-    s = _col(c)
-    for scheme in ("http://", "https://"):
-        s = F.replace(s, F.lit(scheme), F.lit(""))
-    slash = F.instr(s, "/")
-    cut = F.when(slash > 0, slash).otherwise(F.instr(s, "?") - 1)
-    tail = F.right(s, F.length(s) - cut)
-    return F.split_part(tail, F.lit("?"), F.lit(1))
+    rest = _without_scheme(c)
+    bare = ~F.contains(rest, F.lit("/")) & ~F.contains(rest, F.lit("?"))
+    return F.when(bare, rest).otherwise(F.regexp_extract(rest, "^[^/]*/([^?]*)", 1))
 
 
 def url_parameter(c, name: str) -> Column:

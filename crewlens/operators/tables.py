@@ -6,7 +6,6 @@ Each takes and returns DataFrames and adds no Python to the row path.
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -84,21 +83,14 @@ def union_tables(frames: list[DataFrame], column_override: dict[str, str] | None
     return out
 
 
-def slugify(value: str) -> str:
-    """Column-name form of a value: lower case, non-word runs to '_'."""
-    s = re.sub(r"[ \-]+", "_", str(value).lower())
-    s = re.sub(r"[^a-z0-9_]", "", s)
-    return "_" + s if s[:1].isdigit() else s
-
-
 def pivot(df: DataFrame, keys, column: str, values: list, agg: str = "sum",
           then_value=1, else_value=0, prefix: str = "", suffix: str = "",
-          quote_names: bool = False, distinct: bool = False,
+          distinct: bool = False,
           names: list[str] | None = None) -> DataFrame:
     """One conditional aggregate column per listed value, grouped by ``keys``.
 
     By default counts rows per value, so an empty cell is 0.  Values are
-    compared exactly; column names are slugified unless ``names`` is given.
+    compared exactly; columns are named after the values unless ``names`` is given.
     """
     fns = {"sum": F.sum, "max": F.max, "min": F.min, "count": F.count, "avg": F.avg}
     fn = fns[agg]
@@ -109,7 +101,7 @@ def pivot(df: DataFrame, keys, column: str, values: list, agg: str = "sum",
             cell = F.count_distinct(cell) if agg == "count" else fn(cell)
         else:
             cell = fn(cell)
-        name = names[i] if names else (str(v) if quote_names else slugify(v))
+        name = names[i] if names else str(v)
         aggs.append(cell.alias(f"{prefix}{name}{suffix}"))
     return df.groupBy(*_cols(keys)).agg(*aggs)
 

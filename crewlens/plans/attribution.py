@@ -49,24 +49,23 @@ def _tracked_label() -> F.Column:
     return F.when(F.col("campaign_source") == TRACKED, "tracked").otherwise("not tracked")
 
 
-def ready_by_campaign(lifecycle: DataFrame, signups: DataFrame, project_ids) -> DataFrame:
+def ready_by_campaign(lifecycle: DataFrame, signups: DataFrame, projects: DataFrame) -> DataFrame:
     """Ready-to-contribute funnel rows on the listed projects, one per sign-up
     event of the contributor (not de-duplicated), labelled tracked or not."""
-    ready = lifecycle.where((F.col("ready_to_contribute") == 1)
-                            & F.col("project_id").isin(*project_ids))
+    listed = projects.select(F.col("id").alias("project_id"))
+    ready = lifecycle.where(F.col("ready_to_contribute") == 1).join(listed, on="project_id", how="left_semi")
     return (ready.join(_label(signups), on="user_id", how="left")
             .select("registration_date", _tracked_label().alias("campaign_label"), "user_id",
                     "project_id"))
 
 
 def invoiced_by_campaign(lines: DataFrame, contributors: DataFrame, signups: DataFrame,
-                         project_ids, since: dt.datetime) -> DataFrame:
+                         since: dt.datetime) -> DataFrame:
     """Distinct invoice, project, contributor, campaign label and invoice period
-    for non-staff contributors invoicing listed projects since ``since``."""
+    for non-staff contributors invoicing any project since ``since``."""
     staff_free = contributors.where(~F.col("status").isin(*STAFF_STATUSES)).select(
         F.col("id").alias("user_id"))
-    rows = (lines.where((F.col("requested_at") >= ts_literal(since))
-                        & F.col("project_id").isin(*project_ids))
+    rows = (lines.where((F.col("requested_at") >= ts_literal(since)) & F.col("project_id").isNotNull())
             .join(staff_free, on="user_id", how="left_semi")
             .join(_label(signups), on="user_id", how="left"))
     return rows.select("invoice_id", "project_id", "user_id",

@@ -143,13 +143,17 @@ def ip_risk(logins: DataFrame, contributors: DataFrame, as_of=DEFAULT_AS_OF,
                     "country_mismatch", "recent_bot", "fail", "review", "review_reason"))
 
 
+#: Users of one IP whose matches are made in one task.
+USERS_PER_PART = 200
+
+
 def shared_ip_pairs(logins: DataFrame, activity: DataFrame, contributors: DataFrame,
                     live_statuses=LIVE_MATCH_STATUSES) -> DataFrame:
     """Directed pairs of different contributors seen on one IP, where the matched
     one is live (recent logins) or was terminated for maliciousness (any time).
 
-    Output grows with the square of users per IP by definition.  The join is on
-    the IP alone; adaptive execution splits an IP whose partition is skewed.
+    Output grows with the square of users per IP by definition, so the users of
+    a busy IP are spread over several tasks.
     """
     left = logins.select("user_id", "ip_address").distinct()
     live_users = contributors.where(F.col("status").isin(*live_statuses)).select(
@@ -161,12 +165,19 @@ def shared_ip_pairs(logins: DataFrame, activity: DataFrame, contributors: DataFr
                   .select("user_id", "ip_address")
                   .join(bad_users, on="user_id", how="left_semi").distinct())
 
+    # A busy IP's users are dealt to several parts, each of which meets all matches of the IP.
+    parts = left.groupBy("ip_address").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(float(USERS_PER_PART))).cast("int").alias("parts"))
+    dealt = left.join(parts, on="ip_address").select(
+        "ip_address", "user_id", F.pmod(F.xxhash64("user_id"), F.col("parts")).cast("int").alias("part"))
+
     def pairs(other: DataFrame, label: str) -> DataFrame:
-        o = other.select(F.col("user_id").alias("matched_user_id"), "ip_address")
-        return (left.join(o, on="ip_address")
+        o = (other.select(F.col("user_id").alias("matched_user_id"), "ip_address").join(parts, on="ip_address")
+             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts"))
+        return (dealt.join(o, on=["ip_address", "part"])
                 .where(F.col("user_id") != F.col("matched_user_id"))
                 .select("ip_address", "user_id", "matched_user_id",
-                        F.lit(label).alias("matched_status")).distinct())
+                        F.lit(label).alias("matched_status")))
 
     return pairs(live, "NOT TERMINATED").unionByName(pairs(terminated, "TERMINATED"))
 

@@ -41,7 +41,7 @@ NOW_SCREENED = ("QUALIFYING", "QUALIFYING_ON_HOLD", "EXAM_SCHEDULED", "EXAM_STAR
                 "NEED_REVIEW")
 # Log statuses dating the applied and screened stages.
 APPLIED_EVENTS = ("APPLICATION_RECEIVED",)
-SCREENED_EVENTS = ("QUALIFYING",)
+SCREENED_EVENTS = ("QUALIFYING", "QUALIFYING_ON_HOLD")
 
 STAGES = ("registered", "applied", "screened", "qualified", "ready_to_contribute")
 

@@ -119,9 +119,14 @@ def _latest_paid(lines: DataFrame) -> DataFrame:
             .agg(F.max("requested_at").alias("latest_paid_invoice")))
 
 
+def _on_project(memberships: DataFrame, project_id: int | None) -> DataFrame:
+    """Memberships of one project, or of all."""
+    return memberships if project_id is None else memberships.where(F.col("project_id") == project_id)
+
+
 def registration_processes(processes: DataFrame, memberships: DataFrame, contributors: DataFrame,
-                           lines: DataFrame, project_id: int) -> DataFrame:
-    """Per registration process on ``project_id``: seconds to complete (when
+                           lines: DataFrame, project_id: int | None = None) -> DataFrame:
+    """Per registration process (on ``project_id``, if given): seconds to complete (when
     COMPLETE), a ready flag (account working and membership ACTIVE), the latest
     paid invoice on this project and locale, and the latest paid invoice of the
     contributor on any other project.
@@ -129,13 +134,19 @@ def registration_processes(processes: DataFrame, memberships: DataFrame, contrib
     ``processes``: id, user_id, type, name, status, date_created, date_updated;
     ``memberships`` carries ``registration_process_id``.
     """
-    m = memberships.where(F.col("project_id") == project_id).select(
+    m = _on_project(memberships, project_id).select(
         "user_id", F.col("registration_process_id").alias("id"), "project_id", "locale_id",
         F.col("status").alias("membership_status"))
     users = contributors.select(F.col("id").alias("user_id"), F.col("status").alias("user_status"))
     here = _latest_paid(lines).withColumnRenamed("latest_paid_invoice", "project_latest_paid_invoice")
-    other = (lines.where((F.col("invoice_status") == "PAID") & (F.col("project_id") != project_id))
-             .groupBy("user_id").agg(F.max("requested_at").alias("other_latest_paid_invoice")))
+    # The latest paid project of a contributor, and the latest invoice on any but that one,
+    # together answer "latest on another project" for every project.
+    paid = (lines.where((F.col("invoice_status") == "PAID") & F.col("project_id").isNotNull())
+            .groupBy("user_id", "project_id").agg(F.max("requested_at").alias("paid_at")))
+    top = paid.groupBy("user_id").agg(F.max(F.struct("paid_at", "project_id")).alias("top"))
+    second = (paid.join(top, on="user_id").where(F.col("project_id") != F.col("top.project_id"))
+              .groupBy("user_id").agg(F.max("paid_at").alias("second_paid_at")))
+    other = top.join(second, on="user_id", how="left")
     rows = (processes.join(m, on=["user_id", "id"], how="inner")
             .join(users, on="user_id", how="left")
             .join(here, on=["user_id", "project_id", "locale_id"], how="left")
@@ -147,11 +158,13 @@ def registration_processes(processes: DataFrame, memberships: DataFrame, contrib
         F.when(F.col("status") == COMPLETE,
                F.timestamp_diff("SECOND", F.col("date_created"), F.col("date_updated")))
         .alias("process_duration_seconds"),
-        ready.alias("is_rtc"), "project_latest_paid_invoice", "other_latest_paid_invoice")
+        ready.alias("is_rtc"), "project_latest_paid_invoice",
+        F.when(F.col("top.project_id") != F.col("project_id"), F.col("top.paid_at"))
+        .otherwise(F.col("second_paid_at")).alias("other_latest_paid_invoice"))
 
 
 def _step_seconds(lag_keys: list[str]) -> tuple[Column, Column]:
-    w = Window.partitionBy(*lag_keys).orderBy("date_created", "step_order")
+    w = Window.partitionBy(*lag_keys).orderBy("date_created", "step_order", "user_process_id")
     prev = F.lag("date_updated").over(w)
     done = F.col("step_status") == COMPLETE
     seconds = (F.when(done & (F.col("step_order") == 1),
@@ -183,8 +196,9 @@ def quiz_attempts(attempts: DataFrame, resources: DataFrame, memberships: DataFr
 
 
 def registration_steps(steps: DataFrame, step_names: DataFrame, attributes: DataFrame,
-                       memberships: DataFrame, attempts: DataFrame, project_id: int) -> DataFrame:
-    """Registration steps on ``project_id`` with durations and the latest quiz attempt.
+                       memberships: DataFrame, attempts: DataFrame,
+                       project_id: int | None = None) -> DataFrame:
+    """Registration steps (on ``project_id``, if given) with durations and the latest quiz attempt.
 
     A completed first step runs from its creation; a later completed step runs
     from the previous step's update within the same process.  The quiz id is
@@ -195,7 +209,7 @@ def registration_steps(steps: DataFrame, step_names: DataFrame, attributes: Data
     step_id, step_name; ``attributes``: process_step_id, user_process_id, name,
     value; ``memberships`` carries ``registration_process_id``.
     """
-    m = memberships.where(F.col("project_id") == project_id).select(
+    m = _on_project(memberships, project_id).select(
         "user_id", F.col("registration_process_id").alias("user_process_id"), "project_id",
         "locale_id")
     quiz_attr = attributes.where(F.col("name") == QUIZ_ATTRIBUTE).select(
@@ -224,15 +238,15 @@ def registration_steps(steps: DataFrame, step_names: DataFrame, attributes: Data
 
 def qualification_steps(steps: DataFrame, processes: DataFrame, step_names: DataFrame,
                         attributes: DataFrame, memberships: DataFrame, signatures: DataFrame,
-                        project_id: int) -> DataFrame:
-    """Qualification steps on ``project_id`` with durations and signature state.
+                        project_id: int | None = None) -> DataFrame:
+    """Qualification steps (on ``project_id``, if given) with durations and signature state.
 
-    Durations lag per contributor across processes.  The document to sign is
+    Durations lag per contributor and project across processes.  The document to sign is
     the step's attribute value; no signature gives NOT_SIGNED, one SIGNED and
     several COSIGNED.  ``signatures``: user_id, document_id; ``memberships``
     carries ``qualification_process_id``.
     """
-    m = memberships.where(F.col("project_id") == project_id).select(
+    m = _on_project(memberships, project_id).select(
         "user_id", F.col("qualification_process_id").alias("user_process_id"), "project_id",
         "locale_id")
     procs = processes.select(F.col("id").alias("user_process_id"),
@@ -247,7 +261,7 @@ def qualification_steps(steps: DataFrame, processes: DataFrame, step_names: Data
             .join(step_names, on="step_id", how="left")
             .join(doc, on=["process_step_id", "user_process_id"], how="left")
             .join(signed, on=["user_id", "document_id"], how="left"))
-    prev, seconds = _step_seconds(["user_id"])
+    prev, seconds = _step_seconds(["user_id", "project_id"])
     n = F.col("signatures_count")
     state = F.when(n.isNull(), "NOT_SIGNED").when(n == 1, "SIGNED").otherwise("COSIGNED")
     return (base.withColumn("previous_update", prev)

@@ -16,11 +16,9 @@ from crewlens.sources.tables import Tables
 
 # IPs used by more contributors than this link nobody (offices, public proxies).
 MAX_USERS_PER_IP = 50
-# Shared IPs with up to this many users count as ring-like.
-RING_MAX_USERS = 20
 
-FEATURES = ["activity_rows", "login_failure_share", "distinct_ips", "ring_ip_share",
-            "max_users_per_ip", "scored_logins", "mean_fraud_score", "max_fraud_score",
+FEATURES = ["activity_rows", "login_failure_share", "distinct_ips",
+            "scored_logins", "mean_fraud_score", "max_fraud_score",
             "vpn_share", "proxy_share", "tor_share", "bot_share", "ip_countries"]
 
 
@@ -57,13 +55,7 @@ def risk_features(contributors: DataFrame, activity: DataFrame, ip_current: Data
     Account status and termination reason are never used as features.
     """
     pairs = user_ip_pairs(activity)
-    ip_users = pairs.groupBy("ip_address").agg(F.count(F.lit(1)).alias("ip_users"))
-    per_pair = pairs.join(ip_users, on="ip_address")
-    ring = (F.col("ip_users") >= 2) & (F.col("ip_users") <= RING_MAX_USERS)
-    ip_side = per_pair.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("distinct_ips"),
-        (F.sum(F.when(ring, F.col("rows")).otherwise(0)) / F.sum("rows")).alias("ring_ip_share"),
-        F.max("ip_users").alias("max_users_per_ip"))
+    ip_side = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("distinct_ips"))
     acts = activity.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("activity_rows"),
         F.avg(F.when((F.col("type") == "LOGIN") & (F.col("login_result") != "SUCCESS"), 1.0)

@@ -103,7 +103,7 @@ def test_url_string_cuts(spark):
     got = df.select(url_host("u"), url_path("u"), url_parameter("u", "utm_source"),
                     url_parameter("u", "utm_campaign")).collect()
     assert tuple(got[0]) == ("www.example.com:8080", "a/b", "x", None)
-    assert got[1][0] == "com.example.app"
+    assert tuple(got[1])[:2] == ("com.example.app", "path")
     assert tuple(got[2])[:2] == ("example.com", "example.com")
     assert got[3][1] == "" and got[3][2] is None
     assert got[4][2] == "q" and got[4][3] == "spring%20sale"

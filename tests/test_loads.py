@@ -200,3 +200,17 @@ def test_hourly_snapshots_replace_the_day_and_keep_earlier_days(spark, data_root
     assert days_first < days and len(days) == 2
     keys = later["qualifying_headcount"].select("unique_key")
     assert keys.count() == keys.distinct().count()
+
+
+def test_snapshot_rerun_drops_emptied_groups_and_leaves_other_days(spark):
+    from crewlens.plans.headcount import load_snapshot
+
+    schema = "unique_key string, fact_date date, active_users bigint"
+    root = tempfile.mkdtemp() + "/history"
+    load_snapshot(spark, spark.createDataFrame([("a", dt.date(2025, 1, 1), 3)], schema), root)
+    earlier = [os.path.join(d, f) for d, _, names in os.walk(root) for f in names if f.startswith("part")]
+    load_snapshot(spark, spark.createDataFrame(
+        [("a", dt.date(2025, 1, 2), 3), ("b", dt.date(2025, 1, 2), 1)], schema), root)
+    history = load_snapshot(spark, spark.createDataFrame([("a", dt.date(2025, 1, 2), 4)], schema), root)
+    assert sorted(map(tuple, history.collect())) == [("a", dt.date(2025, 1, 1), 3), ("a", dt.date(2025, 1, 2), 4)]
+    assert all(os.path.exists(f) for f in earlier)

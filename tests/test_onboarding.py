@@ -154,3 +154,22 @@ def test_dim_quiz_direct_item_and_empty(spark):
     got = sorted((tuple(r) for r in onboarding.dim_quiz(quizzes, items, questions).collect()),
                  key=str)
     assert got == [(1, "A", 100, "q1"), (2, "B", 200, "q2"), (3, "C", None, None)]
+
+
+def test_registration_processes_of_all_projects(spark):
+    """Without a project id, every project counts, and "other" means other than the row's own."""
+    t = dt.datetime
+    processes = spark.createDataFrame(
+        [(k, 1, "REGISTRATION_PROJECT", "n", "COMPLETE", t(2024, 1, 1), t(2024, 1, 1, 0, 1)) for k in (1, 2, 3)],
+        "id bigint, user_id bigint, type string, name string, status string, date_created timestamp_ntz, "
+        "date_updated timestamp_ntz")
+    memberships = spark.createDataFrame([(1, 1, 5, 7, "ACTIVE"), (1, 2, 99, 7, "ACTIVE"), (1, 3, 300, 7, "ACTIVE")],
+                                        "user_id bigint, registration_process_id bigint, project_id bigint, "
+                                        "locale_id bigint, status string")
+    lines = spark.createDataFrame([(1, 5, 7, "PAID", t(2024, 2, 1)), (1, 99, 7, "PAID", t(2024, 3, 1))],
+                                  "user_id bigint, project_id bigint, locale_id bigint, invoice_status string, "
+                                  "requested_at timestamp_ntz")
+    people = spark.createDataFrame([(1, "ACTIVE")], "id bigint, status string")
+    got = {r["project_id"]: r["other_latest_paid_invoice"] for r in onboarding.registration_processes(
+        processes, memberships, people, lines).collect()}
+    assert got == {5: t(2024, 3, 1), 99: t(2024, 2, 1), 300: t(2024, 3, 1)}

@@ -112,3 +112,15 @@ def test_job_plans_have_no_python_or_nested_loops(spark, data_root, name):
     for forbidden in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin",
                       "CartesianProduct"):
         assert forbidden not in plan, (name, forbidden)
+
+
+def test_busy_ip_pairs_are_complete(spark):
+    """One IP with more users than a part holds gives every directed pair exactly once."""
+    from crewlens.plans import fraud
+
+    users = range(3 * fraud.USERS_PER_PART // 2)
+    logins = spark.createDataFrame([(u, "10.0.0.1") for u in users], "user_id bigint, ip_address string")
+    people = spark.createDataFrame([(u, "ACTIVE", None) for u in users],
+                                   "id bigint, status string, termination_reason string")
+    pairs = fraud.shared_ip_pairs(logins, logins, people)
+    assert pairs.count() == pairs.distinct().count() == len(users) * (len(users) - 1)
