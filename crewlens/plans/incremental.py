@@ -35,16 +35,21 @@ def keyed_batch(staged: DataFrame, key_cols: list[str], as_of=DEFAULT_AS_OF,
 def replicate_keyed(spark: SparkSession, staged: DataFrame, replica_root: str,
                     key_cols: list[str] | None = None, as_of=DEFAULT_AS_OF,
                     full_load: bool = True, buckets: int = 32) -> DataFrame:
-    """Upsert a staged table into its keyed replica; after a full load the replica
-    must hold exactly as many rows as the staged table, else the load fails."""
+    """Upsert a staged table into its keyed replica.
+
+    After a full load the replica must hold exactly as many rows as the staged
+    table; otherwise the load fails and readers keep the previous replica.
+    """
     key_cols = key_cols or ["id"]
     batch = keyed_batch(staged, key_cols, as_of)
-    replica = VersionedBucketedTable(spark, replica_root, ["row_key"], buckets).merge(batch)
-    if full_load:
+
+    def same_rowcount(replica: DataFrame) -> None:
         gap = checks.equal_rowcount(replica, staged, "replica", "staged").first()["failures"]
         if gap:
             raise RowCountMismatch(f"replica and staged row counts differ by {gap}")
-    return replica
+
+    return VersionedBucketedTable(spark, replica_root, ["row_key"], buckets).merge(
+        batch, check=same_rowcount if full_load else None)
 
 
 def upsert_since_into(spark: SparkSession, batch: DataFrame, target_root: str, keys: list[str],

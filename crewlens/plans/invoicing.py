@@ -16,9 +16,13 @@ from crewlens.functions.dates import (boundary_diff, minus_months, ts_literal,
                                       month_label, month_start, week_start)
 from crewlens.functions.numbers import width_bucket
 from crewlens.operators.tables import union_tables, with_safe_sum
-from crewlens.plans.common import DEFAULT_AS_OF, MALICIOUS, STAFF_STATUSES, scratch_table
-from crewlens.sources.tables import Tables
+from crewlens.plans.common import DEFAULT_AS_OF, MALICIOUS, STAFF_STATUSES
+from crewlens.session import checkpoint_root
+from crewlens.sources.loads import VersionedTable
+from crewlens.sources.tables import Tables, files_stamp, table_path
 
+# Tables the lines are priced from.
+LINE_SOURCES = ("invoice_items", "special_items", "rates", "projects", "invoices", "contributors")
 LINE_COLUMNS = [
     "line_kind", "line_id", "invoice_id", "user_id", "project_id", "locale_id",
     "user_country", "invoice_status", "invoice_start_date", "invoice_end_date",
@@ -48,11 +52,11 @@ def invoice_lines(items: DataFrame, special_items: DataFrame, rates: DataFrame,
     Regular lines take user, project, locale and rate from their rate row.
     Hours are minute boundaries crossed over the worked span, divided by 60.
     HOURLY projects pay minutes x rate / 60 and PIECERATE projects units x rate,
-    both rounded half-up to cents; other rate types pay 0 and a missing rate
-    pays NULL.  Special lines keep their own amount and project.  Unmatched
+    both rounded half-up to cents and NULL where a factor is missing; other rate
+    types pay 0.  A span without start or end counts no minutes.  Special lines keep their own amount and project.  Unmatched
     lookups give NULLs; no line is ever dropped.
     """
-    minutes = boundary_diff("minute", "start_date", "end_date")
+    minutes = F.coalesce(boundary_diff("minute", "start_date", "end_date"), F.lit(0)).cast("long")
     regular = items.select(
         F.lit("regular").alias("line_kind"), F.col("id").alias("line_id"), "invoice_id",
         F.col("user_project_rate_id").alias("rate_id"),
@@ -89,11 +93,10 @@ def invoice_lines(items: DataFrame, special_items: DataFrame, rates: DataFrame,
     rate = F.col("rate_value")
     hourly = F.round(F.col("minutes").cast("decimal(20,0)") * rate / F.lit(60), 2)
     piece = F.round(F.col("raw_units").cast("decimal(20,0)") * rate, 2)
-    regular_amount = (F.when(rate.isNull(), F.lit(None))
-                      .when(F.col("project_rate_type") == "HOURLY", hourly)
+    regular_amount = (F.when(F.col("project_rate_type") == "HOURLY", hourly)
                       .when(F.col("project_rate_type") == "PIECERATE", piece)
                       .otherwise(F.lit(0)))
-    regular_hours = F.coalesce(F.col("minutes").cast("decimal(20,0)") / F.lit(60), F.lit(0))
+    regular_hours = F.col("minutes").cast("decimal(20,0)") / F.lit(60)
     special_hours = F.expr("millis div 3600000").cast("decimal(20,0)")
     return lines.select(
         "line_kind", "line_id", "invoice_id",
@@ -116,27 +119,20 @@ def build_invoice_lines(t: Tables) -> DataFrame:
                          t.contributors)
 
 
-def write_invoice_lines(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
-    """Replace the shared invoice-line table at ``path`` and return it as written."""
-    build_invoice_lines(Tables(spark, tables_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def lines_table(spark: SparkSession, tables_dir: str) -> VersionedTable:
+    """The shared line table of one source folder.
 
-
-# Session setting naming the published invoice-line table that summaries read.
-LINES_PATH_CONF = "crewlens.invoiceLines.path"
+    Its place depends on the source files' names, sizes and times, so lines of
+    another folder, or of files replaced since, are never read in its stead.
+    """
+    stamp = files_stamp(spark, [table_path(tables_dir, name) for name in LINE_SOURCES])
+    return VersionedTable(spark, f"{checkpoint_root(spark)}/crewlens/invoice_lines/{stamp}")
 
 
 def published_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The invoice-line table the summaries read.
-
-    When a scheduled run has written it (``invoice_lines_job`` with a path sets
-    the session's ``crewlens.invoiceLines.path``), that table is read; otherwise
-    the lines are priced, published under the checkpoint root and read back.
-    """
-    path = spark.conf.get(LINES_PATH_CONF, None)
-    if path:
-        return spark.read.parquet(path)
-    return scratch_table(spark, build_invoice_lines(Tables(spark, tables_dir)), "invoice_lines")
+    """The invoice-line table the summaries read; priced only if no run has written it."""
+    lines = lines_table(spark, tables_dir).read()
+    return invoice_lines_job(spark, tables_dir) if lines is None else lines
 
 
 def _request_cutoff(as_of) -> dt.datetime:
@@ -318,20 +314,13 @@ def boundary_datediff(invoices: DataFrame) -> DataFrame:
 # --- entry points: (spark, tables_dir) -> DataFrame ---------------------------------
 
 
-def invoice_lines_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
-                      path: str | None = None) -> DataFrame:
-    """Scheduled build of the shared invoice-line table.
+def invoice_lines_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Scheduled build of the shared invoice-line table, which the summaries read.
 
-    ``as_of`` is the run time; the table is rebuilt in full on every run.  With
-    ``path`` the table replaces the one there and later summaries in the same
-    session read it instead of pricing the lines again.
+    ``as_of`` is the run time; every run prices all lines and replaces the table.
     """
-    if path:
-        lines = write_invoice_lines(spark, tables_dir, path)
-        spark.conf.set(LINES_PATH_CONF, path)
-        return lines.select(*LINE_COLUMNS)
-    return scratch_table(spark, build_invoice_lines(Tables(spark, tables_dir)),
-                         "invoice_lines").select(*LINE_COLUMNS)
+    lines = build_invoice_lines(Tables(spark, tables_dir)).select(*LINE_COLUMNS)
+    return lines_table(spark, tables_dir).commit(lines)
 
 
 def invoicing_users_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -403,15 +392,14 @@ WITH ctx AS (
          CAST(r.effective_rate AS DECIMAL(18,4)) AS effective_rate,
          CAST(COALESCE(date_diff('minute', i.start_date, i.end_date) / 60.0, 0) AS DECIMAL(24,6))
            AS worked_hours,
-         CAST(CASE WHEN r.effective_rate IS NULL THEN NULL
-              WHEN p.rate_type = 'HOURLY'
+         CAST(CASE WHEN p.rate_type = 'HOURLY'
                 THEN CAST(sign(h.n) * ((abs(h.n) + 3000) // 6000) AS DECIMAL(20,0)) * 0.01
               WHEN p.rate_type = 'PIECERATE'
                 THEN ROUND(i.units_of_work_completed * r.effective_rate, 2)
               ELSE 0 END AS DECIMAL(18,2)) AS amount_paid
   FROM invoice_items i LEFT JOIN rates r ON i.user_project_rate_id = r.id
   LEFT JOIN projects p ON r.project_id = p.id,
-  LATERAL (SELECT CAST(date_diff('minute', i.start_date, i.end_date) * r.effective_rate * 10000
+  LATERAL (SELECT CAST(COALESCE(date_diff('minute', i.start_date, i.end_date), 0) * r.effective_rate * 10000
                        AS HUGEINT) AS n) h
 ), spc AS (
   SELECT 'special' AS line_kind, s.id AS line_id, s.invoice_id, ctx.inv_user_id AS user_id,

@@ -8,11 +8,11 @@ DataFrames; column names are given in each docstring.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crewlens.operators.tables import or_join
 from crewlens.plans.common import WORKING_STATUSES
+from crewlens.sources.tables import Tables
 
 # Mail types whose opt-outs are not project opt-outs.
 GENERAL_MAIL_TYPES = ("RECRUITMENT", "PROJECT_OPERATIONAL")
@@ -276,17 +276,63 @@ def qualification_steps(steps: DataFrame, processes: DataFrame, step_names: Data
 def dim_quiz(quizzes: DataFrame, items: DataFrame, questions: DataFrame) -> DataFrame:
     """Quiz questions attached directly or through one of the quiz's items.
 
-    A quiz whose items carry no questions and which has none directly gets one
-    row with a NULL question.  ``quizzes``: id, title; ``items``: id, quiz_id;
-    ``questions``: id, quiz_id, question_item_id, question_text.
+    A quiz without any question gets one row with a NULL question.
+    ``quizzes``: id, title; ``items``: id, quiz_id; ``questions``: id, quiz_id,
+    question_item_id, question_text.
     """
-    q = quizzes.select(F.col("id").alias("quiz_id"), F.col("title").alias("quiz_title"))
-    with_items = q.join(items.select(F.col("id").alias("item_id"), "quiz_id"), on="quiz_id",
-                        how="left").withColumn("row_id", F.concat_ws(
-                            ":", F.col("quiz_id").cast("string"),
-                            F.coalesce(F.col("item_id").cast("string"), F.lit(""))))
-    qs = questions.select(F.col("id").alias("question_id"), F.col("quiz_id").alias("q_quiz_id"),
-                          "question_item_id", "question_text")
-    joined = or_join(with_items, qs, ("quiz_id", "q_quiz_id"), ("item_id", "question_item_id"),
-                     "row_id", how="left")
-    return joined.select("quiz_id", "quiz_title", "question_id", "question_text").distinct()
+    q = quizzes.select(F.col("id").alias("quiz_id"), F.col("title").alias("quiz_title")).distinct()
+    text = questions.select(F.col("id").alias("question_id"), "quiz_id", "question_item_id",
+                            "question_text")
+    through_items = text.drop("quiz_id").join(
+        items.select(F.col("id").alias("question_item_id"), "quiz_id"), on="question_item_id")
+    columns = ["quiz_id", "question_id", "question_text"]
+    attached = text.select(*columns).unionByName(through_items.select(*columns)).distinct()
+    return q.join(attached, on="quiz_id", how="left").select("quiz_id", "quiz_title", "question_id",
+                                                             "question_text")
+
+
+# --- entry points --------------------------------------------------------------------
+
+
+def dim_quiz_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return dim_quiz(t.quizzes, t.quiz_question_items, t.quiz_questions)
+
+
+def hiring_target_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return hiring_target_totals(t.hiring_targets, t.projects, t.locales, t.contributors)
+
+
+def hiring_target_facts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return hiring_target_facts(t.hiring_targets, t.projects)
+
+
+# --- DuckDB statements of the same results, for tests -------------------------------
+
+DIM_QUIZ_SQL = """
+SELECT DISTINCT z.id AS quiz_id, z.title AS quiz_title, q.id AS question_id, q.question_text
+FROM quizzes z LEFT JOIN quiz_questions q
+  ON q.quiz_id = z.id OR q.question_item_id IN (SELECT i.id FROM quiz_question_items i WHERE i.quiz_id = z.id)
+"""
+
+HIRING_TARGET_TOTALS_SQL = """
+WITH codes AS (SELECT country_3, MIN(upper(country)) AS country_2 FROM locales
+               WHERE country_3 IS NOT NULL GROUP BY 1)
+SELECT t.project_id, t.locale_id, l.name AS locale, codes.country_2,
+       CASE WHEN c.id IS NOT NULL THEN concat_ws(' ', trim(c.first_name), trim(c.last_name)) END AS owner_name,
+       t.locale_country AS dialect, t.country AS hiring_country, t.locale_lang AS language, t.priority,
+       SUM(t.target) AS target
+FROM hiring_targets t LEFT JOIN locales l ON l.id = t.locale_id
+LEFT JOIN codes ON codes.country_3 = t.locale_country LEFT JOIN contributors c ON c.id = t.owner_id
+WHERE t.target > 0 AND t.project_id IN (SELECT id FROM projects WHERE status = 'ENABLED')
+GROUP BY ALL
+"""
+
+HIRING_TARGET_FACTS_SQL = """
+SELECT t.project_id, t.id AS hiring_target_id, t.locale_id, CAST(NULL AS VARCHAR) AS external_id,
+       p.customer_id, t.to_locale_id, t.locale_lang, t.locale_country, t.country,
+       t.target AS hiring_target, t.date_created AS target_created_at
+FROM hiring_targets t LEFT JOIN projects p ON p.id = t.project_id
+"""

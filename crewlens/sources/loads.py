@@ -132,6 +132,38 @@ class VersionedTable:
         return self.spark.read.parquet(path)
 
 
+class TableSet:
+    """Tables published together: readers see all tables of one run, never a mix.
+
+    A run writes its tables below a folder of its own.  Publishing writes one
+    small file that names this folder, so a run that fails or stops before
+    leaves readers with the tables of the run before.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.runs = f"{root.rstrip('/')}/runs"
+        self.published = VersionedTable(spark, f"{root.rstrip('/')}/published")
+
+    def start(self) -> str:
+        """Folder for the tables of a new run."""
+        return f"{self.runs}/{uuid.uuid4().hex}"
+
+    def write(self, folder: str, name: str, df: DataFrame) -> DataFrame:
+        write_table(df, f"{folder}/{name}")
+        return self.spark.read.parquet(f"{folder}/{name}")
+
+    def publish(self, folder: str) -> None:
+        self.published.commit(self.spark.createDataFrame([(folder,)], "folder string").coalesce(1))
+
+    def read(self, name: str) -> DataFrame | None:
+        """Table ``name`` of the newest published run, None before the first."""
+        current = self.published.read()
+        if current is None:
+            return None
+        return self.spark.read.parquet(f"{current.first()['folder']}/{name}")
+
+
 def merge_into(table: VersionedTable, batch: DataFrame, keys: list[str],
                since: str | None = None) -> DataFrame:
     """Upsert ``batch`` into a versioned table (optionally only rows at or after
@@ -303,8 +335,13 @@ class VersionedBucketedTable:
         return self.spark.read.parquet(*paths)
 
     def merge(self, batch: DataFrame, since: str | None = None,
-              combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> DataFrame:
-        """Upsert ``batch`` (or ``combine(existing, batch)``) into a new version."""
+              combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+              check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+        """Upsert ``batch`` (or ``combine(existing, batch)``) into a new version.
+
+        ``check`` sees the new version before readers do; if it raises, they
+        keep the previous one.
+        """
         columns = batch.columns
         current = self.manifest()
         existing_all = self._read_paths(sorted(set(current.values()))) if current else None
@@ -339,6 +376,9 @@ class VersionedBucketedTable:
                        if n.startswith("bucket=")}
             for b in written:
                 current[b] = f"{folder}/bucket={b}"
+        if check is not None:
+            paths = sorted(set(current.values()))
+            check(self._read_paths(paths) if paths else batch.select(*columns))
         body = json.dumps({"version": nxt, "buckets": {str(b): p for b, p in sorted(current.items())}})
         (self.spark.createDataFrame([(body,)], "value string").coalesce(1)
          .write.mode("overwrite").text(f"{self.root}/_manifests/m{nxt:06d}"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The operational extracts the jobs read.
 SOURCE_TABLES = (
@@ -62,6 +63,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def files_stamp(spark: SparkSession, paths: list[str]) -> str:
+    """A short text that changes when a file below ``paths`` is added, replaced or removed.
+
+    Spark lists the files; their contents are not read.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+             .select(F.xxhash64("path", "length", "modificationTime").alias("file")))
+    row = files.agg(F.bit_xor("file").alias("files"), F.count("file").alias("n")).first()
+    return f"{row['n']}-{(row['files'] or 0) % 2 ** 64:016x}"
+
+
 def like_to_regex(pattern: str) -> re.Pattern:
     """Case-insensitive regex for a SQL LIKE pattern (``%`` and ``_`` wildcards)."""
     out = []
@@ -109,4 +121,4 @@ def read_matching(spark: SparkSession, folder: str, pattern: str,
 
 
 __all__ = ["SOURCE_TABLES", "Tables", "read_table", "read_matching", "matching_shards",
-           "list_names", "path_exists", "table_path", "like_to_regex"]
+           "files_stamp", "list_names", "path_exists", "table_path", "like_to_regex"]

@@ -6,11 +6,12 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from crewlens.plans.incremental import weekly_backfill
-from crewlens.sources.loads import (BucketedKeyedTable, VersionedTable, append_into, append_new,
-                                    merge_into, upsert, upsert_since)
+from crewlens.sources.loads import (BucketedKeyedTable, VersionedBucketedTable, VersionedTable,
+                                    append_into, append_new, merge_into, upsert, upsert_since)
 from crewlens.sources.tables import read_matching
 
 D = dt.datetime
@@ -112,18 +113,30 @@ def test_null_safe_upsert_matches_null_key_parts(spark):
     assert upsert(old, new, ["u", "r"]).count() == 4
 
 
-def test_summaries_read_the_scheduled_line_table(spark, data_root):
+def test_summaries_read_the_line_table_of_their_own_folder(spark, data_root):
     from crewlens.plans import invoicing
 
-    tables_dir = os.path.join(data_root, "sf0.001")
-    path = tempfile.mkdtemp() + "/lines"
-    try:
-        written = invoicing.invoice_lines_job(spark, tables_dir, path=path)
-        assert invoicing.published_lines(spark, tables_dir).inputFiles() == \
-            spark.read.parquet(path).inputFiles()
-        assert written.count() == spark.read.parquet(path).count()
-    finally:
-        spark.conf.unset(invoicing.LINES_PATH_CONF)
+    small, odd = os.path.join(data_root, "sf0.001"), os.path.join(data_root, "odd")
+    first = invoicing.invoice_lines_job(spark, small)
+    assert invoicing.published_lines(spark, small).inputFiles() == first.inputFiles()
+    second = invoicing.invoice_lines_job(spark, small)
+    assert invoicing.published_lines(spark, small).inputFiles() == second.inputFiles()
+    assert second.inputFiles() != first.inputFiles() and second.count() == first.count()
+    other = invoicing.published_lines(spark, odd)
+    assert other.count() == sum(
+        spark.read.parquet(f"{odd}/{name}.parquet").count() for name in ("invoice_items", "special_items"))
+
+
+def test_replica_with_missing_rows_is_not_published(spark):
+    from crewlens.plans.incremental import RowCountMismatch, replicate_keyed
+
+    root = tempfile.mkdtemp() + "/replica"
+    replicate_keyed(spark, spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string"), root)
+    # A full load without id 1: the replica keeps that row, so the counts differ.
+    with pytest.raises(RowCountMismatch):
+        replicate_keyed(spark, spark.createDataFrame([(2, "c")], "id int, v string"), root)
+    current = VersionedBucketedTable(spark, root, ["row_key"], 32).read()
+    assert sorted((r["id"], r["v"]) for r in current.collect()) == [(1, "a"), (2, "b")]
 
 
 def test_versioned_bucketed_table_switches_and_rewrites_touched_buckets(spark):

@@ -7,8 +7,9 @@ import os
 
 import pytest
 
-from crewlens.plans import (activation, dimensions, fraud, funnel, headcount, incremental,
-                            invoicing, profiles, quality, recruiting, roster, web)
+from crewlens.plans import (activation, dimensions, fraud, fraud_review, funnel, headcount,
+                            incremental, invoicing, onboarding, payments, profiles, quality,
+                            recruiting, roster, staffing, web)
 from crewlens.streaming import account_status, ip_quality, logins
 from tests.oracle import assert_same_rows, duck_rows
 
@@ -27,6 +28,15 @@ CASES = {
                                  invoicing.INVOICE_AMOUNT_HISTOGRAM_SQL),
     "weekly_work_hours": (invoicing.weekly_work_hours_job, invoicing.WEEKLY_WORK_HOURS_SQL),
     "payout_anomalies": (invoicing.payout_anomalies_job, invoicing.PAYOUT_ANOMALIES_SQL),
+    "dim_quiz": (onboarding.dim_quiz_job, onboarding.DIM_QUIZ_SQL),
+    "hiring_target_totals": (onboarding.hiring_target_totals_job, onboarding.HIRING_TARGET_TOTALS_SQL),
+    "hiring_target_facts": (onboarding.hiring_target_facts_job, onboarding.HIRING_TARGET_FACTS_SQL),
+    "invoice_reconciliation": (payments.invoice_reconciliation_job,
+                               payments.INVOICE_RECONCILIATION_SQL),
+    "invoicing_retention": (payments.invoicing_retention_job, payments.INVOICING_RETENTION_SQL),
+    "shift_coverage": (staffing.shift_coverage_job, staffing.SHIFT_COVERAGE_SQL),
+    "hiring_forecast": (staffing.hiring_forecast_job, staffing.HIRING_FORECAST_SQL),
+    "fraud_review_queue": (fraud_review.fraud_review_queue_job, fraud_review.FRAUD_REVIEW_QUEUE_SQL),
     "last_table_access": (roster.last_table_access_job, roster.LAST_TABLE_ACCESS_SQL),
     "user_languages": (roster.user_languages_job, roster.USER_LANGUAGES_SQL),
     "work_roster": (roster.work_roster_job, roster.WORK_ROSTER_SQL),
