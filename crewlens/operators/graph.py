@@ -2,13 +2,16 @@
 
 Entities (e.g. users) linked through shared attributes (e.g. IP addresses) get
 the smallest entity id of their component.  Each round is two grouped minimum
-aggregates and joins plus one pointer-jumping join; labels are written to the shared checkpoint folder after
-every round, so lineage stays short and a lost executor recomputes one round.
+aggregates and joins plus one pointer-jumping join; labels are written to the
+shared checkpoint folder after every round, so lineage stays short and a lost
+executor recomputes one round.
 Only a changed-label count returns to the driver per round.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,18 +19,19 @@ from crewlens.session import new_work_dir
 
 
 def connected_components(spark: SparkSession, memberships: DataFrame, entity: str,
-                         attribute: str, max_rounds: int = 100) -> DataFrame:
+                         attribute: str) -> DataFrame:
     """Component of every entity in ``memberships`` (entity, attribute) pairs.
 
     Returns ``(entity, component_id)`` where ``component_id`` is the smallest
-    entity id reachable through shared attributes.
+    entity id reachable through shared attributes.  Labels only ever fall, so the
+    rounds end by themselves.
     """
     edges = memberships.select(F.col(entity).alias("e"), F.col(attribute).alias("a")).distinct()
     work = new_work_dir(spark, "components")
     edges.write.parquet(f"{work}/edges")
     edges = spark.read.parquet(f"{work}/edges")
     labels = edges.select("e").distinct().withColumn("label", F.col("e"))
-    for rnd in range(max_rounds):
+    for rnd in count():
         attr_min = edges.join(labels, on="e").groupBy("a").agg(F.min("label").alias("al"))
         proposed = edges.join(attr_min, on="a").groupBy("e").agg(F.min("al").alias("pl"))
         hop = (labels.join(proposed, on="e", how="left")
@@ -47,7 +51,4 @@ def connected_components(spark: SparkSession, memberships: DataFrame, entity: st
         changed = stored.where(F.col("moved")).count()
         labels = stored.select("e", "label")
         if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("e").alias(entity), F.col("label").alias("component_id"))
+            return labels.select(F.col("e").alias(entity), F.col("label").alias("component_id"))

@@ -220,16 +220,25 @@ def stacked_dimensions(dims: dict[str, DataFrame], id_cols: dict[str, str],
     return out
 
 
-def same_email_matches(contributors: DataFrame) -> DataFrame:
-    """Contributors sharing a normalised e-mail, each mapped to the smallest id
-    of its group, with the group size (one row per contributor, not per pair)."""
-    email = F.lower(F.trim(F.col("email")))
-    rows = contributors.where(email.isNotNull() & (email != "")).select(
-        F.col("id").alias("user_id"), email.alias("email_key"))
-    groups = rows.groupBy("email_key").agg(F.min("user_id").alias("matched_user_id"),
-                                           F.count(F.lit(1)).alias("group_size"))
-    return (rows.join(groups.where(F.col("group_size") > 1), on="email_key")
-            .select("user_id", "matched_user_id", "group_size", F.lit("same_email").alias("match_type")))
+def _matches(contributors: DataFrame, parts: list, match_type: str) -> DataFrame:
+    """Contributors with equal ``parts``, none of them blank, each mapped to the
+    smallest id of its group (one row per contributor, not per pair)."""
+    key = F.struct(*[F.when(p != "", p).alias(f"p{i}") for i, p in enumerate(parts)])
+    rows = contributors.select(F.col("id").alias("user_id"), key.alias("key")).where(
+        " AND ".join(f"key.p{i} IS NOT NULL" for i in range(len(parts))))
+    groups = rows.groupBy("key").agg(F.min("user_id").alias("matched_user_id"),
+                                     F.count(F.lit(1)).alias("group_size"))
+    return (rows.join(groups.where(F.col("group_size") > 1), on="key")
+            .select("user_id", "matched_user_id", "group_size", F.lit(match_type).alias("match_type")))
+
+
+def contributor_matches(contributors: DataFrame) -> DataFrame:
+    """Contributors that share an e-mail, or a full name and country, in any case
+    and with any outer blanks."""
+    first, last, email, country = (F.lower(F.trim(F.col(c))) for c in (
+        "first_name", "last_name", "email", "country"))
+    return _matches(contributors, [email], "same_email").unionByName(
+        _matches(contributors, [first, last, country], "same_name"))
 
 
 def publish(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -267,10 +276,10 @@ def reference_dimensions_job(spark: SparkSession, tables_dir: str, as_of=None) -
 
 
 def fraud_match_copies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the same-e-mail match table (the data set has no phone, ticket
-    or address matches to copy) and return the published copy."""
-    matches = same_email_matches(Tables(spark, tables_dir).contributors)
-    return publish(spark, matches, new_work_dir(spark, "same_email_matches"))
+    """Publish the matches between contributors as a table and return it."""
+    matches = contributor_matches(Tables(spark, tables_dir).contributors)
+    return publish(spark, matches, new_work_dir(spark, "contributor_matches"))
+
 
 DIM_LOCALES_SQL = """
 WITH lang AS (
@@ -283,10 +292,14 @@ FROM locales l JOIN lang ON lang.language_3 = l.language_3 JOIN ctry ON ctry.cou
 """
 
 FRAUD_MATCH_COPIES_SQL = """
-WITH r AS (SELECT id AS user_id, lower(trim(email)) AS email_key FROM contributors
-           WHERE email IS NOT NULL AND lower(trim(email)) <> ''),
-g AS (SELECT email_key, MIN(user_id) AS matched_user_id, COUNT(*) AS group_size FROM r GROUP BY 1 HAVING COUNT(*) > 1)
-SELECT r.user_id, g.matched_user_id, g.group_size, 'same_email' AS match_type FROM r JOIN g USING (email_key)
+WITH c AS (SELECT id AS user_id, lower(trim(email)) AS e, lower(trim(first_name)) AS f,
+                  lower(trim(last_name)) AS l, lower(trim(country)) AS n FROM contributors),
+k AS (
+  SELECT user_id, 'same_email' AS match_type, [e] AS parts FROM c WHERE e <> ''
+  UNION ALL SELECT user_id, 'same_name', [f, l, n] FROM c WHERE f <> '' AND l <> '' AND n <> ''
+)
+SELECT user_id, MIN(user_id) OVER w AS matched_user_id, COUNT(*) OVER w AS group_size, match_type
+FROM k WINDOW w AS (PARTITION BY match_type, parts) QUALIFY COUNT(*) OVER w > 1
 """
 
 REFERENCE_DIMENSIONS_SQL = """

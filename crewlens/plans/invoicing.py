@@ -553,11 +553,10 @@ FROM mal m JOIN tot t ON t.project_id = m.project_id AND t.client_id = m.client_
 """
 
 
-def payout_anomalies(lines: DataFrame, trailing_weeks: int = 8, factor: float = 3.0,
-                     min_history: int = 3) -> DataFrame:
+def payout_anomalies(lines: DataFrame, trailing_weeks: int = 8, factor: float = 3.0) -> DataFrame:
     """Weeks in which a contributor's paid amount exceeds ``factor`` times the
     (positive) mean of their previous ``trailing_weeks`` paid weeks, for
-    payment review.
+    payment review.  The ``trailing_weeks`` column tells how many weeks that mean had.
 
     Weekly totals are formed first (one row per contributor and invoice week),
     so the trailing window runs over weeks, not lines, and a contributor's
@@ -571,7 +570,7 @@ def payout_anomalies(lines: DataFrame, trailing_weeks: int = 8, factor: float =
          .rowsBetween(-trailing_weeks, -1))
     stats = (weekly.withColumn("trailing_mean", F.avg("paid").over(w).cast("decimal(38,6)"))
              .withColumn("trailing_weeks", F.count("paid").over(w)))
-    return stats.where((F.col("trailing_weeks") >= min_history) & (F.col("trailing_mean") > 0)
+    return stats.where((F.col("trailing_mean") > 0)
                        & (F.col("paid") > F.col("trailing_mean") * F.lit(factor))).select(
         "user_id", "week", "paid", "trailing_mean", "trailing_weeks",
         F.try_divide(F.col("paid"), F.col("trailing_mean")).cast("double").alias("ratio"))
@@ -592,5 +591,5 @@ PAYOUT_ANOMALIES_SQL = _LINES_CTE + """
   FROM wk WINDOW w AS (PARTITION BY user_id ORDER BY week ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING)
 )
 SELECT user_id, week, paid, trailing_mean, trailing_weeks, CAST(paid / trailing_mean AS DOUBLE) AS ratio
-FROM st WHERE trailing_weeks >= 3 AND trailing_mean > 0 AND paid > trailing_mean * 3
+FROM st WHERE trailing_mean > 0 AND paid > trailing_mean * 3
 """

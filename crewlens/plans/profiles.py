@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewlens.functions.dates import as_datetime, minus_months, ts_literal
-from crewlens.plans.common import DEFAULT_AS_OF, MALICIOUS
+from crewlens.plans.common import DEFAULT_AS_OF, MALICIOUS, scratch_table
 from crewlens.plans.fraud import current_ip_quality, enriched_logins, ip_risk
 from crewlens.plans.funnel import normalized_country
 from crewlens.session import new_work_dir
@@ -22,16 +22,19 @@ from crewlens.sources.loads import write_clustered
 from crewlens.sources.tables import Tables
 
 
-def user_profiles(contributors: DataFrame, activity: DataFrame, ip_current: DataFrame,
-                  invoices: DataFrame, memberships: DataFrame, as_of=DEFAULT_AS_OF,
-                  days: int = 45) -> DataFrame:
+def user_profiles(contributors: DataFrame, activity: DataFrame, logins: DataFrame,
+                  ip_current: DataFrame, invoices: DataFrame, memberships: DataFrame,
+                  rates: DataFrame, as_of=DEFAULT_AS_OF, days: int = 45) -> DataFrame:
     """One row per contributor with demographics, last login, recent logins and
-    IPs, IP reputation and review roll-up, recent paid amounts and memberships."""
+    IPs, IP reputation and review roll-up, recent paid amounts, memberships and
+    the pay rate added last.
+
+    ``logins`` are the enriched logins of the last ``days`` days.
+    """
     run = as_datetime(as_of)
     since_login = minus_months(run, 6)
     since_days = dt.datetime.combine(run.date() - dt.timedelta(days=days), dt.time())
 
-    logins = enriched_logins(activity, ip_current, run, None, days)
     recent = logins.groupBy("user_id").agg(
         F.count(F.lit(1)).alias(f"activity_{days}d"),
         F.count_distinct("ip_address").alias(f"distinct_ips_{days}d"),
@@ -57,6 +60,8 @@ def user_profiles(contributors: DataFrame, activity: DataFrame, ip_current: Data
         F.count(F.lit(1)).alias("memberships"),
         F.count_if(F.col("status") == "ACTIVE").alias("active_memberships"),
         F.max("date_updated").alias("last_membership_update"))
+    pay = rates.where(F.col("effective_rate").isNotNull()).groupBy("user_id").agg(
+        F.max_by("effective_rate", F.struct("id", "effective_rate")).alias("pay_rate"))
     base = contributors.select(
         F.col("id").alias("user_id"), "status", normalized_country("country").alias("country"),
         "tenant_id", "campaign_id", "primary_locale",
@@ -65,7 +70,7 @@ def user_profiles(contributors: DataFrame, activity: DataFrame, ip_current: Data
         (F.col("termination_reason") == MALICIOUS).alias("terminated_malicious"),
         "first_hired_date", "date_created", "date_updated")
     out = base
-    for side in (last_login, recent, risk, reputation, paid, mships):
+    for side in (last_login, recent, risk, reputation, paid, mships, pay):
         out = out.join(side, on="user_id", how="left")
     zero_fill = [f"activity_{days}d", f"distinct_ips_{days}d", f"ip_countries_{days}d",
                  "ip_fail_combinations", "ip_review_combinations", "vpn_logins", "proxy_logins",
@@ -77,9 +82,11 @@ def user_profiles(contributors: DataFrame, activity: DataFrame, ip_current: Data
 def user_profiles_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Build the profiles and write them distributed by creation date, sorted by id."""
     t = Tables(spark, tables_dir)
-    profiles = user_profiles(t.contributors, t.activity_log,
-                             current_ip_quality(spark, tables_dir, as_of), t.invoices,
-                             t.memberships, as_of)
+    # Both are read by several parts of the profile: parse and join them once.
+    current = scratch_table(spark, current_ip_quality(spark, tables_dir, as_of), "current_ip_quality")
+    logins = scratch_table(spark, enriched_logins(t.activity_log, current, as_of), "enriched_logins")
+    profiles = user_profiles(t.contributors, t.activity_log, logins, current, t.invoices,
+                             t.memberships, t.rates, as_of)
     path = new_work_dir(spark, "user_profiles")
     write_clustered(profiles, path, ["date_created"], ["date_created", "user_id"])
     return spark.read.parquet(path)
@@ -112,6 +119,9 @@ recent AS (
   SELECT user_id, COUNT(*) AS memberships, COUNT(*) FILTER (WHERE status = 'ACTIVE') AS active_memberships,
          MAX(date_updated) AS last_membership_update
   FROM memberships GROUP BY 1
+), pay AS (
+  SELECT user_id, arg_max(effective_rate, (id, effective_rate)) AS pay_rate
+  FROM rates WHERE effective_rate IS NOT NULL GROUP BY 1
 )
 SELECT c.id AS user_id, c.status,
        CASE WHEN regexp_full_match(upper(trim(c.country)), '[A-Z]{{2}}') THEN upper(trim(c.country)) END AS country,
@@ -127,10 +137,11 @@ SELECT c.id AS user_id, c.status,
        COALESCE(rep.vpn_logins, 0) AS vpn_logins, COALESCE(rep.proxy_logins, 0) AS proxy_logins,
        COALESCE(paid.paid_invoices_45d, 0) AS paid_invoices_45d, paid.paid_amount_45d,
        COALESCE(ms.memberships, 0) AS memberships, COALESCE(ms.active_memberships, 0) AS active_memberships,
-       ms.last_membership_update
+       ms.last_membership_update, pay.pay_rate
 FROM contributors c LEFT JOIN ll ON ll.user_id = c.id LEFT JOIN recent ON recent.user_id = c.id
 LEFT JOIN rk ON rk.user_id = c.id LEFT JOIN rep ON rep.user_id = c.id
 LEFT JOIN paid ON paid.user_id = c.id LEFT JOIN ms ON ms.user_id = c.id
+LEFT JOIN pay ON pay.user_id = c.id
 """
 
 

@@ -11,8 +11,8 @@ from crewlens.plans.recruiting import reachable_users
 from crewlens.sources.loads import upsert
 from crewlens.sources.tables import Tables
 
-# Membership statuses left off a roster.
-ROSTER_EXCLUDED = ("REVOKED", "REJECTED", "BLOCKED")
+# Membership statuses of people who have not worked on the project yet.
+ROSTER_EXCLUDED = ("REJECTED", "QUALIFYING", "APPLICATION_RECEIVED")
 
 
 def work_identity(email, user_id) -> F.Column:
@@ -25,17 +25,17 @@ def work_identity(email, user_id) -> F.Column:
 
 
 def work_roster(weekly_hours: DataFrame, memberships: DataFrame, contributors: DataFrame,
-                projects: DataFrame, customer_ids=None) -> DataFrame:
+                projects: DataFrame, customers: DataFrame) -> DataFrame:
     """Hours in each contributor and project's latest Saturday-based week, with
-    total hours over all weeks per external identity, for listed customers.
+    total hours over all weeks per external identity, for the listed ``customers``
+    (customer_id).
 
     Memberships in excluded statuses leave the roster; identities are matched
     by normalised e-mail, so one person's several accounts roll up together.
     """
     proj = projects.select(F.col("id").alias("project_id"), "customer_id",
-                           F.col("name").alias("project_name"))
-    if customer_ids is not None:
-        proj = proj.where(F.col("customer_id").isin(*customer_ids))
+                           F.col("name").alias("project_name")).join(
+        customers.select("customer_id"), on="customer_id", how="left_semi")
     on_roster = (memberships.where(~F.col("status").isin(*ROSTER_EXCLUDED))
                  .select("user_id", "project_id").distinct())
     people = contributors.select(F.col("id").alias("user_id"),
@@ -89,9 +89,12 @@ def last_table_access(existing: DataFrame | None, access_log: DataFrame, table_c
 
 
 def work_roster_job(spark: SparkSession, tables_dir: str, customer_ids=None) -> DataFrame:
+    """The roster of the customers named, or of all with an enabled project."""
     t = Tables(spark, tables_dir)
+    listed = (F.col("customer_id").isin(*customer_ids) if customer_ids
+              else F.col("status") == "ENABLED")
     return work_roster(weekly_work_hours(t.invoice_items, t.rates), t.memberships, t.contributors,
-                       t.projects, customer_ids)
+                       t.projects, t.projects.where(listed))
 
 
 def user_languages_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -146,7 +149,8 @@ WITH s AS (
               ELSE lower(trim(c.email)) END AS identity
   FROM wl JOIN projects p ON p.id = wl.project_id LEFT JOIN contributors c ON c.id = wl.user_id
   WHERE (wl.user_id, wl.project_id) IN (SELECT user_id, project_id FROM memberships
-                                        WHERE status NOT IN ('REVOKED', 'REJECTED', 'BLOCKED'))
+                                        WHERE status NOT IN ('REJECTED', 'QUALIFYING', 'APPLICATION_RECEIVED'))
+    AND p.customer_id IN (SELECT customer_id FROM projects WHERE status = 'ENABLED')
 ), t AS (SELECT identity, SUM(hours) AS identity_total_hours FROM h GROUP BY identity)
 SELECT h.user_id, h.identity, h.project_id, h.project_name, h.customer_id, h.week_start,
        h.hours AS latest_week_hours, t.identity_total_hours
