@@ -17,7 +17,7 @@ from crewlens.functions.numbers import haversine, width_bucket
 from crewlens.operators.tables import date_spine_between, deduplicate, lag_within
 from crewlens.plans.common import DEFAULT_AS_OF, MALICIOUS
 from crewlens.session import new_work_dir
-from crewlens.sources.loads import VersionedBucketedTable
+from crewlens.sources.loads import KeyedTable
 from crewlens.sources.tables import Tables
 
 IP_QUALITY_COLUMNS = [
@@ -61,15 +61,13 @@ def ip_quality_batch(raw: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def ingest_ip_quality(spark: SparkSession, raw: DataFrame, history_root: str,
-                      as_of=DEFAULT_AS_OF, buckets: int = 32) -> DataFrame:
-    """Upsert the feed into the versioned history table and return the new version.
+                      as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Upsert the feed into the history table and return the history.
 
-    The merge rewrites only the hash buckets holding the batch's ids into a new
-    version and then switches to it, so a failed run leaves the previous
-    history intact; rerunning the same batch changes nothing.
+    The load adds the batch's rows and then switches readers to them, so a failed
+    run leaves the previous history intact; rerunning the same batch changes nothing.
     """
-    table = VersionedBucketedTable(spark, history_root, ["id"], buckets=buckets)
-    return table.merge(ip_quality_batch(raw, as_of))
+    return KeyedTable(spark, history_root, ["id"]).merge(ip_quality_batch(raw, as_of))
 
 
 # --- logins ------------------------------------------------------------------------
@@ -269,7 +267,7 @@ def current_ip_quality(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
     one, else the feed reduced to its latest delivery per id (the same rows a
     load into an empty history holds)."""
     if history_root:
-        return VersionedBucketedTable(spark, history_root, ["id"], buckets=32).read()
+        return KeyedTable(spark, history_root, ["id"]).read()
     return ip_quality_batch(Tables(spark, tables_dir).ip_quality, as_of)
 
 

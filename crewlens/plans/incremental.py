@@ -13,8 +13,7 @@ from crewlens.functions.keys import surrogate_key
 from crewlens.operators import checks
 from crewlens.plans.common import DEFAULT_AS_OF
 from crewlens.session import new_work_dir
-from crewlens.sources.loads import (BucketedKeyedTable, VersionedBucketedTable, append_into,
-                                    backfill_by_period)
+from crewlens.sources.loads import KeyedTable, append_into, backfill_by_period
 from crewlens.sources.tables import Tables, read_matching
 
 ACTIVITY_COLUMNS = ["id", "user_id", "type", "login_result", "ip_address", "date_created"]
@@ -34,7 +33,7 @@ def keyed_batch(staged: DataFrame, key_cols: list[str], as_of=DEFAULT_AS_OF,
 
 def replicate_keyed(spark: SparkSession, staged: DataFrame, replica_root: str,
                     key_cols: list[str] | None = None, as_of=DEFAULT_AS_OF,
-                    full_load: bool = True, buckets: int = 32) -> DataFrame:
+                    full_load: bool = True) -> DataFrame:
     """Upsert a staged table into its keyed replica.
 
     After a full load the replica must hold exactly as many rows as the staged
@@ -48,20 +47,14 @@ def replicate_keyed(spark: SparkSession, staged: DataFrame, replica_root: str,
         if gap:
             raise RowCountMismatch(f"replica and staged row counts differ by {gap}")
 
-    return VersionedBucketedTable(spark, replica_root, ["row_key"], buckets).merge(
+    return KeyedTable(spark, replica_root, ["row_key"]).merge(
         batch, check=same_rowcount if full_load else None)
 
 
 def upsert_since_into(spark: SparkSession, batch: DataFrame, target_root: str, keys: list[str],
-                      ts: str, buckets: int = 64) -> DataFrame:
-    """Merge batch rows updated at or after the target's latest ``ts`` by key.
-
-    Only the hash buckets holding batch keys are rewritten, via a staging
-    folder, so the table is never overwritten while being read.
-    """
-    table = BucketedKeyedTable(spark, target_root, keys, buckets)
-    table.merge(batch, since=ts)
-    return table.read().select(*batch.columns)
+                      ts: str) -> DataFrame:
+    """Merge batch rows updated at or after the target's latest ``ts`` by key."""
+    return KeyedTable(spark, target_root, keys).merge(batch, since=ts)
 
 
 def weekly_backfill(spark: SparkSession, source: DataFrame, target: str, ts: str = "date_created",

@@ -1,18 +1,19 @@
 """Writing target tables: full replacement, clustered layout and incremental loads.
 
 Parquet has no in-place merge, and a path must never be overwritten while a
-plan still reads it.  Merged results therefore go to a new table version below
-the table's folder; readers always see the newest committed version.
+plan still reads it.  Loads therefore only add files below the table's folder and
+then publish them; readers always see the newest published state.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 import uuid
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewlens.functions.dates import literal
@@ -227,159 +228,67 @@ def backfill_by_period(spark: SparkSession, build: Callable[[object, object], Da
     return loaded
 
 
-class BucketedKeyedTable:
-    """A keyed table split into hash buckets ``bucket=<n>`` of its key columns.
+class KeyedTable:
+    """A table of one row per key, kept as a base and the loads that came after it.
 
-    A merge touches only the buckets holding batch keys: those buckets are read
-    (partition pruning), merged, written to a staging folder, and then swapped
-    in with dynamic partition overwrite.  Untouched buckets are never rewritten
-    and no bucket is overwritten while a plan still reads it.
+    A load writes its own rows and then publishes the list of folders that make up
+    the table.  Existing files are never rewritten, running readers keep what they
+    read, and a load that stops halfway changes nothing.  Reading takes each key from
+    the newest load that holds it, or picks among all its rows by ``latest``, where
+    the rows themselves tell which one counts.  After ``most_loads`` loads the table is
+    written as one new base.  NULL key parts match each other; one load runs at a time.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], buckets: int = 64,
-                 null_safe: bool = False):
+    def __init__(self, spark: SparkSession, root: str, keys: list[str],
+                 latest: Callable[[DataFrame], DataFrame] | None = None, most_loads: int = 50):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = keys
-        self.buckets = buckets
-        self.null_safe = null_safe
-
-    def _bucket(self) -> "F.Column":
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
-
-    def exists(self) -> bool:
-        return any(n.startswith("bucket=") for n in list_names(self.spark, self.root))
+        self.latest = latest or self._newest_load
+        self.most_loads = most_loads
+        self.published = VersionedTable(spark, f"{self.root}/published")
+
+    def _newest_load(self, rows: DataFrame) -> DataFrame:
+        newest = F.max("_load").over(Window.partitionBy(*self.keys))
+        return rows.withColumn("_newest", newest).where("_load = _newest").drop("_newest")
+
+    def _state(self) -> tuple[list[str], int]:
+        """Folders of the table, base first, and the number of the newest load."""
+        published = self.published.read()
+        return ([], 0) if published is None else tuple(published.select("folders", "load").first())
+
+    def _rows(self, folders: list[str]) -> DataFrame:
+        base = self.spark.read.parquet(folders[0])
+        if len(folders) == 1:
+            return base
+        loads = self.spark.read.parquet(*folders[1:])
+        changed = loads.select(*[F.col(k).alias(f"_{k}") for k in self.keys]).distinct()
+        same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in self.keys])
+        return base.join(changed, same, "left_anti").unionByName(
+            self.latest(base.join(changed, same, "left_semi").unionByName(loads)))
 
     def read(self) -> DataFrame | None:
-        if not self.exists():
-            return None
-        return self.spark.read.parquet(self.root).drop("bucket")
+        """The current rows; None before the first load."""
+        folders, _ = self._state()
+        return self._rows(folders).drop("_load") if folders else None
 
     def merge(self, batch: DataFrame, since: str | None = None,
-              combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> int:
-        """Upsert ``batch`` (optionally only rows at or after the table's latest
-        ``since``); ``combine(existing, batch)`` may replace the plain upsert.
-        Returns the number of buckets rewritten."""
-        columns = batch.columns
-        current = self.read()
-        if current is not None and since:
-            batch = since_high_water(current, batch, since)
-        staged_batch = batch.withColumn("bucket", self._bucket())
-        touched = sorted(r["bucket"] for r in staged_batch.select("bucket").distinct().collect())
-        if not touched:
-            return 0
-        if current is None:
-            merged = staged_batch
-        else:
-            existing = (self.spark.read.parquet(self.root)
-                        .where(F.col("bucket").isin(touched)).select(*columns, "bucket"))
-            fn = combine or (lambda old, new: upsert(old, new, self.keys, self.null_safe))
-            merged = fn(existing.drop("bucket"), batch.select(*columns)).withColumn(
-                "bucket", self._bucket())
-        staging = f"{self.root}_staging/{uuid.uuid4().hex}"
-        (merged.select(*columns, "bucket").hint("rebalance", "bucket")
-         .write.mode("overwrite").partitionBy("bucket").parquet(staging))
-        staged = self.spark.read.parquet(staging)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.root))
-        return len(touched)
-
-
-class VersionedBucketedTable:
-    """A keyed table kept as versions that rewrite only the hash buckets they touch.
-
-    Version ``n`` writes the merged rows of the buckets holding batch keys to
-    ``v<n>/bucket=<b>`` and then commits a manifest naming, for every bucket,
-    the version folder holding its current rows.  Readers follow the newest
-    committed manifest, so a load switches atomically from the previous
-    version, untouched buckets are never copied, and older versions stay
-    readable until someone removes them.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], buckets: int = 64):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = keys
-        self.buckets = buckets
-
-    def _bucket(self):
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
-
-    def _manifests(self) -> list[int]:
-        folder = f"{self.root}/_manifests"
-        out = []
-        for name in list_names(self.spark, folder):
-            if name.startswith("m") and name[1:].isdigit() and path_exists(
-                    self.spark, f"{folder}/{name}/{COMMIT_MARKER}"):
-                out.append(int(name[1:]))
-        return sorted(out)
-
-    def manifest(self, version: int | None = None) -> dict[int, str]:
-        """Bucket -> folder of its rows, for ``version`` (default: the newest)."""
-        versions = self._manifests()
-        if not versions:
-            return {}
-        v = version or versions[-1]
-        rows = self.spark.read.text(f"{self.root}/_manifests/m{v:06d}").collect()
-        entries = json.loads(rows[0]["value"])["buckets"]
-        return {int(b): path for b, path in entries.items()}
-
-    def read(self, version: int | None = None, schema=None) -> DataFrame | None:
-        paths = sorted(set(self.manifest(version).values()))
-        if not paths:
-            return self.spark.createDataFrame([], schema) if schema is not None else None
-        return self._read_paths(paths)
-
-    def _read_paths(self, paths: list[str]) -> DataFrame:
-        """One scan over the bucket folders (each folder is read as its own root)."""
-        return self.spark.read.parquet(*paths)
-
-    def merge(self, batch: DataFrame, since: str | None = None,
-              combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
               check: Callable[[DataFrame], None] | None = None) -> DataFrame:
-        """Upsert ``batch`` (or ``combine(existing, batch)``) into a new version.
+        """Load ``batch`` (or its rows at or after the table's latest ``since``) and return the table.
 
-        ``check`` sees the new version before readers do; if it raises, they
-        keep the previous one.
+        ``check`` sees the new rows before readers do; if it raises, they keep the previous ones.
         """
-        columns = batch.columns
-        current = self.manifest()
-        existing_all = self._read_paths(sorted(set(current.values()))) if current else None
-        if existing_all is not None and since:
-            batch = since_high_water(existing_all, batch, since)
-        versions = self._manifests()
-        nxt = (versions[-1] + 1) if versions else 1
-        folder = f"{self.root}/v{nxt:06d}"
-        if current:
-            staged = batch.withColumn("bucket", self._bucket())
-            touched = sorted(r["bucket"] for r in staged.select("bucket").distinct().collect())
-        else:
-            # First load: every bucket is new, so write once and list what landed.
-            touched = []
-            (batch.select(*columns).withColumn("bucket", self._bucket())
-             .hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket")
-             .parquet(folder))
-            for name in list_names(self.spark, folder):
-                if name.startswith("bucket="):
-                    current[int(name.split("=", 1)[1])] = f"{folder}/{name}"
-        if touched:
-            old_paths = sorted({current[b] for b in touched if b in current})
-            if old_paths:
-                old = self._read_paths(old_paths).select(*columns)
-                fn = combine or (lambda o, n: upsert(o, n, self.keys))
-                merged = fn(old, batch.select(*columns))
-            else:
-                merged = batch.select(*columns)
-            (merged.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
-             .write.mode("overwrite").partitionBy("bucket").parquet(folder))
-            written = {int(n.split("=", 1)[1]) for n in list_names(self.spark, folder)
-                       if n.startswith("bucket=")}
-            for b in written:
-                current[b] = f"{folder}/bucket={b}"
+        folders, load = self._state()
+        if folders and since:
+            batch = since_high_water(self.read(), batch, since)
+        folders = [*folders, f"{self.root}/loads/{uuid.uuid4().hex}"]
+        batch.withColumn("_load", F.lit(load + 1)).write.parquet(folders[-1])
         if check is not None:
-            paths = sorted(set(current.values()))
-            check(self._read_paths(paths) if paths else batch.select(*columns))
-        body = json.dumps({"version": nxt, "buckets": {str(b): p for b, p in sorted(current.items())}})
-        (self.spark.createDataFrame([(body,)], "value string").coalesce(1)
-         .write.mode("overwrite").text(f"{self.root}/_manifests/m{nxt:06d}"))
-        return self.read(nxt, schema=batch.select(*columns).schema)
+            check(self._rows(folders).drop("_load"))
+        if len(folders) > self.most_loads:
+            base = f"{self.root}/loads/{uuid.uuid4().hex}"
+            self._rows(folders).write.parquet(base)
+            folders = [base]
+        self.published.commit(self.spark.createDataFrame(
+            [(folders, load + 1)], "folders array<string>, load int").coalesce(1))
+        return self.read()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewlens.session import new_work_dir
-from crewlens.sources.loads import BucketedKeyedTable
+from crewlens.sources.loads import KeyedTable
 from crewlens.streaming.sources import stream_table
 
 
@@ -27,10 +27,10 @@ def current_status(status_log: DataFrame) -> DataFrame:
 
 def start_account_status_stream(spark: SparkSession, stream: DataFrame, table_root: str,
                                 checkpoint: str, available_now: bool = True):
-    table = BucketedKeyedTable(spark, table_root, ["user_id"], buckets=16)
+    table = KeyedTable(spark, table_root, ["user_id"])
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch)
+        table.merge(batch.hint("rebalance"))
 
     writer = (current_status(stream).writeStream.outputMode("update")
               .foreachBatch(upsert_batch).option("checkpointLocation", checkpoint))
@@ -43,7 +43,7 @@ def account_status_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame
     q = start_account_status_stream(spark, stream_table(spark, tables_dir, "status_changes", 1),
                                     f"{work}/table", f"{work}/checkpoint")
     q.awaitTermination()
-    return BucketedKeyedTable(spark, f"{work}/table", ["user_id"]).read().select(
+    return KeyedTable(spark, f"{work}/table", ["user_id"]).read().select(
         "user_id", "status", "since", "changes")
 
 

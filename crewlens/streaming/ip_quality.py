@@ -1,9 +1,8 @@
 """Streaming upsert of the IP reputation feed into its history table.
 
-Each micro-batch is parsed and reduced to one row per delivery id, then merged
-so that the row with the later parsed ``created_at`` wins whatever the arrival
-order.  Only the hash buckets of the batch's ids are rewritten, and replaying
-a batch after a failure yields the same table.
+Each micro-batch is parsed, reduced to one row per delivery id and added to the
+history, where the row with the later parsed ``created_at`` counts whatever the
+arrival order.  Replaying a batch after a failure yields the same table.
 """
 
 from __future__ import annotations
@@ -12,28 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewlens.plans.fraud import latest_delivery, parse_ip_quality
 from crewlens.session import new_work_dir
-from crewlens.sources.loads import BucketedKeyedTable
+from crewlens.sources.loads import KeyedTable
 from crewlens.streaming.sources import stream_table
 
 STREAM_COLUMNS = ["id", "login_id", "user_id", "created_at", "login_at", "fraud_score", "vpn",
                   "bot_status"]
 
 
-def keep_latest(existing: DataFrame, batch: DataFrame) -> DataFrame:
-    """Per id, the latest delivery among the stored row and the batch rows."""
-    return latest_delivery(existing.unionByName(batch))
+def ip_history(spark: SparkSession, history_root: str) -> KeyedTable:
+    """The history: per id, the latest delivery among all loads."""
+    return KeyedTable(spark, history_root, ["id"], latest=latest_delivery)
 
 
 def start_ip_quality_stream(spark: SparkSession, stream: DataFrame, history_root: str,
                             checkpoint: str, available_now: bool = True):
-    table = BucketedKeyedTable(spark, history_root, ["id"], buckets=32)
+    table = ip_history(spark, history_root)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = latest_delivery(parse_ip_quality(batch)).persist()
-        try:
-            table.merge(rows, combine=keep_latest)
-        finally:
-            rows.unpersist()
+        table.merge(latest_delivery(parse_ip_quality(batch)))
 
     writer = (stream.writeStream.foreachBatch(merge_batch)
               .option("checkpointLocation", checkpoint))
@@ -46,7 +41,7 @@ def ip_quality_stream_upsert_job(spark: SparkSession, tables_dir: str) -> DataFr
     q = start_ip_quality_stream(spark, stream_table(spark, tables_dir, "ip_quality", 1),
                                 f"{work}/history", f"{work}/checkpoint")
     q.awaitTermination()
-    return BucketedKeyedTable(spark, f"{work}/history", ["id"]).read().select(*STREAM_COLUMNS)
+    return ip_history(spark, f"{work}/history").read().select(*STREAM_COLUMNS)
 
 
 def _oracle() -> str:

@@ -1,4 +1,4 @@
-"""Incremental loads: upserts, appends, versioned and bucketed tables, backfills."""
+"""Incremental loads: upserts, appends, versioned and keyed tables, backfills."""
 
 from __future__ import annotations
 
@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from crewlens.plans.incremental import weekly_backfill
-from crewlens.sources.loads import (BucketedKeyedTable, VersionedBucketedTable, VersionedTable,
-                                    append_into, append_new, merge_into, upsert, upsert_since)
+from crewlens.sources.loads import (KeyedTable, VersionedTable, append_into, append_new, merge_into,
+                                    upsert, upsert_since)
 from crewlens.sources.tables import read_matching
 
 D = dt.datetime
@@ -55,18 +55,44 @@ def test_versioned_table_merge_is_idempotent(spark):
     assert sorted(os.listdir(root)) == ["v000001", "v000002"]
 
 
-def test_bucketed_table_rewrites_only_touched_buckets(spark):
+def _files(root):
+    return {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(root) for f in names}
+
+
+def test_keyed_table_load_leaves_existing_files_alone(spark):
     root = tempfile.mkdtemp() + "/t"
-    table = BucketedKeyedTable(spark, root, ["id"], buckets=8)
+    table = KeyedTable(spark, root, ["id"])
+    assert table.read() is None
     table.merge(spark.range(100).selectExpr("id", "'a' AS v"))
-    before = {b: sorted(os.listdir(f"{root}/{b}")) for b in os.listdir(root) if b.startswith("bucket=")}
-    touched = table.merge(spark.createDataFrame([(5, "z")], "id bigint, v string"))
-    assert touched == 1
-    after = {b: sorted(os.listdir(f"{root}/{b}")) for b in os.listdir(root) if b.startswith("bucket=")}
-    changed = [b for b in before if before[b] != after[b]]
-    assert len(changed) == 1
-    rows = dict((r["id"], r["v"]) for r in table.read().collect())
-    assert len(rows) == 100 and rows[5] == "z" and rows[6] == "a"
+    before = _files(root)
+    got = dict(map(tuple, table.merge(spark.createDataFrame([(5, "z"), (200, "n")], "id bigint, v string")).collect()))
+    assert len(got) == 101 and got[5] == "z" and got[200] == "n" and got[6] == "a"
+    after = _files(root)
+    assert before.items() <= after.items()
+
+
+def test_keyed_table_matches_null_keys_and_keeps_results_over_many_loads(spark):
+    schema = "a int, b string, n int"
+    table = KeyedTable(spark, tempfile.mkdtemp() + "/t", ["a", "b"], most_loads=3)
+    want = {}
+    for n in range(6):
+        rows = [(None, "x", n), (n % 2, None, n), (n, "y", n)]
+        want.update({r[:2]: r[2] for r in rows})
+        table.merge(spark.createDataFrame(rows, schema))
+    assert sorted(map(tuple, table.read().collect()), key=str) == sorted([(*k, n) for k, n in want.items()], key=str)
+
+
+def test_keyed_table_load_that_stops_halfway_changes_nothing(spark):
+    table = KeyedTable(spark, tempfile.mkdtemp() + "/t", ["id"])
+    schema = "id int, t timestamp_ntz"
+    table.merge(spark.createDataFrame([(1, D(2024, 1, 1)), (2, D(2024, 1, 1))], schema), since="t")
+    newer = spark.createDataFrame([(1, D(2024, 1, 5)), (2, D(2024, 1, 3))], schema)
+    broken = newer.withColumn("t", F.when(F.col("id") == 2, F.raise_error(F.lit("stop")).cast("timestamp_ntz"))
+                              .otherwise(F.col("t")))
+    with pytest.raises(Exception, match="stop"):
+        table.merge(broken)
+    assert _rows(table.read()) == [(1, D(2024, 1, 1)), (2, D(2024, 1, 1))]
+    assert _rows(table.merge(newer, since="t")) == [(1, D(2024, 1, 5)), (2, D(2024, 1, 3))]
 
 
 def test_append_into_twice_adds_nothing(spark):
@@ -135,25 +161,16 @@ def test_replica_with_missing_rows_is_not_published(spark):
     # A full load without id 1: the replica keeps that row, so the counts differ.
     with pytest.raises(RowCountMismatch):
         replicate_keyed(spark, spark.createDataFrame([(2, "c")], "id int, v string"), root)
-    current = VersionedBucketedTable(spark, root, ["row_key"], 32).read()
+    current = KeyedTable(spark, root, ["row_key"]).read()
     assert sorted((r["id"], r["v"]) for r in current.collect()) == [(1, "a"), (2, "b")]
 
 
-def test_versioned_bucketed_table_switches_and_rewrites_touched_buckets(spark):
-    from crewlens.sources.loads import VersionedBucketedTable
-
-    root = tempfile.mkdtemp() + "/t"
-    table = VersionedBucketedTable(spark, root, ["id"], buckets=8)
+def test_keyed_table_reload_changes_nothing_and_readers_keep_their_rows(spark):
+    table = KeyedTable(spark, tempfile.mkdtemp() + "/t", ["id"])
     first = table.merge(spark.range(50).selectExpr("id", "'a' AS v"))
-    assert first.count() == 50
-    again = table.merge(spark.range(50).selectExpr("id", "'a' AS v"))
-    assert _rows(again) == _rows(first)
-    third = table.merge(spark.createDataFrame([(3, "z"), (77, "n")], "id bigint, v string"))
-    got = dict((r["id"], r["v"]) for r in third.collect())
-    assert len(got) == 51 and got[3] == "z" and got[77] == "n" and got[4] == "a"
-    written = [n for n in os.listdir(f"{root}/v000003") if n.startswith("bucket=")]
-    assert 1 <= len(written) <= 2
-    assert dict((r["id"], r["v"]) for r in table.read(version=2).collect())[3] == "a"
+    assert _rows(table.merge(spark.range(50).selectExpr("id", "'a' AS v"))) == _rows(first)
+    table.merge(spark.createDataFrame([(3, "z")], "id bigint, v string"))
+    assert (3, "a") in _rows(first) and (3, "z") in _rows(table.read())
 
 
 def test_ip_quality_reload_is_idempotent_and_changes_only_batch_ids(spark, data_root):
@@ -174,10 +191,8 @@ def test_ip_quality_reload_is_idempotent_and_changes_only_batch_ids(spark, data_
     assert third[changed_id][9] == 77
 
 
-def test_versioned_bucketed_table_accepts_empty_first_batch(spark):
-    from crewlens.sources.loads import VersionedBucketedTable
-
-    table = VersionedBucketedTable(spark, tempfile.mkdtemp() + "/t", ["id"], buckets=4)
+def test_keyed_table_accepts_empty_first_batch(spark):
+    table = KeyedTable(spark, tempfile.mkdtemp() + "/t", ["id"])
     empty = table.merge(spark.createDataFrame([], "id bigint, v string"))
     assert empty.count() == 0 and empty.columns == ["id", "v"]
     assert table.merge(spark.createDataFrame([(1, "a")], "id bigint, v string")).count() == 1
