@@ -237,7 +237,7 @@ def global_lag(df: DataFrame, value: str, order_by: list[str], bucket: Column,
     last = (staged.groupBy("__b").agg(F.max_by(F.col(value), key).alias("__last"))
             .withColumn("__prev_last",
                         F.lag("__last").over(Window.orderBy("__b"))))
-    joined = inner.join(F.broadcast(last.select("__b", "__prev_last")), on="__b", how="left")
+    joined = inner.join(last.select("__b", "__prev_last"), on="__b", how="left")
     return (joined.withColumn(name, F.when(F.col("__first"), F.col("__prev_last"))
                               .otherwise(F.col(name)))
             .drop("__b", "__first", "__prev_last"))

@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from crewlens.functions.dates import boundary_diff, ts_literal
 from crewlens.plans.common import DEFAULT_AS_OF, STAFF_STATUSES
-from crewlens.plans.invoicing import published_lines
-from crewlens.session import new_work_dir
-from crewlens.sources.loads import write_clustered
+from crewlens.plans.invoicing import LINE_SOURCES, published_lines, shared_table
+from crewlens.sources.loads import VersionedTable, write_clustered
 from crewlens.sources.tables import Tables
 
+# Tables that the lifecycle is built from.
+LIFECYCLE_SOURCES = (*LINE_SOURCES, "memberships", "access_changes", "activity_log")
+
 # Account status groups.
 WORKING = ("ACTIVE", "EXPRESS_ACTIVE")
 PENDING = ("CONTRACT_PENDING", "EXPRESS_QUALIFYING", "IN_ACTIVATION_QUEUE", "PAYONEER_SETUP",
@@ -241,17 +243,24 @@ def build_lifecycle(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -
                                  published_lines(spark, tables_dir), as_of)
 
 
-def publish_lifecycle(spark: SparkSession, lifecycle: DataFrame, path: str) -> DataFrame:
-    """Write the lifecycle table distributed by registration date and sorted by
-    project and locale, so date-range and project filters skip most files."""
-    write_clustered(lifecycle, path, ["registration_date"], ["project_id", "locale_id"])
-    return spark.read.parquet(path)
+def lifecycle_table(spark: SparkSession, tables_dir: str) -> VersionedTable:
+    """The shared lifecycle table of one source folder."""
+    return shared_table(spark, tables_dir, "contributor_lifecycle", LIFECYCLE_SOURCES)
 
 
 def contributor_lifecycle_job(spark: SparkSession, tables_dir: str,
                               as_of=DEFAULT_AS_OF) -> DataFrame:
-    return publish_lifecycle(spark, build_lifecycle(spark, tables_dir, as_of),
-                             new_work_dir(spark, "contributor_lifecycle"))
+    """Replace the lifecycle table, distributed by registration date and sorted by
+    project and locale, so date-range and project filters skip most files."""
+    return lifecycle_table(spark, tables_dir).commit(
+        build_lifecycle(spark, tables_dir, as_of),
+        lambda rows, path: write_clustered(rows, path, ["registration_date"], ["project_id", "locale_id"]))
+
+
+def published_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lifecycle table the summaries read; built only if no run has written it."""
+    rows = lifecycle_table(spark, tables_dir).read()
+    return contributor_lifecycle_job(spark, tables_dir) if rows is None else rows
 
 
 def stage_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,11 +269,11 @@ def stage_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conversion_times_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return conversion_times(contributor_lifecycle_job(spark, tables_dir))
+    return conversion_times(published_lifecycle(spark, tables_dir))
 
 
 def stage_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stage_totals(contributor_lifecycle_job(spark, tables_dir))
+    return stage_totals(published_lifecycle(spark, tables_dir))
 
 
 def snapshot_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -273,7 +282,7 @@ def snapshot_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def conversion_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return conversion_counts(contributor_lifecycle_job(spark, tables_dir), t.projects)
+    return conversion_counts(published_lifecycle(spark, tables_dir), t.projects)
 
 
 # --- DuckDB statements of the same results, for tests -------------------------------

@@ -107,9 +107,9 @@ def append_new_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backfill_activity_by_week_job(spark: SparkSession, tables_dir: str,
-                                  stop_after: int | None = 4) -> DataFrame:
-    """Backfill the activity log week by week, stopping after ``stop_after`` slices
-    and resuming from the target's latest timestamp, as a restarted run does."""
+                                  stop_after: int | None = None) -> DataFrame:
+    """Backfill the activity log week by week; with ``stop_after``, stop after so many
+    slices and resume from the target's latest timestamp, as a restarted run does."""
     source = Tables(spark, tables_dir).activity_log.select(*ACTIVITY_COLUMNS)
     target = new_work_dir(spark, "activity_backfill")
     bounds = source.agg(F.min("date_created").alias("lo"),

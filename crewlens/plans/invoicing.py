@@ -119,14 +119,19 @@ def build_invoice_lines(t: Tables) -> DataFrame:
                          t.contributors)
 
 
-def lines_table(spark: SparkSession, tables_dir: str) -> VersionedTable:
-    """The shared line table of one source folder.
+def shared_table(spark: SparkSession, tables_dir: str, name: str, sources: tuple[str, ...]) -> VersionedTable:
+    """A table built from the ``sources`` of one folder and read by several jobs.
 
-    Its place depends on the source files' names, sizes and times, so lines of
+    Its place depends on the source files' names, sizes and times, so rows of
     another folder, or of files replaced since, are never read in its stead.
     """
-    stamp = files_stamp(spark, [table_path(tables_dir, name) for name in LINE_SOURCES])
-    return VersionedTable(spark, f"{checkpoint_root(spark)}/crewlens/invoice_lines/{stamp}")
+    stamp = files_stamp(spark, [table_path(tables_dir, source) for source in sources])
+    return VersionedTable(spark, f"{checkpoint_root(spark)}/crewlens/{name}/{stamp}")
+
+
+def lines_table(spark: SparkSession, tables_dir: str) -> VersionedTable:
+    """The shared line table of one source folder."""
+    return shared_table(spark, tables_dir, "invoice_lines", LINE_SOURCES)
 
 
 def published_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewlens.functions.dates import as_datetime, minus_months, ts_literal
-from crewlens.operators.tables import global_lag, lag_within, pivot, unpivot
+from crewlens.operators.tables import global_lag, unpivot
 from crewlens.plans.common import DEFAULT_AS_OF, EXIT_STATUSES, REACHABLE_STATUSES
 from crewlens.plans.invoicing import published_lines
 from crewlens.sources.tables import Tables
@@ -200,26 +200,18 @@ def latest_membership_status(access_changes: DataFrame) -> DataFrame:
 def account_status_spells(status_changes: DataFrame) -> DataFrame:
     """Each account status with its start, the previous status and the whole
     seconds until the next change (NULL for the latest)."""
-    base = status_changes.select("id", "user_id", "type", "date_created")
-    day = F.to_date("date_created")
-    prev = lag_within(base, ["user_id"], ["date_created", "id"], ["type"], day, prefix="previous_")
-    both = lag_within(prev, ["user_id"], ["date_created", "id"], ["date_created"], day,
-                      prefix="next_", direction="next")
-    return both.select(
-        "id", "user_id", "type", "date_created", "previous_type",
-        F.col("next_date_created").alias("next_change_at"),
-        F.timestamp_diff("SECOND", F.col("date_created"), F.col("next_date_created"))
-        .cast("long").alias("seconds_in_status"))
+    own = Window.partitionBy("user_id").orderBy("date_created", "id")
+    following = F.lead("date_created").over(own)
+    return status_changes.select(
+        "id", "user_id", "type", "date_created", F.lag("type").over(own).alias("previous_type"),
+        following.alias("next_change_at"),
+        F.timestamp_diff("SECOND", F.col("date_created"), following).cast("long").alias("seconds_in_status"))
 
 
 def membership_status_pivot(memberships: DataFrame, statuses=PIVOT_STATUSES) -> DataFrame:
     """Per project, memberships in each status as columns (exact match), plus total."""
-    counts = pivot(memberships, ["project_id"], "status", list(statuses),
-                   names=[s.lower() for s in statuses])
-    totals = memberships.groupBy("project_id").agg(F.count(F.lit(1)).alias("total"))
-    out = counts.join(totals, on="project_id")
-    return out.select("project_id", *[F.col(s.lower()).cast("long") for s in statuses],
-                      F.col("total").cast("long"))
+    return memberships.groupBy("project_id").agg(
+        *[F.count_if(F.col("status") == s).alias(s.lower()) for s in statuses], F.count(F.lit(1)).alias("total"))
 
 
 def membership_dates_long(memberships: DataFrame) -> DataFrame:

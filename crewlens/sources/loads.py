@@ -125,11 +125,11 @@ class VersionedTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(path)
 
-    def commit(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    def commit(self, df: DataFrame, write: Callable[[DataFrame, str], None] = write_table) -> DataFrame:
         versions = self._versions()
         nxt = (versions[-1] + 1) if versions else 1
         path = f"{self.root}/v{nxt:06d}"
-        write_table(df, path, partition_by)
+        write(df, path)
         return self.spark.read.parquet(path)
 
 
@@ -229,12 +229,12 @@ def backfill_by_period(spark: SparkSession, build: Callable[[object, object], Da
 
 
 class KeyedTable:
-    """A table of one row per key, kept as a base and the loads that came after it.
+    """A table kept by key, as a base and the loads that came after it.
 
     A load writes its own rows and then publishes the list of folders that make up
     the table.  Existing files are never rewritten, running readers keep what they
-    read, and a load that stops halfway changes nothing.  Reading takes each key from
-    the newest load that holds it, or picks among all its rows by ``latest``, where
+    read, and a load that stops halfway changes nothing.  Reading takes the rows of each
+    key from the newest load that holds it, or picks among all its rows by ``latest``, where
     the rows themselves tell which one counts.  After ``most_loads`` loads the table is
     written as one new base.  NULL key parts match each other; one load runs at a time.
     """

@@ -153,6 +153,15 @@ def test_summaries_read_the_line_table_of_their_own_folder(spark, data_root):
         spark.read.parquet(f"{odd}/{name}.parquet").count() for name in ("invoice_items", "special_items"))
 
 
+def test_summaries_read_the_lifecycle_table_of_their_own_folder(spark, data_root):
+    from crewlens.plans import funnel
+
+    small, odd = os.path.join(data_root, "sf0.001"), os.path.join(data_root, "odd")
+    first = funnel.contributor_lifecycle_job(spark, small)
+    assert funnel.published_lifecycle(spark, small).inputFiles() == first.inputFiles()
+    assert funnel.published_lifecycle(spark, odd).inputFiles() != first.inputFiles()
+
+
 def test_replica_with_missing_rows_is_not_published(spark):
     from crewlens.plans.incremental import RowCountMismatch, replicate_keyed
 

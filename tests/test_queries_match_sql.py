@@ -10,7 +10,7 @@ import pytest
 from crewlens.plans import (activation, dimensions, fraud, fraud_review, funnel, headcount,
                             incremental, invoicing, onboarding, payments, profiles, quality,
                             recruiting, roster, staffing, web)
-from crewlens.streaming import account_status, ip_quality, logins
+from crewlens.streaming import account_status, ip_quality, logins, takeover
 from tests.oracle import assert_same_rows, duck_rows
 
 CASES = {
@@ -120,6 +120,7 @@ CASES = {
     "login_stream_hourly": (logins.login_stream_hourly_job, logins.LOGIN_STREAM_HOURLY_SQL),
     "ip_quality_stream_upsert": (ip_quality.ip_quality_stream_upsert_job,
                                  ip_quality.IP_QUALITY_STREAM_UPSERT_SQL),
+    "account_takeover_alerts": (takeover.account_takeover_alerts_job, takeover.ACCOUNT_TAKEOVER_ALERTS_SQL),
     "account_status_stream": (account_status.account_status_stream_job,
                               account_status.ACCOUNT_STATUS_STREAM_SQL),
 }

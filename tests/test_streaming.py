@@ -12,6 +12,7 @@ import tempfile
 from crewlens.streaming.account_status import current_status, start_account_status_stream
 from crewlens.streaming.ip_quality import ip_history, start_ip_quality_stream
 from crewlens.streaming.logins import hourly_report, per_user_hour_counts, start_login_stream
+from crewlens.streaming.takeover import current_alerts, start_takeover_stream
 from crewlens.sources.loads import KeyedTable
 from crewlens.plans.fraud import latest_delivery, parse_ip_quality
 
@@ -66,6 +67,42 @@ def test_login_stream_matches_batch_and_survives_restart(spark):
     assert _rows(hourly_report(state)) == _rows(hourly_report(per_user_hour_counts(batch)))
 
 
+def _failed_runs(rows, least=3):
+    """Runs of failed attempts by going through each user's attempts in order."""
+    out, run = [], []
+
+    def close(succeeded_at):
+        if len(run) >= least:
+            out.append((run[0][1], run[0][0], run[0][5], run[-1][5], len(run),
+                        len({r[4].strip() for r in run if r[4]}), succeeded_at))
+        run.clear()
+
+    kept = [r for r in rows if r[2] == "LOGIN" and r[1] is not None and r[3] is not None]
+    for row in sorted(kept, key=lambda r: (r[1], r[5], r[0])):
+        if run and run[-1][1] != row[1]:
+            close(None)
+        if row[3] == "SUCCESS":
+            close(row[5])
+        else:
+            run.append(row)
+    close(None)
+    return sorted(out, key=str)
+
+
+def test_takeover_alerts_follow_late_rows_and_survive_restart(spark):
+    rng = random.Random(5)
+    rows = [(i, rng.choice([1, 1, 1, 2, 3, None]), rng.choice(["LOGIN"] * 5 + ["LOGOUT"]),
+             rng.choice(["FAILURE"] * 6 + ["SUCCESS", "success", None]), rng.choice(["10.0.0.1", "10.0.0.1 ", "10.0.0.2", None]),
+             D(2024, 5, 1) + dt.timedelta(hours=rng.randint(0, 24 * 20))) for i in range(240)]
+    work = tempfile.mkdtemp()
+    for n, part in enumerate((rows[:120], rows[120:200], rows[200:])):
+        _land(spark, part, ACTIVITY, f"{work}/landing/{n}", 1)
+        start_takeover_stream(spark, _stream(spark, f"{work}/landing", ACTIVITY), work, f"{work}/ck").awaitTermination()
+        seen = rows[:(120, 200, 240)[n]]
+        assert _rows(current_alerts(spark, work)) == _failed_runs(seen)
+    assert len(_failed_runs(rows)) > 5
+
+
 STATUS = "id bigint, user_id bigint, type string, date_created timestamp_ntz"
 
 
