@@ -1,10 +1,10 @@
 """Find benchmark items that leaked into training documents, edited copies included.
 
-Runs of four words that documents share with the benchmark are the seeds.  Runs
-that are far more common in the documents than those around them say little and
-are passed over.  Each remaining pair of a document's passage and an item is
-aligned word by word (Smith-Waterman), so changed, missing and added words lower
-the score instead of hiding the copy.
+Runs of four words that documents share with the benchmark are the seeds.  Every
+pair of a document's passage and an item that share a seed is looked at, however
+often the seed occurs, so copies of a leak never hide one another.  Pairs with
+enough words in common are aligned word by word (Smith-Waterman), so changed,
+missing and added words lower the score instead of hiding the copy.
 """
 
 from __future__ import annotations
@@ -14,16 +14,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewlens.llm.common import (PUNCTUATION, bit_table, in_bit_table, shingles_of, slices, staged,
                                  text_key, words_of)
 
-#: Words of a seed, and how many times more common than its neighbours a seed may be.
-SEED, COMMON = 4, 8
-#: Seeds on either side that count as neighbours.
-NEIGHBOURS = 3
+#: Words of a seed.
+SEED = 4
 #: Bits of the table that tells tasks which seeds the benchmark holds.
 BITS = 1 << 23
 #: Scores of equal words, different words, and words without a counterpart.
@@ -91,6 +89,8 @@ def _aligned(least: float):
             keep, share, start, length = [], [], [], []
             for k, (words, item) in enumerate(zip(batch.column("words"), batch.column("item_words"))):
                 words, item = [np.frombuffer(x.as_py(), np.uint64) for x in (words, item)]
+                if EQUAL * np.isin(item, words).sum() < least * EQUAL * len(item):
+                    continue  # no alignment scores more than the item's words that the passage holds
                 score, end = align(words, item)
                 if score >= least * EQUAL * len(item):
                     _, back = align(words[:end][::-1], item[::-1])
@@ -121,7 +121,7 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, id_co
     items = staged(spark, benchmark.select(F.col(item_col).alias("item"), F.col(text_col).alias("text"))
                    .mapInArrow(_item_words, f"item {item_kind}, item_words binary, length long, grams array<long>")
                    .where(F.col("length") >= SEED), "benchmark")
-    seeds = items.select("item", F.posexplode("grams").alias("place", "gram"))
+    seeds = items.select("item", F.explode("grams").alias("gram")).distinct()
     longest = items.agg(F.max("length")).first()[0] or 0
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"), text_key(text_col).alias("key"))
     passages = staged(spark, texts.mapInArrow(
@@ -130,11 +130,7 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, id_co
         .withColumn("passage", F.monotonically_increasing_id()), "passages")
 
     hits = passages.select("passage", F.explode("grams").alias("gram"))
-    around = Window.partitionBy("item").orderBy("place").rowsBetween(-NEIGHBOURS, NEIGHBOURS)
-    rare = (seeds.join(hits.groupBy("gram").count(), "gram")
-            .withColumn("least", F.min("count").over(around))
-            .where(F.col("count") <= COMMON * F.col("least")).select("gram", "item").distinct())
-    pairs = hits.join(rare, "gram").select("passage", "item").distinct()
+    pairs = hits.join(seeds, "gram").select("passage", "item").distinct()
     found = (pairs.join(passages.drop("grams"), "passage").join(items.select("item", "item_words"), "item")
              .select("doc", "key", "begin", "words", "item", "item_words")
              .mapInArrow(_aligned(least), f"doc {doc_kind}, key long, item {item_kind}, similarity double, "

@@ -189,6 +189,15 @@ def test_leaks_with_edits_are_found(spark):
     assert (score, end) == (3, 6)
 
 
+def test_leaks_are_found_however_often_they_are_copied(spark):
+    item = prose(6000, 40)
+    edited = " ".join(f"changed{k}" if k % 10 == 5 else w for k, w in enumerate(item.split()))
+    texts = [(k, f"{prose(6100 + k, 60)} {edited} {prose(6200 + k, 60)}") for k in range(12)] + [(50, item), (51, prose(9, 90))]
+    found = find_leaks(spark, spark.createDataFrame(texts, "doc_id long, text string"),
+                       spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {r.doc_id: r.similarity for r in found} == {**dict.fromkeys(range(12), 0.8), 50: 1.0}
+
+
 def test_secrets(spark):
     key = "q7Xv9LzT2mKp4RwB8sNd3HfG"
     digest = hashlib.sha1(b"x").hexdigest()
