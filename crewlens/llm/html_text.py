@@ -3,8 +3,9 @@
 A page is read as a sequence: words score positive, tags negative, and the
 contiguous region with the highest sum is the content.  The weights come from
 pages that label themselves: where an ``article`` element marks the content, the
-tags inside and outside of it are counted.  Menus, notices and other boilerplate
-score nothing and never become text.
+tags inside and outside of it are counted.  Menus, forms and other boilerplate
+elements score nothing and never become text; elements that only have a name like
+one score less.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -25,7 +27,7 @@ from crewlens.llm.common import bounded_sample, slices
 RAW = frozenset("script style title template iframe noembed noframes xmp textarea svg math object".split())
 #: Elements that hold menus, notices, forms and the like.
 BOILERPLATE = frozenset("nav footer aside form noscript button select menu dialog label fieldset".split())
-#: Words in class, id or role attributes that mark the same.
+#: Words in class, id or role attributes that hint at the same; layouts use them for content, too.
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments cookie cookies "
     "consent disqus footer header masthead menu modal nav navbar navigation newsletter notice notices overlay "
@@ -41,8 +43,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that mark the content of a page by themselves; no region crosses their edges.
 CONTENT = frozenset(("article", "main"))
 
-#: A word's score, and the strongest penalty for a tag.
-WORD, HEAVIEST = 1.0, -4.0
+#: A word's score, that of a word in an element named like boilerplate, and the strongest penalty for a tag.
+WORD, FAINT_WORD, HEAVIEST = 1.0, 0.25, -4.0
 _EDGE = -1e9
 
 _TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^\"'>]++|\"[^\"]*+\"|'[^']*+')*+)>")
@@ -50,37 +52,71 @@ _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(
 _RAW_END = {name: re.compile(rf"</{name}(?=[\s/>]|$)", re.IGNORECASE) for name in RAW}
 
 
+@dataclass(slots=True)
+class Element:
+    """An element of a page; ``hidden`` tells boilerplate, ``faint`` a name like boilerplate."""
+
+    name: str
+    parent: Element | None
+    hidden: bool = False
+    faint: bool = False
+    labelled: bool = False
+    holds_content: bool = False
+
+
 class Piece(NamedTuple):
-    """A text or a tag of a page; ``name`` is empty for texts, ``hidden`` tells boilerplate."""
+    """A text or a tag of a page and the element it belongs to; ``name`` is empty for texts."""
 
     name: str
     text: str
-    hidden: bool
-    labelled: bool
+    element: Element
 
 
-def _is_boilerplate(name: str, attributes: str, within_content: bool) -> bool:
-    if name in BOILERPLATE or name == "header" and not within_content:
-        return True
+def _named_like_boilerplate(name: str, attributes: str) -> bool:
     if not attributes or name in ("html", "body") or name in CONTENT and "comment" not in attributes.lower():
         return False
     words = " ".join(["".join(m) for m in _NAMES.findall(attributes)]).lower()
     return bool(words) and not BOILERPLATE_NAMES.isdisjoint(re.split(r"[^a-z]+", words))
 
 
-def pieces(page: str) -> Iterator[Piece]:
+def _opened(name: str, attributes: str, parent: Element) -> Element:
+    element = Element(name, parent, name in BOILERPLATE or name == "header" and not parent.labelled,
+                      _named_like_boilerplate(name, attributes), parent.labelled or name in CONTENT)
+    if name in CONTENT:
+        above = parent
+        while above and not above.holds_content:
+            above.holds_content = True
+            above = above.parent
+    return element
+
+
+def _settle(elements: list[Element]) -> None:
+    """Pass the flags on to inner elements, once it is known which elements hold the content."""
+    in_article = {id(None): False}
+    for e in elements:  # outer elements come first
+        above = e.parent
+        within = in_article[id(above)]
+        in_article[id(e)] = within or e.name == "article"
+        if e.holds_content and not within:
+            e.hidden, e.faint = False, e.hidden and e.name != "form"  # a form may span the whole page
+        if above:
+            e.hidden, e.faint = e.hidden or above.hidden, e.faint or above.faint
+
+
+def pieces(page: str) -> list[Piece]:
     """The texts and tags of a page in order; comments, scripts and styles are left out."""
-    stack: list[tuple[str, bool, bool]] = []  # open elements: name, boilerplate, within content
-    hidden = content = False
+    found: list[Piece] = []
+    page_itself = Element("", None)
+    elements, stack = [page_itself], [page_itself]  # all, and the open ones
     at, length = 0, len(page)
     while at < length:
         begin = page.find("<", at)
         if begin < 0:
             begin = length
         if begin > at:
-            yield Piece("", page[at:begin], hidden, content)
+            found.append(Piece("", page[at:begin], stack[-1]))
         if begin == length:
-            return
+            break
         if page.startswith("<!--", begin):
             end = page.find("-->", begin + 4)
             at = end + 3 if end >= 0 else length
@@ -91,41 +127,40 @@ def pieces(page: str) -> Iterator[Piece]:
                 end = page.find(">", begin)
                 at = end + 1 if end >= 0 else length
             else:  # a plain sign in the text
-                yield Piece("", "<", hidden, content)
+                found.append(Piece("", "<", stack[-1]))
                 at = begin + 1
             continue
         at = tag.end()
         closing, name, attributes = tag[1], tag[2].lower(), tag[3]
-        if closing:  # a tag has the flags of its own element
-            yield Piece(name, "", hidden, content)
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == name:
+        if closing:  # a tag belongs to its own element
+            found.append(Piece(name, "", stack[-1]))
+            for depth in range(len(stack) - 1, 0, -1):
+                if stack[depth].name == name:
                     del stack[depth:]
-                    hidden, content = stack[-1][1:] if stack else (False, False)
                     break
             continue
-        if name in ("p", "li") and stack and stack[-1][0] == name:
+        if name in ("p", "li") and stack[-1].name == name:
             stack.pop()  # these end where the next one begins
-            hidden, content = stack[-1][1:] if stack else (False, False)
         if name in RAW and not attributes.endswith("/"):
             end = _RAW_END[name].search(page, at)
             at = end.start() if end else length
         elif name not in RAW and name not in VOID:
-            hidden = hidden or _is_boilerplate(name, attributes, content)
-            content = content or name in CONTENT
-            stack.append((name, hidden, content))
-        yield Piece(name, "", hidden, content)
+            stack.append(_opened(name, attributes, stack[-1]))
+            elements.append(stack[-1])
+        found.append(Piece(name, "", stack[-1]))
+    _settle(elements)
+    return found
 
 
 def learn_weights(pages: list[str]) -> dict[str, float]:
     """Tag penalties from pages that mark their content: log odds of standing inside it."""
     inside, outside = Counter(), Counter()
     for page in pages:
-        found = list(pieces(page))
-        if any(p.labelled for p in found):
+        found = pieces(page)
+        if any(p.element.labelled for p in found):
             for p in found:
-                if p.name and not p.hidden:
-                    (inside if p.labelled else outside)[p.name] += 1
+                if p.name and not p.element.hidden and not p.element.faint:
+                    (inside if p.element.labelled else outside)[p.name] += 1
     weights = {}
     for name in inside.keys() | outside.keys():
         odds = math.log((inside[name] + 0.5) / (outside[name] + 0.5))
@@ -135,16 +170,16 @@ def learn_weights(pages: list[str]) -> dict[str, float]:
 
 def main_text(page: str, weights: dict[str, float]) -> str:
     """Text blocks of the best-scoring region, joined by line feeds; empty if there is none."""
-    found = list(pieces(page))
+    found = pieces(page)
     best = total = 0.0
     first, region = 0, (0, 0)
     for k, piece in enumerate(found):
-        if piece.hidden:
+        if piece.element.hidden:
             continue
         if piece.name:
             total += _EDGE if piece.name in CONTENT else weights.get(piece.name, -1.0)
         else:
-            total += WORD * len(piece.text.split())
+            total += (FAINT_WORD if piece.element.faint else WORD) * len(piece.text.split())
         if total <= 0:
             total, first = 0.0, k + 1
         elif total > best:
@@ -156,7 +191,7 @@ def main_text(page: str, weights: dict[str, float]) -> str:
             block = []
         elif piece.name in ("br", "td", "th"):
             block.append(" ")
-        elif not piece.name and not piece.hidden:
+        elif not piece.name and not piece.element.hidden:
             block.append(piece.text)
     texts = [" ".join(entities.unescape("".join(b)).split()) for b in [*blocks, block]]
     return "\n".join([t for t in texts if t])

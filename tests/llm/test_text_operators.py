@@ -138,6 +138,19 @@ def test_main_text(spark):
     assert html_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_layout_names_do_not_hide_the_content():
+    weights = html_text.learn_weights([PAGE])
+    article = ('<article class="post"><header class="entry-header"><h1>The headline of this story</h1></header>'
+               f"<p>{prose(1, 40)}</p></article>")
+    text = f"The headline of this story\n{prose(1, 40)}"
+    side = f'<div class="sidebar">{prose(2, 60)}</div>'
+    for opening, closing in (('<div class="content-sidebar-wrap">', "</div>"), ('<div class="layout has-sidebar">', "</div>"),
+                             ("<main><form>", "</form></main>")):
+        assert html_text.main_text(f"<body>{opening}{article}{closing}</body>", weights) == text
+    assert html_text.main_text(f"<body><div id='has-sidebar'>{article}{side}</div></body>", weights) == text
+    assert html_text.main_text(f"<div class='has-sidebar'><p>{prose(1, 40)}</p></div>", weights) == prose(1, 40)
+
+
 def test_quality_counts_match_brute_force(spark, docs, rows):
     def counts(text):
         text = text or ""
