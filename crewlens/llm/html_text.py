@@ -1,7 +1,9 @@
 """Extract the main text of web pages as the maximum-scoring run of words and tags.
 
 A page is read as a sequence: words score positive, tags negative, and the
-contiguous region with the highest sum is the content.  The weights come from
+contiguous region with the highest sum shows where the content is.  The text is
+then taken from the whole article or container around this region, so headlines,
+short lists and tables at its edges stay.  The weights come from
 pages that label themselves: where an ``article`` element marks the content, the
 tags inside and outside of it are counted.  Menus, forms and other boilerplate
 elements score nothing and never become text; elements that only have a name like
@@ -43,6 +45,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that mark the content of a page by themselves; no region crosses their edges.
 CONTENT = frozenset(("article", "main"))
 
+#: Elements that hold a part of a page rather than a part of a text.
+CONTAINERS = frozenset("center div section td".split())
+
 #: A word's score, that of a word in an element named like boilerplate, and the strongest penalty for a tag.
 WORD, FAINT_WORD, HEAVIEST = 1.0, 0.25, -4.0
 _EDGE = -1e9
@@ -54,12 +59,12 @@ _RAW_END = {name: re.compile(rf"</{name}(?=[\s/>]|$)", re.IGNORECASE) for name i
 
 @dataclass(slots=True)
 class Element:
-    """An element of a page; ``hidden`` tells boilerplate, ``faint`` a name like boilerplate."""
+    """An element of a page; ``hidden`` tells boilerplate, ``faint`` counts names like boilerplate, its own included."""
 
     name: str
     parent: Element | None
     hidden: bool = False
-    faint: bool = False
+    faint: int = 0
     labelled: bool = False
     holds_content: bool = False
 
@@ -100,7 +105,7 @@ def _settle(elements: list[Element]) -> None:
         if e.holds_content and not within:
             e.hidden, e.faint = False, e.hidden and e.name != "form"  # a form may span the whole page
         if above:
-            e.hidden, e.faint = e.hidden or above.hidden, e.faint or above.faint
+            e.hidden, e.faint = e.hidden or above.hidden, e.faint + above.faint
 
 
 def pieces(page: str) -> list[Piece]:
@@ -168,8 +173,53 @@ def learn_weights(pages: list[str]) -> dict[str, float]:
     return weights
 
 
+def _outwards(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
+
+
+def _widened(found: list[Piece], region: tuple[int, int]) -> list[Piece]:
+    """The pieces of a region and of the article, main element or else container around it.
+
+    A container needs most of the region's words; without one the region stays as
+    it is.  Elements in it that are named like boilerplate are added only if the
+    region reaches into them.
+    """
+    chosen = found[slice(*region)]
+    texts = [(p.element, len(p.text.split())) for p in chosen if not p.name and not p.element.hidden]
+    words: Counter[int] = Counter()
+    for element, count in texts:
+        for e in _outwards(element) if count else ():
+            words[id(e)] += count
+    total = sum(count for _, count in texts)
+    middle, before = None, 0  # the element of the middle word: whatever holds most words holds this one
+    for middle, count in texts:
+        before += count
+        if 2 * before >= total:
+            break
+    around = list(_outwards(middle))
+    marked = [e for e in around if e.name == "article"] or [e for e in around if e.name == "main"]
+    holder = marked[-1] if marked else next(
+        (e for e in around if e.name in CONTAINERS and 2 * words[id(e)] > total), None)
+    if not holder:
+        return chosen
+
+    def belongs(element: Element) -> bool:
+        named = None  # the outermost element within the holder that is named like boilerplate
+        for e in _outwards(element):
+            if e is holder:
+                return bool(marked) or named is None or id(named) in words
+            if e.faint > holder.faint:
+                named = e
+        return False
+
+    added = {id(e): belongs(e) for e in {id(p.element): p.element for p in found}.values()}
+    return [p for k, p in enumerate(found) if region[0] <= k < region[1] or added[id(p.element)]]
+
+
 def main_text(page: str, weights: dict[str, float]) -> str:
-    """Text blocks of the best-scoring region, joined by line feeds; empty if there is none."""
+    """Text blocks of the article or container with the best-scoring region, joined by line feeds."""
     found = pieces(page)
     best = total = 0.0
     first, region = 0, (0, 0)
@@ -185,7 +235,7 @@ def main_text(page: str, weights: dict[str, float]) -> str:
         elif total > best:
             best, region = total, (first, k + 1)
     blocks, block = [], []
-    for piece in found[slice(*region)]:
+    for piece in _widened(found, region):
         if piece.name in BLOCKS:
             blocks.append(block)
             block = []

@@ -151,6 +151,20 @@ def test_layout_names_do_not_hide_the_content():
     assert html_text.main_text(f"<div class='has-sidebar'><p>{prose(1, 40)}</p></div>", weights) == prose(1, 40)
 
 
+def test_short_parts_of_the_content_stay():
+    weights = html_text.learn_weights([PAGE])
+    items = "<ul>" + "".join(f"<li><i>{w}</i></li>" for w in "salt flour water".split()) + "</ul>"
+    table = "<table>" + "<tr><td><b>1</b></td><td><i>2</i></td></tr>" * 60 + "</table>"
+    inner = f"<h1>Bread</h1><div></div><p>{prose(1, 40)}</p>{table}<p>{prose(2, 30)}</p>{items}"
+    text = "\n".join(["Bread", prose(1, 40), *["1 2"] * 60, prose(2, 30), "salt", "flour", "water"])
+    menu = "<ul>" + "<li><a>Menu</a></li>" * 5 + "</ul>"
+    for opening, closing in (("<article>", "</article>"), ("<main>", "</main>"), ("<div id='text'>", "</div>")):
+        page = f"<body>{menu}{opening}{inner}{closing}{menu}</body>"
+        assert html_text.main_text(page, weights) == text
+    page = f"<div><p>{prose(1, 40)}</p>{items}<div class='share'>{items}</div></div>"
+    assert html_text.main_text(page, weights) == "\n".join([prose(1, 40), "salt", "flour", "water"])
+
+
 def test_quality_counts_match_brute_force(spark, docs, rows):
     def counts(text):
         text = text or ""
