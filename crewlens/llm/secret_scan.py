@@ -3,7 +3,8 @@
 A byte-pair vocabulary spends one token on several characters of any language
 or identifier it has seen, but nearly one per character on random keys.  Long
 strings with a low ratio of characters to tokens are therefore reported, unless
-they are digests, UUIDs or plain numbers.
+they are digests, UUIDs or plain numbers.  A key behind a path or a name is
+tested without them.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _LONG = re.compile(r"[A-Za-z0-9+/_=-]+")
 _UUID = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
+_PART = re.compile(r"[A-Za-z0-9]+|[+/_=-]")
 _DIGEST = re.compile(r"[0-9a-f]+|[0-9A-F]+")
 #: Hexadecimal lengths of MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512.
 DIGEST_LENGTHS = (32, 40, 56, 64, 96, 128)
@@ -44,6 +46,36 @@ def is_random(text: str, encode) -> bool:
     return len(text) < RANDOM_RATIO * len(encode(text))
 
 
+def random_parts(text: str, encode) -> list[tuple[int, int]]:
+    """The whole of ``text`` if it looks random, or else the stretches between separators that do.
+
+    Each part scores by how many tokens it needs beyond those of readable text.
+    Neighbouring parts are joined as long as that raises their sum, since keys may
+    hold separators themselves.
+    """
+    if len(text) < LEAST_LENGTH:
+        return []
+    if is_random(text, encode):
+        return [(0, len(text))]
+    found: list[tuple[float, float, int, int, int]] = []  # sums before and after, start, end, last one with a lower start
+    total = 0.0
+    for part in _PART.finditer(text):
+        before, total = total, total + RANDOM_RATIO * len(encode(part[0])) - len(part[0])
+        if total <= before or not part[0].isalnum():
+            continue
+        start, last = part.start(), len(found) - 1
+        while True:
+            while last >= 0 and found[last][0] >= before:
+                last = found[last][4]
+            if last < 0 or found[last][1] >= total:
+                break
+            before, _, start, _, below = found[last]
+            del found[last:]
+            last = below
+        found.append((before, total, start, part.end(), last))
+    return [(a, b) for _, _, a, b, _ in found if b - a >= LEAST_LENGTH and is_random(text[a:b], encode)]
+
+
 def find_secrets(text: str, encode) -> list[tuple[int, int, int]]:
     """Spans as (start, kind number, end) in code points, sorted; ``end`` is exclusive."""
     spans = []
@@ -53,12 +85,14 @@ def find_secrets(text: str, encode) -> list[tuple[int, int, int]]:
     if max(map(len, text.split()), default=0) >= LEAST_LENGTH:
         spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
         spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-        known = sorted(spans)
+        known = sorted([(a, b) for a, _, b in spans] + [m.span() for m in _UUID.finditer(text)])
         for m in _LONG.finditer(text):
-            if (m.end() - m.start() >= LEAST_LENGTH
-                    and not any(a < m.end() and m.start() < b for a, _, b in known)
-                    and is_random(m[0], encode)):
-                spans.append((m.start(), 3, m.end()))
+            if m.end() - m.start() < LEAST_LENGTH:
+                continue
+            at = m.start()
+            for a, b in [*[k for k in known if k[0] < m.end() and m.start() < k[1]], (m.end(), m.end())]:
+                spans += [(at + x, 3, at + y) for x, y in random_parts(text[at:max(a, at)], encode)]
+                at = max(at, b)
     return sorted(spans)
 
 
@@ -109,4 +143,4 @@ def scan_secrets(docs: DataFrame, rank_file: str, text_col: str = "text",
     return docs.mapInArrow(run, schema)
 
 
-__all__ = ["find_secrets", "is_random", "redacted", "scan_secrets"]
+__all__ = ["find_secrets", "is_random", "random_parts", "redacted", "scan_secrets"]

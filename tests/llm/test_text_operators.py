@@ -239,6 +239,21 @@ def test_secrets(spark):
     assert [r.n_hex for r in found] == [1, 0, 0] and [r.text for r in found][1:] == [None, ""]
 
 
+def test_random_keys_behind_names_and_paths():
+    encode = rank_encoding(jobs.vocabulary_file("byte_bpe_50k.tiktoken")).encode_ordinary
+    first, second = "q7Xv9LzT2mKp4RwB8sNd3HfGy6Jc1VtZ", "Zk3Wm8/Qx5Tn+Lb2Vr7Hj4_Pd9Fs6Gy1Cq"  # made up for this test
+    uuid = "3f2b8c1e-9a47-4d06-b5e8-71c0d2f9a6b3"
+    for before, after in (("authorization_session=", ""), ("/account/settings/download/", "/overview/of/everything"),
+                          (f"/account/{uuid}/settings/download/", "")):
+        for key in (first, second):
+            text = f"see {before}{key}{after} now"
+            (start, _, end), = find_secrets(text, encode)
+            assert key in text[start:end]
+    text = f"/account/{first}{'/settings/download/overview' * 4}/{second}"
+    assert redacted(text, find_secrets(text, encode), "*") == text.replace(first, "*").replace(second, "*")
+    assert not find_secrets(f"/account/v1/{uuid}/settings/2024/01/15/readable-name-of-a-page-2", encode)
+
+
 def test_warc_round_trip(spark, tmp_path):
     rng = random.Random(1)
     inner = b"".join(m for m in [warc.zlib.compress(b"WARC/1.1\r\nfake", wbits=31)])
