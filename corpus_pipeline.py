@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage reads what its predecessor kept and all but the last hand on the
-columns of ``documents``: texts in no language go, one document of each group of
+columns of ``documents``: texts without any letter go, one document of each group of
 near duplicates stays, documents with benchmark items go, secrets are masked,
 and the rest is packed.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from crewlens.llm.common import staged, text_key
 from crewlens.llm.decontaminate import find_leaks
 from crewlens.llm.jobs import held_out, vocabulary_file
-from crewlens.llm.language_id import UNKNOWN, identify_language
+from crewlens.llm.language_id import identify_language
 from crewlens.llm.ngram_join import ngram_jaccard_join
 from crewlens.llm.packing import pack_sequences
 from crewlens.llm.secret_scan import scan_secrets
@@ -25,9 +25,12 @@ MASK = "<secret>"
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without any language; a missing language is filled in."""
-    found = identify_language(docs.withColumnRenamed("lang", "_lang"),
-                              docs.where(~held_out("doc_id"))).where(F.col("lang_pred") != UNKNOWN)
+    """Drop missing texts and those without any letter; a missing language is filled in.
+
+    Without labelled texts to learn from, a missing language becomes ``und``.
+    """
+    found = identify_language(docs.where(F.col("text").rlike(r"\p{L}")).withColumnRenamed("lang", "_lang"),
+                              docs.where(~held_out("doc_id")))
     return found.withColumn("lang", F.coalesce("_lang", "lang_pred")).select(*docs.columns)
 
 

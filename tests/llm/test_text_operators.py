@@ -314,3 +314,12 @@ def test_pipeline_stages(spark, docs, tmp_path):
     assert left["near_duplicates"][7] == 1 and not {300, 301} & left["near_duplicates"].keys()
     assert 8 not in left["benchmark"] and left["benchmark"].keys() >= set(range(120)) - {8}
     assert corpus_pipeline.run(spark, folder).count() > 0
+
+
+def test_texts_stay_without_any_known_language(spark, docs, tmp_path):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_languages(spark, unlabelled, str(tmp_path))
+    expected = docs.where(F.col("text").rlike(r"\p{L}"))
+    assert (Counter(r.doc_id for r in kept.select("doc_id").collect())
+            == Counter(r.doc_id for r in expected.select("doc_id").collect()))
+    assert not {400, 401, 402, 405} & {r.doc_id for r in kept.select("doc_id").collect()}
