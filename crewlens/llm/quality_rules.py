@@ -2,8 +2,8 @@
 
 Fixed cutoffs for symbols, word length or repeated lines fit one corpus only.
 Here every language and source has its own: quantile sketches of each measure are
-built next to the data, merged upwards for groups with few rows, and turned into
-bounds that are joined back to the documents.  All of it runs as Spark's own
+built next to the data, mixed with those of wider groups the more the fewer rows there are, and turned
+into bounds that are joined back to the documents.  All of it runs as Spark's own
 expressions.
 """
 
@@ -18,13 +18,16 @@ from crewlens.llm.common import staged
 REPEAT_WINDOW = 8
 #: Base rules: fewest words, and the largest share of words in repeated windows.
 LEAST_WORDS, MOST_REPEATED = 20, 0.30
-#: Rows that a group needs for bounds of its own.
-LEAST_ROWS = 100
+#: Rows of its own at which a group counts as much as the wider group around it.
+EVEN_ROWS = 25
 #: Interquartile ranges allowed beyond the outer quartiles.
 REACH = 3.0
 #: Measures, each with the least distance to its quartiles that is never held against a document.
 MEASURES = {"symbols_per_word": 0.25, "chars_per_word": 2.0, "dup_line_share": 0.30}
 
+#: Measures that depend on how a language is written; other languages say nothing about them.
+OF_LANGUAGE = frozenset(["chars_per_word"])
+
 _SPACE = r"\x20\x09-\x0D"
 
 
@@ -76,17 +79,37 @@ def text_measures(docs: DataFrame, text_col: str) -> DataFrame:
             .drop("_words", "_lines"))
 
 
-def _bounds(measured: DataFrame, keys: list[str]) -> DataFrame:
-    """Lower and upper bound of each measure per group, from merged quantile sketches."""
+def _quartiles(measured: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Rows and outer quartiles of each measure per group, from merged quantile sketches, as struct ``name``."""
     merged = measured.groupBy(*keys).agg(
         F.sum("rows").alias("rows"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES])
-    bounds = []
-    for measure, slack in MEASURES.items():
-        low = F.kll_sketch_get_quantile_double(measure, F.lit(0.25))
-        high = F.kll_sketch_get_quantile_double(measure, F.lit(0.75))
-        reach = F.greatest(REACH * (high - low), F.lit(slack))
-        bounds.append(F.struct((low - reach).alias("low"), (high + reach).alias("high")).alias(measure))
-    return merged.where(F.col("rows") >= LEAST_ROWS).select(*keys, F.struct(*bounds).alias("bounds"))
+    quartiles = [F.struct(F.kll_sketch_get_quantile_double(m, F.lit(0.25)).alias("low"),
+                          F.kll_sketch_get_quantile_double(m, F.lit(0.75)).alias("high")).alias(m) for m in MEASURES]
+    return merged.where(F.col("rows") > 0).select(*keys, F.struct("rows", *quartiles).alias(name))
+
+
+def _bounds(measure: str, everything: dict) -> Column:
+    """Lower and upper bound of a measure for a group, from the quartiles in ``own`` and ``wider``.
+
+    Few rows draw the quartiles towards those of the wider group and let more
+    distance pass; both effects fade steadily as the group grows.
+    """
+    own_rows, wider_rows = F.col("own.rows"), F.col("wider.rows")
+
+    def mixed(inner: Column, outer: Column, rows: Column) -> Column:
+        return (rows * inner + EVEN_ROWS * outer) / (rows + EVEN_ROWS)
+
+    quartiles = []
+    for end in ("low", "high"):
+        wider = F.col("wider")[measure][end]
+        if measure not in OF_LANGUAGE:
+            wider = mixed(wider, F.lit(everything[measure][end]), wider_rows)
+        quartiles.append(mixed(F.col("own")[measure][end], wider, own_rows))
+    low, high = quartiles
+    widest_rows = wider_rows if measure in OF_LANGUAGE else F.lit(everything["rows"])
+    few = 1 + EVEN_ROWS / (own_rows + EVEN_ROWS) + EVEN_ROWS / widest_rows
+    reach = few * F.greatest(REACH * (high - low), F.lit(MEASURES[measure]))
+    return F.struct((low - reach).alias("low"), (high + reach).alias("high")).alias(measure)
 
 
 def adaptive_quality(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -95,9 +118,9 @@ def adaptive_quality(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id
 
     Returns the id, language, source, the counts, ``base_failed`` and ``kept``.
     A document fails if a measure lies more than three interquartile ranges (and
-    a fixed least distance) outside the quartiles of its group.  Groups with few
-    rows use the bounds of their language, then those of all documents, and none
-    if there are too few rows at all.  Null languages and sources form groups of
+    a fixed least distance) outside the quartiles of its group.  The fewer rows a
+    group has, the more its language and all documents count, and the wider the
+    bounds are; word lengths are compared within a language only.  Null languages and sources form groups of
     their own; repeated rows are judged alike.
     """
     counted = text_measures(docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"),
@@ -113,15 +136,14 @@ def adaptive_quality(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id
 
     sketches = staged(spark, counted.where(~F.col("base_failed")).groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("rows"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]), "sketches")
-    own = _bounds(sketches, ["lang", "source"]).withColumnRenamed("bounds", "own")
-    wider = _bounds(sketches, ["lang"]).withColumnRenamed("bounds", "wider")
-    of_all = _bounds(sketches, []).select("bounds.*").first()  # one row, or none if there are too few documents
-    widest = (F.struct(*[F.struct(F.lit(b["low"]).alias("low"), F.lit(b["high"]).alias("high")).alias(m)
-                         for m, b in of_all.asDict().items()]) if of_all else F.lit(None))
-    groups = (sketches.select("lang", "source").alias("g")
-              .join(own.alias("o"), F.expr("g.lang <=> o.lang and g.source <=> o.source"), "left")
-              .join(wider.alias("w"), F.expr("g.lang <=> w.lang"), "left")
-              .select("g.lang", "g.source", F.coalesce("own", "wider", widest).alias("bounds")))
+    everything = _quartiles(sketches, [], "all").first()  # one row, or none if no document passes the base rules
+    groups = (_quartiles(sketches, ["lang", "source"], "own").alias("o")
+              .join(_quartiles(sketches, ["lang"], "wider").alias("w"), F.expr("o.lang <=> w.lang"))
+              .select("o.lang", "o.source", "own", "wider"))
+    bounds = ([_bounds(m, everything["all"].asDict(recursive=True)) for m in MEASURES] if everything else
+              [F.struct(F.lit(None).cast("double").alias("low"), F.lit(None).cast("double").alias("high")).alias(m)
+               for m in MEASURES])
+    groups = groups.select("lang", "source", F.struct(*bounds).alias("bounds"))
     inside = F.lit(True)
     for measure in MEASURES:
         bound = F.col("bounds")[measure]

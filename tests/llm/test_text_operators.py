@@ -186,6 +186,18 @@ def test_quality_counts_match_brute_force(spark, docs, rows):
     assert adaptive_quality(spark, docs.limit(0)).count() == 0
 
 
+def test_quality_bounds_of_small_groups(spark):
+    """Made-up texts: a language with few blanks among many others, and a small table with one text full of signs."""
+    many = [(k, prose(k, 60), "en", "s0", 1) for k in range(150)]
+    long_words = [(200 + k, " ".join(prose(300 + 40 * k + i, 9 + i % 3).replace(" ", "") for i in range(30)), "th", "s0", 1)
+                  for k in range(5)]
+    kept = {r.doc_id: r.kept for r in adaptive_quality(spark, spark.createDataFrame(many + long_words, SCHEMA)).collect()}
+    assert all(kept.values())
+    signs = (500, " ".join(w + "###" for w in prose(3, 60).split()), "en", "s0", 1)
+    kept = {r.doc_id: r.kept for r in adaptive_quality(spark, spark.createDataFrame([*many[:12], signs], SCHEMA)).collect()}
+    assert kept == {**dict.fromkeys(range(12), True), 500: False}
+
+
 def test_shards_have_equal_bytes_and_gapless_slots(spark):
     texts = [(k, prose(k % 300, 30 + k % 50), "en", "hot" if k % 3 else f"s{k % 7}") for k in range(3000)]
     table = spark.createDataFrame([*texts, (None, None, None, None)], "doc_id long, text string, lang string, source string")
