@@ -119,9 +119,9 @@ def _latest_paid(lines: DataFrame) -> DataFrame:
             .agg(F.max("requested_at").alias("latest_paid_invoice")))
 
 
-def _on_project(memberships: DataFrame, project_id: int | None) -> DataFrame:
-    """Memberships of one project, or of all."""
-    return memberships if project_id is None else memberships.where(F.col("project_id") == project_id)
+def _on_project(rows: DataFrame, project_id: int | None) -> DataFrame:
+    """Rows of one project, or of all."""
+    return rows if project_id is None else rows.where(F.col("project_id") == project_id)
 
 
 def registration_processes(processes: DataFrame, memberships: DataFrame, contributors: DataFrame,
@@ -175,19 +175,18 @@ def _step_seconds(lag_keys: list[str]) -> tuple[Column, Column]:
 
 
 def quiz_attempts(attempts: DataFrame, resources: DataFrame, memberships: DataFrame,
-                  project_id: int) -> DataFrame:
-    """Attempts on the project's qualification quizzes, numbered per user and quiz.
+                  project_id: int | None = None) -> DataFrame:
+    """Attempts on qualification quizzes (of ``project_id``, if given), numbered per user, quiz and project.
 
     ``attempts``: quiz_id, user_id, status, result, score, date_created,
     date_updated; ``resources``: quiz_id, project_id, usage_type.
     """
-    quizzes = (resources.where((F.col("project_id") == project_id)
-                               & (F.col("usage_type") == "QUALIFICATION"))
+    quizzes = (_on_project(resources, project_id).where(F.col("usage_type") == "QUALIFICATION")
                .select("quiz_id", "project_id").distinct())
-    locale = (memberships.where(F.col("project_id") == project_id)
+    locale = (_on_project(memberships, project_id)
               .groupBy("user_id", "project_id")
               .agg(F.max_by("locale_id", F.struct("date_created", "id")).alias("locale_id")))
-    w = Window.partitionBy("quiz_id", "user_id").orderBy("date_created", "date_updated")
+    w = Window.partitionBy("quiz_id", "project_id", "user_id").orderBy("date_created", "date_updated")
     return (attempts.join(quizzes, on="quiz_id", how="inner")
             .join(locale, on=["user_id", "project_id"], how="left")
             .select("quiz_id", "user_id", "project_id", "locale_id", "status", "result", "score",

@@ -145,6 +145,20 @@ def test_quiz_attempts_numbered(spark):
     assert got == [("FAIL", 1, 5), ("PASS", 2, 5)]
 
 
+def test_quiz_attempts_of_all_projects(spark):
+    attempts = spark.createDataFrame(
+        [(900, 1, "DONE", "FAIL", 40.0, D(2024, 1, 2), D(2024, 1, 2)),
+         (900, 1, "DONE", "PASS", 90.0, D(2024, 1, 3), D(2024, 1, 3)),
+         (902, 1, "DONE", "PASS", 90.0, D(2024, 1, 3), D(2024, 1, 3))],
+        "quiz_id bigint, user_id bigint, status string, result string, score double, "
+        "date_created timestamp_ntz, date_updated timestamp_ntz")
+    resources = spark.createDataFrame([(900, 1, "QUALIFICATION"), (900, 2, "QUALIFICATION"), (902, 2, "QUALIFICATION")],
+                                      "quiz_id bigint, project_id bigint, usage_type string")
+    got = sorted((r["project_id"], r["quiz_id"], r["attempt_number"]) for r in
+                 onboarding.quiz_attempts(attempts, resources, _memberships(spark)).collect())
+    assert got == [(1, 900, 1), (1, 900, 2), (2, 900, 1), (2, 900, 2), (2, 902, 1)]
+
+
 def test_dim_quiz_direct_item_and_empty(spark):
     quizzes = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C")], "id bigint, title string")
     items = spark.createDataFrame([(20, 2), (30, 3)], "id bigint, quiz_id bigint")
