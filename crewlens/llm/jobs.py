@@ -16,6 +16,7 @@ from crewlens.llm.ngram_join import ngram_jaccard_join
 from crewlens.llm.packing import pack_sequences
 from crewlens.llm.quality_rules import adaptive_quality
 from crewlens.llm.secret_scan import scan_secrets
+from crewlens.llm.token_files import read_tokens, write_tokens
 from crewlens.llm.toxicity import score_toxicity
 from crewlens.llm.warc import read_warc, write_warc
 from crewlens.session import new_work_dir
@@ -102,3 +103,10 @@ def document_toxicity(spark: SparkSession, tables_dir: str, per_label: int = 800
     return score_toxicity(docs, sample).select(
         "doc_id", F.coalesce(held_out("doc_id"), F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
+
+
+def tokenized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of all documents to files and list the documents read back from them."""
+    path = new_work_dir(spark, "tokens")
+    write_tokens(read_table(spark, tables_dir, "documents"), path, vocabulary_file("word_bpe_49k.json"))
+    return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
