@@ -19,6 +19,7 @@ from crewlens.llm.secret_scan import scan_secrets
 from crewlens.llm.token_files import read_tokens, write_tokens
 from crewlens.llm.toxicity import score_toxicity
 from crewlens.llm.warc import read_warc, write_warc
+from crewlens.llm.whitening import whiten
 from crewlens.session import new_work_dir
 from crewlens.sources.tables import read_table
 
@@ -110,3 +111,12 @@ def tokenized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_dir(spark, "tokens")
     write_tokens(read_table(spark, tables_dir, "documents"), path, vocabulary_file("word_bpe_49k.json"))
     return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First four whitened components of every embedding, one row for each."""
+    found = whiten(spark, read_table(spark, tables_dir, "embeddings"), components=4)
+    return found.select("vec_id", "n", F.col("deviation").cast("long").alias("deviation"), "identity_error",
+                        F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "one")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "one.whitened", "one.explained",
+        "identity_error")
