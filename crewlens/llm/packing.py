@@ -31,6 +31,14 @@ POOL = 20_000
 # Where a blank is certain to start a new token.
 _WORD_START = re.compile(r"(?= [!-~]| \w)")
 _BEYOND_LATIN = re.compile("[^\x00-\u024f]")
+# Ranks are applied by a pattern that gives up on longer runs of white space.
+_MOST_BLANKS = 50_000
+_LONG_BLANKS = re.compile(rf"(?<!\s)\s{{{_MOST_BLANKS}}}")
+
+
+def _needs_file(text: str) -> bool:
+    """Whether a text has to be encoded by the vocabulary file itself."""
+    return bool(_BEYOND_LATIN.search(text) or len(text) >= _MOST_BLANKS and _LONG_BLANKS.search(text))
 
 
 class TextEncoder:
@@ -40,7 +48,8 @@ class TextEncoder:
     ranks (``.tiktoken`` beside the ``.json`` file, where there is one), which
     gives the same ids several times faster.  Byte-level vocabularies never merge
     across a blank that precedes a visible character, so other text is cut there
-    and only the words with other characters take the slow way.
+    and only the words with other characters, or with very long runs of white
+    space behind them, take the slow way.
     """
 
     _loaded: dict[str, "TextEncoder"] = {}
@@ -65,10 +74,10 @@ class TextEncoder:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode(self, text: str) -> bytes:
-        if not _BEYOND_LATIN.search(text):
+        if not _needs_file(text):
             return array("I", self.plain(text)).tobytes()
         ids = array("I")
-        for other, words in groupby(_WORD_START.split(text), lambda w: bool(_BEYOND_LATIN.search(w))):
+        for other, words in groupby(_WORD_START.split(text), _needs_file):
             ids.extend((self._any if other else self.plain)("".join(words)))
         return ids.tobytes()
 
