@@ -40,6 +40,8 @@ BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody tfoot thead tr ul "
     "caption".split())
+#: Those of the names that the head of an article has, too.
+HEAD_NAMES = frozenset("banner header masthead".split())
 #: Elements without content or end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that mark the content of a page by themselves; no region crosses their edges.
@@ -59,7 +61,11 @@ _RAW_END = {name: re.compile(rf"</{name}(?=[\s/>]|$)", re.IGNORECASE) for name i
 
 @dataclass(slots=True)
 class Element:
-    """An element of a page; ``hidden`` tells boilerplate, ``faint`` counts names like boilerplate, its own included."""
+    """An element of a page.
+
+    ``hidden`` tells boilerplate, ``faint`` counts names like boilerplate, its own
+    included, and ``apart`` tells that its own name sets it apart even within an article.
+    """
 
     name: str
     parent: Element | None
@@ -67,6 +73,7 @@ class Element:
     faint: int = 0
     labelled: bool = False
     holds_content: bool = False
+    apart: bool = False
 
 
 class Piece(NamedTuple):
@@ -77,16 +84,17 @@ class Piece(NamedTuple):
     element: Element
 
 
-def _named_like_boilerplate(name: str, attributes: str) -> bool:
+def _boilerplate_names(name: str, attributes: str) -> frozenset[str]:
     if not attributes or name in ("html", "body") or name in CONTENT and "comment" not in attributes.lower():
-        return False
+        return frozenset()
     words = " ".join(["".join(m) for m in _NAMES.findall(attributes)]).lower()
-    return bool(words) and not BOILERPLATE_NAMES.isdisjoint(re.split(r"[^a-z]+", words))
+    return BOILERPLATE_NAMES.intersection(re.split(r"[^a-z]+", words)) if words else frozenset()
 
 
 def _opened(name: str, attributes: str, parent: Element) -> Element:
+    names = _boilerplate_names(name, attributes)
     element = Element(name, parent, name in BOILERPLATE or name == "header" and not parent.labelled,
-                      _named_like_boilerplate(name, attributes), parent.labelled or name in CONTENT)
+                      bool(names), parent.labelled or name in CONTENT, apart=not names <= HEAD_NAMES)
     if name in CONTENT:
         above = parent
         while above and not above.holds_content:
@@ -113,6 +121,7 @@ def pieces(page: str) -> list[Piece]:
     found: list[Piece] = []
     page_itself = Element("", None)
     elements, stack = [page_itself], [page_itself]  # all, and the open ones
+    open_names: Counter[str] = Counter()
     at, length = 0, len(page)
     while at < length:
         begin = page.find("<", at)
@@ -139,19 +148,20 @@ def pieces(page: str) -> list[Piece]:
         closing, name, attributes = tag[1], tag[2].lower(), tag[3]
         if closing:  # a tag belongs to its own element
             found.append(Piece(name, "", stack[-1]))
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].name == name:
-                    del stack[depth:]
+            while open_names[name]:
+                open_names[stack[-1].name] -= 1
+                if stack.pop().name == name:
                     break
             continue
         if name in ("p", "li") and stack[-1].name == name:
-            stack.pop()  # these end where the next one begins
+            open_names[stack.pop().name] -= 1  # these end where the next one begins
         if name in RAW and not attributes.endswith("/"):
             end = _RAW_END[name].search(page, at)
             at = end.start() if end else length
         elif name not in RAW and name not in VOID:
             stack.append(_opened(name, attributes, stack[-1]))
             elements.append(stack[-1])
+            open_names[name] += 1
         found.append(Piece(name, "", stack[-1]))
     _settle(elements)
     return found
@@ -183,39 +193,34 @@ def _widened(found: list[Piece], region: tuple[int, int]) -> list[Piece]:
     """The pieces of a region and of the article, main element or else container around it.
 
     A container needs most of the region's words; without one the region stays as
-    it is.  Elements in it that are named like boilerplate are added only if the
-    region reaches into them.
+    it is.  Elements in it that are named like comments, adverts and the like are
+    left out unless they hold most of the region's words themselves.
     """
-    chosen = found[slice(*region)]
-    texts = [(p.element, len(p.text.split())) for p in chosen if not p.name and not p.element.hidden]
+    elements = list({id(p.element): p.element for p in found}.values())  # outer ones first
     words: Counter[int] = Counter()
-    for element, count in texts:
-        for e in _outwards(element) if count else ():
-            words[id(e)] += count
-    total = sum(count for _, count in texts)
-    middle, before = None, 0  # the element of the middle word: whatever holds most words holds this one
-    for middle, count in texts:
-        before += count
-        if 2 * before >= total:
-            break
+    for piece in found[slice(*region)]:
+        if not piece.name and not piece.element.hidden:
+            words[id(piece.element)] += len(piece.text.split())
+    total = words.total()
+    for e in reversed(elements):
+        words[id(e.parent)] += words[id(e)]
+
+    def most(e: Element) -> bool:
+        return 2 * words[id(e)] > total
+
+    middle = next((e for e in reversed(elements) if most(e)), None)  # the innermost: the others are around it
     around = list(_outwards(middle))
     marked = [e for e in around if e.name == "article"] or [e for e in around if e.name == "main"]
-    holder = marked[-1] if marked else next(
-        (e for e in around if e.name in CONTAINERS and 2 * words[id(e)] > total), None)
-    if not holder:
-        return chosen
-
-    def belongs(element: Element) -> bool:
-        named = None  # the outermost element within the holder that is named like boilerplate
-        for e in _outwards(element):
-            if e is holder:
-                return bool(marked) or named is None or id(named) in words
-            if e.faint > holder.faint:
-                named = e
-        return False
-
-    added = {id(e): belongs(e) for e in {id(p.element): p.element for p in found}.values()}
-    return [p for k, p in enumerate(found) if region[0] <= k < region[1] or added[id(p.element)]]
+    holder = marked[-1] if marked else next((e for e in around if e.name in CONTAINERS), None)
+
+    inside, left_out = {id(None): False}, {id(None): False}
+    for e in elements:
+        above = id(e.parent) if id(e.parent) in inside else id(None)
+        inside[id(e)] = e is holder or inside[above]
+        left_out[id(e)] = left_out[above] or inside[above] and not most(e) and (
+            e.apart or not marked and e.faint > holder.faint and not words[id(e)])
+    return [p for k, p in enumerate(found) if not left_out[id(p.element)]
+            and (region[0] <= k < region[1] or inside[id(p.element)])]
 
 
 def main_text(page: str, weights: dict[str, float]) -> str:
