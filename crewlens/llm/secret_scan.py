@@ -39,7 +39,7 @@ DIGEST_LENGTHS = (32, 40, 56, 64, 96, 128)
 
 def is_random(text: str, encode) -> bool:
     """Whether a string of key characters looks random and is no known digest or identifier."""
-    if not (re.search(r"\d", text) and re.search(r"[A-Za-z]", text)) or _UUID.fullmatch(text):
+    if not re.search(r"[A-Za-z]", text) or _UUID.fullmatch(text):
         return False
     if len(text) in DIGEST_LENGTHS and _DIGEST.fullmatch(text):
         return False
@@ -85,14 +85,19 @@ def find_secrets(text: str, encode) -> list[tuple[int, int, int]]:
     if max(map(len, text.split()), default=0) >= LEAST_LENGTH:
         spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
         spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-        known = sorted([(a, b) for a, _, b in spans] + [m.span() for m in _UUID.finditer(text)])
+        known = sorted([(a, b) for a, _, b in spans] + [m.span() for m in _UUID.finditer(text)], reverse=True)
+        done = 0  # end of the known spans passed so far
         for m in _LONG.finditer(text):
             if m.end() - m.start() < LEAST_LENGTH:
                 continue
-            at = m.start()
-            for a, b in [*[k for k in known if k[0] < m.end() and m.start() < k[1]], (m.end(), m.end())]:
-                spans += [(at + x, 3, at + y) for x, y in random_parts(text[at:max(a, at)], encode)]
-                at = max(at, b)
+            at = max(m.start(), min(done, m.end()))
+            while known and known[-1][0] < m.end():
+                a, b = known.pop()
+                if a > at:
+                    spans += [(at + x, 3, at + y) for x, y in random_parts(text[at:a], encode)]
+                done = max(done, b)
+                at = max(at, min(b, m.end()))
+            spans += [(at + x, 3, at + y) for x, y in random_parts(text[at:m.end()], encode)]
     return sorted(spans)
 
 
