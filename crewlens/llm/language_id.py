@@ -8,7 +8,6 @@ labelled texts; every window of every text takes part in a prediction.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,7 +26,6 @@ FILTERS = 12
 BATCH = 32
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 #: Bytes of ASCII that are no letters count as blanks, so digits and signs say nothing.
 _CODES = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)], np.uint8)
 
@@ -152,11 +150,11 @@ def labelled_sample(docs: DataFrame, key: str, label: str, per_label: int, most_
 
 
 def identify_language(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      lang_col: str = "lang", per_language: int = 300, most_languages: int = 200) -> DataFrame:
+                      lang_col: str = "lang", per_language: int = 300, most_languages: int = 8000) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to every document.
 
     The network learns from about ``per_language`` texts of ``labelled`` for each
-    of its ``most_languages`` commonest languages.  Predictions read the text only.
+    language, of which there may be ``most_languages``, more than are written.  Predictions read the text only.
     A null text, or one without any letter, is ``und`` with score 0, and so is
     everything if there are no labelled texts.  Columns named like the added ones are replaced.
     """
@@ -172,7 +170,7 @@ def identify_language(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_i
         for batch in batches:
             for part in slices(batch, text_col):
                 texts = part.column(text_col).to_pylist()
-                known = np.array([bool(t and _LETTER.search(t)) for t in texts], bool)
+                known = np.array([bool(t) and any(map(str.isalpha, t)) for t in texts], bool)
                 labels, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
                 if net and known.any():
                     windows, rows = text_windows(part.column(text_col).fill_null(""))
