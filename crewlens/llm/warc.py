@@ -2,7 +2,7 @@
 
 Every record is a gzip member of its own.  A reader cannot know from a few bytes
 whether a member begins there or whether a payload merely holds the same bytes,
-so tasks report every candidate together with the offset at which its successor
+so every candidate is noted together with the offset at which its successor
 would begin.  Pointer jumping from the start of each file then keeps exactly the
 records on the chain.  Pages with equal payloads are stored once; the others
 become revisit records.
@@ -16,7 +16,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,21 +78,27 @@ def write_warc(pages: DataFrame, path: str, date: str, id_col: str = "page_id",
      .write.option("lineSep", "\0").option("maxRecordsPerFile", 1).text(path))
 
 
-def candidates(archive: bytes) -> Iterator[tuple[int, int, bytes]]:
-    """Places where a record seems to begin: offset, offset of its successor, content."""
+def _unpacked(archive: bytes, at: int) -> tuple[int, bytes] | None:
+    """End and content of the gzip member at ``at``, if it is one and its content begins like a record."""
+    unpacker, content, end = zlib.decompressobj(31), [], at
+    try:
+        while not unpacker.eof and end < len(archive):  # in steps: what is left over gets copied
+            content.append(unpacker.decompress(archive[end:end + _STEP]))
+            end = min(end + _STEP, len(archive))
+            if not content[0].startswith(b"WARC/"[:len(content[0])]):
+                return None
+    except zlib.error:
+        return None
+    found = b"".join(content)
+    return (end - len(unpacker.unused_data), found) if unpacker.eof and found.startswith(b"WARC/") else None
+
+
+def candidates(archive: bytes) -> Iterator[tuple[int, int]]:
+    """Places where a record seems to begin, each with the offset of its successor."""
     at = archive.find(_MEMBER)
     while at >= 0:
-        unpacker, content, end = zlib.decompressobj(31), [], at
-        try:
-            while not unpacker.eof and end < len(archive):  # in steps: what is left over gets copied
-                content.append(unpacker.decompress(archive[end:end + _STEP]))
-                end = min(end + _STEP, len(archive))
-                if not content[0].startswith(b"WARC/"[:len(content[0])]):
-                    break
-            if unpacker.eof and b"".join(content).startswith(b"WARC/"):
-                yield at, end - len(unpacker.unused_data), b"".join(content)
-        except zlib.error:
-            pass
+        if found := _unpacked(archive, at):
+            yield at, found[0]
         at = archive.find(_MEMBER, at + 1)
 
 
@@ -120,18 +125,32 @@ def _header(lines: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in pairs}
 
 
+def _number(text: str | None) -> int | None:
+    return int(text) if text and text.isdecimal() else None
+
+
+def _digest(label: str) -> str | None:
+    """Hexadecimal form of a labelled base32 digest."""
+    try:
+        return base64.b32decode(label.partition(":")[2]).hex() or None
+    except ValueError:
+        return None
+
+
 def _parsed(content: bytes) -> tuple:
     """Type, page, uri, referred page, payload length, payload digest in hex, payload."""
     head, _, rest = content.partition(b"\r\n\r\n")
     fields = _header(head)
-    http, _, payload = rest[:int(fields["content-length"])].partition(b"\r\n\r\n")
-    revisit = fields["warc-type"] == "revisit"
-    digest = (base64.b32decode(fields["warc-payload-digest"].partition(":")[2]).hex() if revisit
-              else hashlib.sha1(payload).hexdigest())
-    length = int(_header(http)["content-length"]) if revisit else len(payload)
+    payload, http = rest[:_number(fields.get("content-length"))], b""
+    if fields.get("content-type", "").startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+    if fields.get("warc-type") == "revisit":
+        digest, length = _digest(fields.get("warc-payload-digest", "")), _number(_header(http).get("content-length"))
+    else:
+        digest, length = hashlib.sha1(payload).hexdigest(), len(payload)
     page, other = [fields.get(n, "").removeprefix("<urn:page:").removesuffix(">") or None
                    for n in ("warc-record-id", "warc-refers-to")]
-    return fields["warc-type"], page, fields.get("warc-target-uri"), other, length, digest, payload
+    return fields.get("warc-type"), page, fields.get("warc-target-uri"), other, length, digest, payload
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -140,33 +159,30 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     Columns: ``file``, ``offset``, ``record_type``, ``page``, ``uri``, ``refers_to``,
     ``payload_bytes``, ``payload_digest`` (hexadecimal SHA-1) and ``payload``
     (empty for revisits, whose length and digest are those of the full payload).
+    Fields that a record lacks are null.  A task holds one archive as a whole, which
+    must be smaller than 2 GB, and unpacks the records on its chain one at a time.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
     names = ["record_type", "page", "uri", "refers_to", "payload_bytes", "payload_digest", "payload"]
     kinds = [pa.string(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.binary()]
 
-    def links(batches: Iterator[pa.RecordBatch], parse: bool) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch.column("path"), batch.column("content")):
-                found = list(candidates(content.as_py()))
-                columns = {"file": pa.array([name.as_py()] * len(found), pa.string()),
-                           "offset": pa.array([f[0] for f in found], pa.int64())}
-                if parse:
-                    rows = list(zip(*[_parsed(f[2]) for f in found])) or [()] * len(names)
-                    columns |= {n: pa.array(r, k) for n, r, k in zip(names, rows, kinds)}
-                else:
-                    columns["successor"] = pa.array([f[1] for f in found], pa.int64())
-                yield pa.record_batch(columns)
-
-    def chain(found: pd.DataFrame) -> pd.DataFrame:
-        return found.loc[on_chain(found["offset"].to_numpy(), found["successor"].to_numpy()), ["file", "offset"]]
-
-    chained = (files.mapInArrow(lambda b: links(b, False), "file string, offset long, successor long")
-               .groupBy("file").applyInPandas(chain, "file string, offset long"))
-    records = files.mapInArrow(
-        lambda b: links(b, True), "file string, offset long, record_type string, page string, uri string, "
-        "refers_to string, payload_bytes long, payload_digest string, payload binary")
-    return records.join(chained, ["file", "offset"])
+                archive = content.as_py()
+                links = np.array(list(candidates(archive)), np.int64).reshape(-1, 2)
+                offsets = links[on_chain(links[:, 0], links[:, 1]), 0].tolist()
+                rows, size = [], 0
+                for k, at in enumerate(offsets, 1):
+                    rows.append((name.as_py(), at, *_parsed(_unpacked(archive, at)[1])))
+                    size += len(rows[-1][-1])
+                    if size >= ARCHIVE_BYTES or k == len(offsets):
+                        yield pa.record_batch([pa.array(c, t) for c, t in zip(
+                            zip(*rows), [pa.string(), pa.int64(), *kinds])], names=["file", "offset", *names])
+                        rows, size = [], 0
+
+    return (spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(
+        run, "file string, offset long, record_type string, page string, uri string, refers_to string, "
+             "payload_bytes long, payload_digest string, payload binary"))
 
 
 __all__ = ["candidates", "on_chain", "read_warc", "write_warc"]
