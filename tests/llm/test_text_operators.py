@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from crewlens.llm import html_text, jobs, language_id, packing, toxicity, warc
+from crewlens.llm import decontaminate, html_text, jobs, language_id, packing, toxicity, warc
 from crewlens.llm.decontaminate import align, find_leaks
 from crewlens.llm.kd_sharding import shard_documents
 from crewlens.llm.ngram_join import least_matches, ngram_jaccard_join
@@ -237,6 +237,27 @@ def test_leaks_are_found_however_often_they_are_copied(spark):
     assert {r.doc_id: r.similarity for r in found} == {**dict.fromkeys(range(12), 0.8), 50: 1.0}
 
 
+def test_common_phrases_tie_nothing_and_edited_copies_are_found(spark):
+    phrase = "which of the following is right"
+    items = [(k, f"{phrase} {prose(7000 + k, 30)}") for k in range(40)] + [(90, "Yes, quite so"), (91, "why?")]
+    rng, texts = random.Random(3), [(1000, f"{prose(1, 30)} {phrase} {prose(2, 30)}"), (1001, "he said yes quite so then"),
+                                    (1002, "yes, quite")]
+    for k, text in items[:40]:
+        for copy in range(5):
+            words = [w if rng.random() > 0.12 else rng.choice(["changed", "", "two words"]) for w in text.split()]
+            texts.append((10 * k + copy, f"{prose(k, 20)} {' '.join(words)} {prose(k + 50, 20)}"))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(spark, docs, bench.unionAll(bench)).collect()}
+    edited = {(doc, doc // 10) for doc, _ in texts if doc < 1000}
+    assert len(found & edited) >= 0.97 * len(edited)
+    assert found - edited == {(1001, 90)}
+    words = bench.select(F.col("item_id").alias("item"), "text").mapInArrow(
+        decontaminate._item_words, "item long, item_words binary, length long, grams array<long>")
+    held = decontaminate.rare_seeds(words).groupBy("gram").count().agg(F.max("count")).first()[0]
+    assert held <= decontaminate.RARE
+
+
 def test_secrets(spark):
     key = "q7Xv9LzT2mKp4RwB8sNd3HfG"
     digest = hashlib.sha1(b"x").hexdigest()
@@ -290,6 +311,11 @@ def test_warc_round_trip(spark, tmp_path):
     assert len(places) == 4
     chained = warc.on_chain(np.array([p[0] for p in places]), np.array([p[1] for p in places]))
     assert [p[0] for p, on in zip(places, chained) if on] == [0, len(outer)]
+    (tmp_path / "foreign").mkdir()
+    (tmp_path / "foreign" / "a.warc.gz").write_bytes(outer + outer)
+    assert [r.offset for r in warc.read_warc(spark, str(tmp_path / "foreign")).collect()] == [0, len(outer)]
+    warc.write_warc(pages.limit(0), str(tmp_path / "none"), "2025-01-01T00:00:00Z")
+    assert warc.read_warc(spark, str(tmp_path / "none")).count() == 0
 
 
 def test_language_of_held_out_texts(spark, docs):
