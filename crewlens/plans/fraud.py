@@ -17,7 +17,7 @@ from crewlens.functions.numbers import haversine, width_bucket
 from crewlens.operators.tables import date_spine_between, deduplicate, lag_within
 from crewlens.plans.common import DEFAULT_AS_OF, MALICIOUS
 from crewlens.session import new_work_dir
-from crewlens.sources.loads import KeyedTable
+from crewlens.sources.loads import read_loads, upsert_load
 from crewlens.sources.tables import Tables
 
 IP_QUALITY_COLUMNS = [
@@ -64,10 +64,10 @@ def ingest_ip_quality(spark: SparkSession, raw: DataFrame, history_root: str,
                       as_of=DEFAULT_AS_OF) -> DataFrame:
     """Upsert the feed into the history table and return the history.
 
-    The load adds the batch's rows and then switches readers to them, so a failed
+    The batch becomes a new partition once it is complete, so a failed
     run leaves the previous history intact; rerunning the same batch changes nothing.
     """
-    return KeyedTable(spark, history_root, ["id"]).merge(ip_quality_batch(raw, as_of))
+    return upsert_load(spark, history_root, ip_quality_batch(raw, as_of), ["id"])
 
 
 # --- logins ------------------------------------------------------------------------
@@ -267,7 +267,7 @@ def current_ip_quality(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
     one, else the feed reduced to its latest delivery per id (the same rows a
     load into an empty history holds)."""
     if history_root:
-        return KeyedTable(spark, history_root, ["id"]).read()
+        return read_loads(spark, history_root, ["id"])
     return ip_quality_batch(Tables(spark, tables_dir).ip_quality, as_of)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewlens.functions.dates import boundary_diff, ts_literal
-from crewlens.plans.common import DEFAULT_AS_OF, STAFF_STATUSES
+from crewlens.plans.common import DEFAULT_AS_OF, STAFF_STATUSES, WORKING_STATUSES
 from crewlens.plans.invoicing import LINE_SOURCES, published_lines, shared_table
 from crewlens.sources.loads import VersionedTable, write_clustered
 from crewlens.sources.tables import Tables
@@ -23,7 +23,7 @@ from crewlens.sources.tables import Tables
 LIFECYCLE_SOURCES = (*LINE_SOURCES, "memberships", "access_changes", "activity_log")
 
 # Account status groups.
-WORKING = ("ACTIVE", "EXPRESS_ACTIVE")
+WORKING = WORKING_STATUSES
 PENDING = ("CONTRACT_PENDING", "EXPRESS_QUALIFYING", "IN_ACTIVATION_QUEUE", "PAYONEER_SETUP",
            "REJECTED")
 FORMER = ("REACTIVATION_REQUESTED", "EXPIRED", "SUSPENDED", "TERMINATED", "ARCHIVED")
@@ -109,17 +109,20 @@ def _log_dates(access_changes: DataFrame) -> DataFrame:
         F.max(F.when(s == "ACTIVE", F.col("date_created"))).alias("log_active"))
 
 
-def _last_logins(activity: DataFrame) -> DataFrame:
-    return (activity.where((F.col("type") == "LOGIN") & (F.col("login_result") == "SUCCESS")
-                           & F.col("user_id").isNotNull())
-            .groupBy("user_id").agg(F.max("date_created").alias("last_login_at")))
+def _last_activity(activity: DataFrame) -> DataFrame:
+    """Per user: the latest successful login and the latest action of any kind."""
+    login = (F.col("type") == "LOGIN") & (F.col("login_result") == "SUCCESS")
+    return activity.where("user_id is not null").groupBy("user_id").agg(
+        F.max(F.when(login, F.col("date_created"))).alias("last_login_at"),
+        F.max("date_created").alias("last_active_at"))
 
 
 def contributor_lifecycle(memberships: DataFrame, contributors: DataFrame,
                           access_changes: DataFrame, activity: DataFrame, lines: DataFrame,
                           as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per non-staff membership with a known country: cumulative 0/1 stage flags,
-    stage dates, first and last paid invoice and days since login and update.
+    stage dates, first and last paid invoice, and days since the contributor's last
+    action of any kind (``days_inactive``), last login and the membership's update.
 
     Applied and screened dates prefer the membership's columns, then the log's
     latest matching event; the active date prefers the log; the qualified date
@@ -136,7 +139,7 @@ def contributor_lifecycle(memberships: DataFrame, contributors: DataFrame,
     rows = (base.join(_log_dates(access_changes), on=["user_id", "project_id"], how="left")
             .join(paid, on=["user_id", "project_id", "locale_id"], how="left")
             .join(paid_any, on=["user_id", "project_id"], how="left")
-            .join(_last_logins(activity), on="user_id", how="left"))
+            .join(_last_activity(activity), on="user_id", how="left"))
     flags = [rule.flag().alias(rule.name) for rule in LIFECYCLE_RULES]
     out = rows.select(
         "membership_id", "user_id", "project_id", "locale_id", "country", "user_status",
@@ -146,7 +149,8 @@ def contributor_lifecycle(memberships: DataFrame, contributors: DataFrame,
         F.coalesce("application_date", "log_applied").alias("applied_date"),
         F.coalesce("screened_date", "log_screened").alias("screened_date"),
         F.coalesce("log_active", "m_active_date").alias("active_date"),
-        "log_active", "first_paid_at", "last_paid_at", "last_login_at",
+        "log_active", "first_paid_at", "last_paid_at", "last_login_at", "last_active_at",
+        boundary_diff("day", F.col("last_active_at"), run).alias("days_inactive"),
         boundary_diff("day", F.col("last_login_at"), run).alias("days_since_login"),
         boundary_diff("day", F.col("membership_updated_at"), run).alias("days_since_update"))
     return (out.withColumn("qualified_date", F.when(F.col("qualified") == 1,
@@ -156,15 +160,20 @@ def contributor_lifecycle(memberships: DataFrame, contributors: DataFrame,
 
 
 def stage_snapshot(memberships: DataFrame, contributors: DataFrame, access_changes: DataFrame,
-                   activity: DataFrame) -> DataFrame:
+                   status_changes: DataFrame, activity: DataFrame) -> DataFrame:
     """Per membership: exclusive current-stage flags, dates shown only up to the
     current stage, and the contributor's last successful login.
 
-    Rows at no stage (no stage date) are left out.
+    The ready date outlasts the stage: it is the latest time the membership became
+    active, for contributors whose account is or once was active by the account log.
+    Rows at no stage that were never ready are left out.
     """
     base = _membership_base(memberships, contributors)
+    once_active = (status_changes.where(F.col("type") == "ACTIVE").select("user_id").distinct()
+                   .withColumn("once_active", F.lit(True)))
     rows = (base.join(_log_dates(access_changes), on=["user_id", "project_id"], how="left")
-            .join(_last_logins(activity), on="user_id", how="left"))
+            .join(once_active, on="user_id", how="left")
+            .join(_last_activity(activity), on="user_id", how="left"))
     flags = rows.select("*", *[r.flag().alias(r.name) for r in SNAPSHOT_RULES])
     level = F.greatest(*[F.col(r.name) * (i + 1) for i, r in enumerate(SNAPSHOT_RULES)])
     gated = flags.withColumn("stage_level", level)
@@ -179,10 +188,11 @@ def stage_snapshot(memberships: DataFrame, contributors: DataFrame, access_chang
         upto(2, F.coalesce("application_date", "log_applied")).alias("applied_date"),
         upto(3, F.coalesce("screened_date", "log_screened")).alias("screened_date"),
         upto(4, F.col("log_active")).alias("qualified_date"),
-        F.when(F.col("stage_level") == 5, F.coalesce("log_active", "m_active_date"))
+        F.when(F.col("user_status").isin(*WORKING) | F.col("once_active"), F.coalesce(
+            "log_active", F.when(F.col("membership_status") == "ACTIVE", F.col("m_active_date"))))
         .alias("ready_date"),
         "last_login_at")
-    return out.where(F.col("registered_date").isNotNull())
+    return out.where("registered_date is not null or ready_date is not null")
 
 
 def conversion_times(lifecycle: DataFrame) -> DataFrame:
@@ -265,7 +275,7 @@ def published_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stage_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return stage_snapshot(t.memberships, t.contributors, t.access_changes, t.activity_log)
+    return stage_snapshot(t.memberships, t.contributors, t.access_changes, t.status_changes, t.activity_log)
 
 
 def conversion_times_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -306,8 +316,9 @@ base AS (
          MAX(date_created) FILTER (WHERE status = 'ACTIVE') AS log_active
   FROM access_changes GROUP BY ALL
 ), ll AS (
-  SELECT user_id, MAX(date_created) AS last_login_at FROM activity_log
-  WHERE type = 'LOGIN' AND login_result = 'SUCCESS' AND user_id IS NOT NULL GROUP BY 1
+  SELECT user_id, MAX(date_created) FILTER (WHERE type = 'LOGIN' AND login_result = 'SUCCESS') AS last_login_at,
+         MAX(date_created) AS last_active_at
+  FROM activity_log WHERE user_id IS NOT NULL GROUP BY 1
 )"""
 
 
@@ -330,7 +341,7 @@ paid AS (SELECT user_id, project_id, locale_id, MIN(requested_at) AS first_paid_
 paid_any AS (SELECT DISTINCT user_id, project_id FROM invoice_lines WHERE invoice_status = 'PAID'),
 r AS (
   SELECT b.*, logd.log_applied, logd.log_screened, logd.log_active, paid.first_paid_at,
-         paid.last_paid_at, ll.last_login_at, pa.user_id IS NOT NULL AS paid_on_project,
+         paid.last_paid_at, ll.last_login_at, ll.last_active_at, pa.user_id IS NOT NULL AS paid_on_project,
     {flags}
   FROM base b LEFT JOIN logd ON logd.user_id = b.user_id AND logd.project_id = b.project_id
   LEFT JOIN paid ON paid.user_id = b.user_id AND paid.project_id = b.project_id AND paid.locale_id = b.locale_id
@@ -342,7 +353,8 @@ SELECT membership_id, user_id, project_id, locale_id, country, user_status, memb
   ready_to_contribute, CASE WHEN paid_on_project THEN 1 ELSE 0 END AS invoiced, registered_at,
   COALESCE(application_date, log_applied) AS applied_date,
   COALESCE(screened_date, log_screened) AS screened_date,
-  COALESCE(log_active, m_active_date) AS active_date, first_paid_at, last_paid_at, last_login_at,
+  COALESCE(log_active, m_active_date) AS active_date, first_paid_at, last_paid_at, last_login_at, last_active_at,
+  date_diff('day', last_active_at, TIMESTAMP '2025-01-01 00:00:00') AS days_inactive,
   date_diff('day', last_login_at, TIMESTAMP '2025-01-01 00:00:00') AS days_since_login,
   date_diff('day', membership_updated_at, TIMESTAMP '2025-01-01 00:00:00') AS days_since_update,
   CASE WHEN qualified = 1 THEN COALESCE(log_active, registered_at) END AS qualified_date,
@@ -369,9 +381,10 @@ SELECT membership_id, user_id, project_id, locale_id, country, user_status, memb
   CASE WHEN lvl >= 2 THEN COALESCE(application_date, log_applied) END AS applied_date,
   CASE WHEN lvl >= 3 THEN COALESCE(screened_date, log_screened) END AS screened_date,
   CASE WHEN lvl >= 4 THEN log_active END AS qualified_date,
-  CASE WHEN lvl = 5 THEN COALESCE(log_active, m_active_date) END AS ready_date,
+  CASE WHEN user_status IN {_in(WORKING)} OR user_id IN (SELECT user_id FROM status_changes WHERE type = 'ACTIVE')
+       THEN COALESCE(log_active, CASE WHEN membership_status = 'ACTIVE' THEN m_active_date END) END AS ready_date,
   last_login_at
-FROM g WHERE lvl >= 1
+FROM g WHERE lvl >= 1 OR ready_date IS NOT NULL
 """
 
 

@@ -13,7 +13,7 @@ from crewlens.functions.keys import surrogate_key
 from crewlens.operators import checks
 from crewlens.plans.common import DEFAULT_AS_OF
 from crewlens.session import new_work_dir
-from crewlens.sources.loads import KeyedTable, append_into, backfill_by_period
+from crewlens.sources.loads import append_into, backfill_by_period, upsert_load
 from crewlens.sources.tables import Tables, read_matching
 
 ACTIVITY_COLUMNS = ["id", "user_id", "type", "login_result", "ip_address", "date_created"]
@@ -47,14 +47,13 @@ def replicate_keyed(spark: SparkSession, staged: DataFrame, replica_root: str,
         if gap:
             raise RowCountMismatch(f"replica and staged row counts differ by {gap}")
 
-    return KeyedTable(spark, replica_root, ["row_key"]).merge(
-        batch, check=same_rowcount if full_load else None)
+    return upsert_load(spark, replica_root, batch, ["row_key"], check=same_rowcount if full_load else None)
 
 
 def upsert_since_into(spark: SparkSession, batch: DataFrame, target_root: str, keys: list[str],
                       ts: str) -> DataFrame:
     """Merge batch rows updated at or after the target's latest ``ts`` by key."""
-    return KeyedTable(spark, target_root, keys).merge(batch, since=ts)
+    return upsert_load(spark, target_root, batch, keys, since=ts)
 
 
 def weekly_backfill(spark: SparkSession, source: DataFrame, target: str, ts: str = "date_created",

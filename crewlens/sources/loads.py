@@ -10,8 +10,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -228,67 +226,64 @@ def backfill_by_period(spark: SparkSession, build: Callable[[object, object], Da
     return loaded
 
 
-class KeyedTable:
-    """A table kept by key, as a base and the loads that came after it.
+def newest_load(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of each key that came with the newest load holding it; NULL key parts match each other."""
+    newest = F.max("load").over(Window.partitionBy(*keys))
+    return rows.withColumn("_newest", newest).where("load = _newest").drop("_newest")
 
-    A load writes its own rows and then publishes the list of folders that make up
-    the table.  Existing files are never rewritten, running readers keep what they
-    read, and a load that stops halfway changes nothing.  Reading takes the rows of each
-    key from the newest load that holds it, or picks among all its rows by ``latest``, where
-    the rows themselves tell which one counts.  After ``most_loads`` loads the table is
-    written as one new base.  NULL key parts match each other; one load runs at a time.
+
+def write_load(batch: DataFrame, path: str, load: int, part_by: tuple[str, ...] = ()) -> None:
+    """Write ``batch`` as partition ``load`` of the table at ``path``, below those of ``part_by``.
+
+    Spark replaces just the partitions that the batch has rows for, once all its
+    tasks are done.  Writing a load again therefore replaces it, and a load that stops
+    halfway leaves nothing behind.
     """
+    (batch.withColumn("load", F.lit(load)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*part_by, "load").parquet(path))
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str],
-                 latest: Callable[[DataFrame], DataFrame] | None = None, most_loads: int = 50):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = keys
-        self.latest = latest or self._newest_load
-        self.most_loads = most_loads
-        self.published = VersionedTable(spark, f"{self.root}/published")
-
-    def _newest_load(self, rows: DataFrame) -> DataFrame:
-        newest = F.max("_load").over(Window.partitionBy(*self.keys))
-        return rows.withColumn("_newest", newest).where("_load = _newest").drop("_newest")
-
-    def _state(self) -> tuple[list[str], int]:
-        """Folders of the table, base first, and the number of the newest load."""
-        published = self.published.read()
-        return ([], 0) if published is None else tuple(published.select("folders", "load").first())
-
-    def _rows(self, folders: list[str]) -> DataFrame:
-        base = self.spark.read.parquet(folders[0])
-        if len(folders) == 1:
-            return base
-        loads = self.spark.read.parquet(*folders[1:])
-        changed = loads.select(*[F.col(k).alias(f"_{k}") for k in self.keys]).distinct()
-        same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in self.keys])
-        return base.join(changed, same, "left_anti").unionByName(
-            self.latest(base.join(changed, same, "left_semi").unionByName(loads)))
-
-    def read(self) -> DataFrame | None:
-        """The current rows; None before the first load."""
-        folders, _ = self._state()
-        return self._rows(folders).drop("_load") if folders else None
-
-    def merge(self, batch: DataFrame, since: str | None = None,
-              check: Callable[[DataFrame], None] | None = None) -> DataFrame:
-        """Load ``batch`` (or its rows at or after the table's latest ``since``) and return the table.
-
-        ``check`` sees the new rows before readers do; if it raises, they keep the previous ones.
-        """
-        folders, load = self._state()
-        if folders and since:
-            batch = since_high_water(self.read(), batch, since)
-        folders = [*folders, f"{self.root}/loads/{uuid.uuid4().hex}"]
-        batch.withColumn("_load", F.lit(load + 1)).write.parquet(folders[-1])
-        if check is not None:
-            check(self._rows(folders).drop("_load"))
-        if len(folders) > self.most_loads:
-            base = f"{self.root}/loads/{uuid.uuid4().hex}"
-            self._rows(folders).write.parquet(base)
-            folders = [base]
-        self.published.commit(self.spark.createDataFrame(
-            [(folders, load + 1)], "folders array<string>, load int").coalesce(1))
-        return self.read()
+
+def load_numbers(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the loads that a table partitioned by load alone holds, in order."""
+    return sorted(int(n.removeprefix("load=")) for n in list_names(spark, path) if n.startswith("load="))
+
+
+def read_loads(spark: SparkSession, path: str, keys: list[str],
+               latest: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame | None:
+    """Current rows of the table that ``upsert_load`` keeps at ``path``; None before the first row.
+
+    A key's rows come from the newest load that holds it, or are chosen among all its
+    rows by ``latest``, where the rows themselves tell which one counts.
+    """
+    loads = load_numbers(spark, path)
+    if not loads:
+        return None
+    rows = spark.read.parquet(path)
+    if latest is not None:
+        rows = latest(rows)
+    elif len(loads) > 1:
+        rows = newest_load(rows, keys)
+    return rows.drop("load")
+
+
+def upsert_load(spark: SparkSession, path: str, batch: DataFrame, keys: list[str], load: int | None = None,
+                since: str | None = None, latest: Callable[[DataFrame], DataFrame] | None = None,
+                check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Upsert ``batch`` by ``keys`` into the table at ``path`` and return the table.
+
+    The batch becomes a partition of its own, so existing files stay as they are and
+    a small batch costs little on a large table.  Streams pass their batch number as
+    ``load``, which makes a repeated batch replace itself.  ``since`` leaves only rows at or
+    after the table's latest value of that column.  ``check`` sees the table as it would
+    be; if it raises, nothing is written.
+    """
+    existing = read_loads(spark, path, keys, latest)
+    if existing is not None and since:
+        batch = since_high_water(existing, batch, since)
+    if load is None:
+        load = max(load_numbers(spark, path), default=0) + 1
+    if check is not None:
+        check(batch if existing is None else upsert(existing, batch, keys, null_safe=True))
+    write_load(batch, path, load)
+    current = read_loads(spark, path, keys, latest)
+    return batch.limit(0) if current is None else current

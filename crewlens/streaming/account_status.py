@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewlens.session import new_work_dir
-from crewlens.sources.loads import KeyedTable
+from crewlens.sources.loads import read_loads, write_load
 from crewlens.streaming.sources import stream_table
 
 
@@ -27,10 +27,8 @@ def current_status(status_log: DataFrame) -> DataFrame:
 
 def start_account_status_stream(spark: SparkSession, stream: DataFrame, table_root: str,
                                 checkpoint: str, available_now: bool = True):
-    table = KeyedTable(spark, table_root, ["user_id"])
-
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.hint("rebalance"))
+        write_load(batch.hint("rebalance"), table_root, batch_id)
 
     writer = (current_status(stream).writeStream.outputMode("update")
               .foreachBatch(upsert_batch).option("checkpointLocation", checkpoint))
@@ -43,8 +41,10 @@ def account_status_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame
     q = start_account_status_stream(spark, stream_table(spark, tables_dir, "status_changes", 1),
                                     f"{work}/table", f"{work}/checkpoint")
     q.awaitTermination()
-    return KeyedTable(spark, f"{work}/table", ["user_id"]).read().select(
-        "user_id", "status", "since", "changes")
+    found = read_loads(spark, f"{work}/table", ["user_id"])
+    if found is None:
+        found = spark.createDataFrame([], "user_id bigint, status string, since timestamp_ntz, changes bigint")
+    return found.select("user_id", "status", "since", "changes")
 
 
 ACCOUNT_STATUS_STREAM_SQL = """

@@ -11,24 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewlens.plans.fraud import latest_delivery, parse_ip_quality
 from crewlens.session import new_work_dir
-from crewlens.sources.loads import KeyedTable
+from crewlens.sources.loads import read_loads, write_load
+from crewlens.sources.tables import read_table
 from crewlens.streaming.sources import stream_table
 
 STREAM_COLUMNS = ["id", "login_id", "user_id", "created_at", "login_at", "fraud_score", "vpn",
                   "bot_status"]
 
 
-def ip_history(spark: SparkSession, history_root: str) -> KeyedTable:
-    """The history: per id, the latest delivery among all loads."""
-    return KeyedTable(spark, history_root, ["id"], latest=latest_delivery)
+def ip_history(spark: SparkSession, history_root: str) -> DataFrame | None:
+    """The history: per id, the latest delivery among all loads; None before the first."""
+    return read_loads(spark, history_root, ["id"], latest=latest_delivery)
 
 
 def start_ip_quality_stream(spark: SparkSession, stream: DataFrame, history_root: str,
                             checkpoint: str, available_now: bool = True):
-    table = ip_history(spark, history_root)
-
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(latest_delivery(parse_ip_quality(batch)))
+        write_load(latest_delivery(parse_ip_quality(batch)), history_root, batch_id)
 
     writer = (stream.writeStream.foreachBatch(merge_batch)
               .option("checkpointLocation", checkpoint))
@@ -41,7 +40,10 @@ def ip_quality_stream_upsert_job(spark: SparkSession, tables_dir: str) -> DataFr
     q = start_ip_quality_stream(spark, stream_table(spark, tables_dir, "ip_quality", 1),
                                 f"{work}/history", f"{work}/checkpoint")
     q.awaitTermination()
-    return ip_history(spark, f"{work}/history").read().select(*STREAM_COLUMNS)
+    history = ip_history(spark, f"{work}/history")
+    if history is None:  # the feed holds no rows
+        history = parse_ip_quality(read_table(spark, tables_dir, "ip_quality")).limit(0)
+    return history.select(*STREAM_COLUMNS)
 
 
 def _oracle() -> str:

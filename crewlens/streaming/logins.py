@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewlens.session import new_work_dir
-from crewlens.sources.loads import KeyedTable
+from crewlens.sources.loads import read_loads, write_load
 from crewlens.streaming.sources import stream_table
 
 KEYS = ["hour", "login_result", "user_id"]
@@ -42,10 +42,8 @@ def hourly_report(per_user: DataFrame) -> DataFrame:
 def start_login_stream(spark: SparkSession, stream: DataFrame, state_root: str,
                        checkpoint: str, available_now: bool = True):
     """Start the stream; every micro-batch upserts its updated counts by key."""
-    table = KeyedTable(spark, state_root, KEYS)
-
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.select(*KEYS, "logins").hint("rebalance"))
+        write_load(batch.select(*KEYS, "logins").hint("rebalance"), state_root, batch_id)
 
     writer = (per_user_hour_counts(stream).writeStream.outputMode("update")
               .foreachBatch(upsert_batch).option("checkpointLocation", checkpoint))
@@ -61,7 +59,7 @@ def login_stream_hourly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = start_login_stream(spark, stream_table(spark, tables_dir, "activity_log", 1),
                            f"{work}/state", f"{work}/checkpoint")
     q.awaitTermination()
-    state = KeyedTable(spark, f"{work}/state", KEYS).read()
+    state = read_loads(spark, f"{work}/state", KEYS)
     if state is None:
         state = spark.createDataFrame([], "hour timestamp_ntz, login_result string, "
                                           "user_id bigint, logins bigint")

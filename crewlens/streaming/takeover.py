@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewlens.session import new_work_dir
-from crewlens.sources.loads import KeyedTable
+from crewlens.sources.loads import newest_load, read_loads, write_load
 from crewlens.streaming.sources import stream_table
 
 
@@ -51,24 +51,33 @@ def takeover_alerts(attempts: DataFrame, min_failures: int = 3) -> DataFrame:
         "last_failure_at", "failures", "ip_addresses", F.col("next.date_created").alias("succeeded_at"))
 
 
+ALERTS = ("user_id bigint, first_attempt_id bigint, started_at timestamp_ntz, last_failure_at timestamp_ntz, "
+          "failures bigint, ip_addresses bigint, succeeded_at timestamp_ntz")
+#: Parts of the log of attempts; a micro-batch reads only those of its users.
+USER_PARTS = 256
+
+
 def current_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Alerts as of the last finished micro-batch."""
-    return KeyedTable(spark, f"{root}/alerts", ["user_id"]).read().where("first_attempt_id is not null")
+    alerts = read_loads(spark, f"{root}/alerts", ["user_id"])
+    return spark.createDataFrame([], ALERTS) if alerts is None else alerts.where("first_attempt_id is not null")
 
 
 def start_takeover_stream(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str,
                           min_failures: int = 3, available_now: bool = True):
     """Start the stream; it keeps the log of attempts and the alerts below ``root``."""
-    log = KeyedTable(spark, f"{root}/attempts", ["id"])
-    alerts = KeyedTable(spark, f"{root}/alerts", ["user_id"])
-
     def update(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = batch.withColumn("part", F.pmod(F.xxhash64("user_id"), F.lit(USER_PARTS)).cast("int")).persist()
         try:
+            parts = [row["part"] for row in batch.select("part").distinct().collect()]
+            if not parts:
+                return
+            write_load(batch.hint("rebalance", "part"), f"{root}/attempts", batch_id, part_by=("part",))
             users = batch.select("user_id").distinct()
-            known = log.merge(batch).join(users, "user_id", "left_semi")
+            log = spark.read.parquet(f"{root}/attempts").where(F.col("part").isin(parts))
+            known = newest_load(log.join(users, "user_id", "left_semi"), ["id"]).drop("part", "load")
             # A user without alerts keeps an empty row, which replaces earlier alerts.
-            alerts.merge(users.join(takeover_alerts(known, min_failures), "user_id", "left"))
+            write_load(users.join(takeover_alerts(known, min_failures), "user_id", "left"), f"{root}/alerts", batch_id)
         finally:
             batch.unpersist()
 

@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from crewlens.plans.incremental import weekly_backfill
-from crewlens.sources.loads import (KeyedTable, VersionedTable, append_into, append_new, merge_into,
-                                    upsert, upsert_since)
+from crewlens.sources.loads import (VersionedTable, append_into, append_new, merge_into, read_loads, upsert,
+                                    upsert_load, upsert_since, write_load)
 from crewlens.sources.tables import read_matching
 
 D = dt.datetime
@@ -59,40 +59,40 @@ def _files(root):
     return {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(root) for f in names}
 
 
-def test_keyed_table_load_leaves_existing_files_alone(spark):
+def test_load_leaves_existing_files_alone(spark):
     root = tempfile.mkdtemp() + "/t"
-    table = KeyedTable(spark, root, ["id"])
-    assert table.read() is None
-    table.merge(spark.range(100).selectExpr("id", "'a' AS v"))
-    before = _files(root)
-    got = dict(map(tuple, table.merge(spark.createDataFrame([(5, "z"), (200, "n")], "id bigint, v string")).collect()))
+    assert read_loads(spark, root, ["id"]) is None
+    upsert_load(spark, root, spark.range(100).selectExpr("id", "'a' AS v"), ["id"])
+    before = {f: t for f, t in _files(root).items() if "part-" in f}
+    batch = spark.createDataFrame([(5, "z"), (200, "n")], "id bigint, v string")
+    got = dict(map(tuple, upsert_load(spark, root, batch, ["id"]).collect()))
     assert len(got) == 101 and got[5] == "z" and got[200] == "n" and got[6] == "a"
     after = _files(root)
     assert before.items() <= after.items()
 
 
-def test_keyed_table_matches_null_keys_and_keeps_results_over_many_loads(spark):
+def test_loads_match_null_keys(spark):
     schema = "a int, b string, n int"
-    table = KeyedTable(spark, tempfile.mkdtemp() + "/t", ["a", "b"], most_loads=3)
+    root = tempfile.mkdtemp() + "/t"
     want = {}
     for n in range(6):
         rows = [(None, "x", n), (n % 2, None, n), (n, "y", n)]
         want.update({r[:2]: r[2] for r in rows})
-        table.merge(spark.createDataFrame(rows, schema))
-    assert sorted(map(tuple, table.read().collect()), key=str) == sorted([(*k, n) for k, n in want.items()], key=str)
+        upsert_load(spark, root, spark.createDataFrame(rows, schema), ["a", "b"])
+    assert sorted(map(tuple, read_loads(spark, root, ["a", "b"]).collect()), key=str) == sorted([(*k, n) for k, n in want.items()], key=str)
 
 
-def test_keyed_table_load_that_stops_halfway_changes_nothing(spark):
-    table = KeyedTable(spark, tempfile.mkdtemp() + "/t", ["id"])
+def test_load_that_stops_halfway_changes_nothing(spark):
+    root = tempfile.mkdtemp() + "/t"
     schema = "id int, t timestamp_ntz"
-    table.merge(spark.createDataFrame([(1, D(2024, 1, 1)), (2, D(2024, 1, 1))], schema), since="t")
+    upsert_load(spark, root, spark.createDataFrame([(1, D(2024, 1, 1)), (2, D(2024, 1, 1))], schema), ["id"], since="t")
     newer = spark.createDataFrame([(1, D(2024, 1, 5)), (2, D(2024, 1, 3))], schema)
     broken = newer.withColumn("t", F.when(F.col("id") == 2, F.raise_error(F.lit("stop")).cast("timestamp_ntz"))
                               .otherwise(F.col("t")))
     with pytest.raises(Exception, match="stop"):
-        table.merge(broken)
-    assert _rows(table.read()) == [(1, D(2024, 1, 1)), (2, D(2024, 1, 1))]
-    assert _rows(table.merge(newer, since="t")) == [(1, D(2024, 1, 5)), (2, D(2024, 1, 3))]
+        upsert_load(spark, root, broken, ["id"])
+    assert _rows(read_loads(spark, root, ["id"])) == [(1, D(2024, 1, 1)), (2, D(2024, 1, 1))]
+    assert _rows(upsert_load(spark, root, newer, ["id"], since="t")) == [(1, D(2024, 1, 5)), (2, D(2024, 1, 3))]
 
 
 def test_append_into_twice_adds_nothing(spark):
@@ -170,16 +170,16 @@ def test_replica_with_missing_rows_is_not_published(spark):
     # A full load without id 1: the replica keeps that row, so the counts differ.
     with pytest.raises(RowCountMismatch):
         replicate_keyed(spark, spark.createDataFrame([(2, "c")], "id int, v string"), root)
-    current = KeyedTable(spark, root, ["row_key"]).read()
+    current = read_loads(spark, root, ["row_key"])
     assert sorted((r["id"], r["v"]) for r in current.collect()) == [(1, "a"), (2, "b")]
 
 
-def test_keyed_table_reload_changes_nothing_and_readers_keep_their_rows(spark):
-    table = KeyedTable(spark, tempfile.mkdtemp() + "/t", ["id"])
-    first = table.merge(spark.range(50).selectExpr("id", "'a' AS v"))
-    assert _rows(table.merge(spark.range(50).selectExpr("id", "'a' AS v"))) == _rows(first)
-    table.merge(spark.createDataFrame([(3, "z")], "id bigint, v string"))
-    assert (3, "a") in _rows(first) and (3, "z") in _rows(table.read())
+def test_reload_changes_nothing_and_readers_keep_their_rows(spark):
+    root = tempfile.mkdtemp() + "/t"
+    first = upsert_load(spark, root, spark.range(50).selectExpr("id", "'a' AS v"), ["id"])
+    assert _rows(upsert_load(spark, root, spark.range(50).selectExpr("id", "'a' AS v"), ["id"])) == _rows(first)
+    upsert_load(spark, root, spark.createDataFrame([(3, "z")], "id bigint, v string"), ["id"])
+    assert (3, "a") in _rows(first) and (3, "z") in _rows(read_loads(spark, root, ["id"]))
 
 
 def test_ip_quality_reload_is_idempotent_and_changes_only_batch_ids(spark, data_root):
@@ -200,11 +200,19 @@ def test_ip_quality_reload_is_idempotent_and_changes_only_batch_ids(spark, data_
     assert third[changed_id][9] == 77
 
 
-def test_keyed_table_accepts_empty_first_batch(spark):
-    table = KeyedTable(spark, tempfile.mkdtemp() + "/t", ["id"])
-    empty = table.merge(spark.createDataFrame([], "id bigint, v string"))
+def test_loads_accept_empty_first_batch(spark):
+    root = tempfile.mkdtemp() + "/t"
+    empty = upsert_load(spark, root, spark.createDataFrame([], "id bigint, v string"), ["id"])
     assert empty.count() == 0 and empty.columns == ["id", "v"]
-    assert table.merge(spark.createDataFrame([(1, "a")], "id bigint, v string")).count() == 1
+    assert upsert_load(spark, root, spark.createDataFrame([(1, "a")], "id bigint, v string"), ["id"]).count() == 1
+
+
+def test_a_repeated_load_replaces_itself(spark):
+    root = tempfile.mkdtemp() + "/t"
+    write_load(spark.createDataFrame([(1, "a"), (2, "a")], "id int, v string"), root, 0)
+    for value in ("half", "b"):
+        write_load(spark.createDataFrame([(2, value)], "id int, v string"), root, 1)
+    assert _rows(read_loads(spark, root, ["id"])) == [(1, "a"), (2, "b")]
 
 
 def test_write_clustered_spreads_a_hot_key(spark):
@@ -239,15 +247,21 @@ def test_hourly_snapshots_replace_the_day_and_keep_earlier_days(spark, data_root
     assert keys.count() == keys.distinct().count()
 
 
-def test_snapshot_rerun_drops_emptied_groups_and_leaves_other_days(spark):
+def test_snapshot_rerun_replaces_the_day_and_leaves_others(spark):
     from crewlens.plans.headcount import load_snapshot
 
     schema = "unique_key string, fact_date date, active_users bigint"
-    root = tempfile.mkdtemp() + "/history"
-    load_snapshot(spark, spark.createDataFrame([("a", dt.date(2025, 1, 1), 3)], schema), root)
-    earlier = [os.path.join(d, f) for d, _, names in os.walk(root) for f in names if f.startswith("part")]
-    load_snapshot(spark, spark.createDataFrame(
-        [("a", dt.date(2025, 1, 2), 3), ("b", dt.date(2025, 1, 2), 1)], schema), root)
-    history = load_snapshot(spark, spark.createDataFrame([("a", dt.date(2025, 1, 2), 4)], schema), root)
-    assert sorted(map(tuple, history.collect())) == [("a", dt.date(2025, 1, 1), 3), ("a", dt.date(2025, 1, 2), 4)]
-    assert all(os.path.exists(f) for f in earlier)
+    root, first, second = tempfile.mkdtemp() + "/history", dt.date(2025, 1, 1), dt.date(2025, 1, 2)
+
+    def load(day, *rows):
+        snapshot = spark.createDataFrame([(key, day, count) for key, count in rows], schema)
+        return sorted(map(tuple, load_snapshot(spark, snapshot, root, day).collect()))
+
+    load(first, ("a", 3))
+    earlier = {f: t for f, t in _files(root).items() if "part-" in f}
+    load(second, ("a", 3), ("b", 1))
+    assert load(second, ("a", 4)) == [("a", first, 3), ("a", second, 4)]
+    assert load(second) == [("a", first, 3)]
+    assert load(first, ("z", 9)) == [("a", first, 3)]  # older than the history
+    assert load(second, ("c", 1)) == [("a", first, 3), ("c", second, 1)]
+    assert earlier.items() <= _files(root).items()

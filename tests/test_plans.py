@@ -49,7 +49,7 @@ def test_scans_read_only_needed_columns(tables):
 
 def test_funnel_has_no_single_partition_window(tables):
     plan = _plan(funnel.stage_snapshot(tables.memberships, tables.contributors,
-                                       tables.access_changes, tables.activity_log))
+                                       tables.access_changes, tables.status_changes, tables.activity_log))
     assert "SinglePartition" not in plan
     assert "Python" not in plan
 

@@ -13,7 +13,7 @@ from crewlens.streaming.account_status import current_status, start_account_stat
 from crewlens.streaming.ip_quality import ip_history, start_ip_quality_stream
 from crewlens.streaming.logins import hourly_report, per_user_hour_counts, start_login_stream
 from crewlens.streaming.takeover import current_alerts, start_takeover_stream
-from crewlens.sources.loads import KeyedTable
+from crewlens.sources.loads import read_loads
 from crewlens.plans.fraud import latest_delivery, parse_ip_quality
 
 D = dt.datetime
@@ -62,7 +62,7 @@ def test_login_stream_matches_batch_and_survives_restart(spark):
         q = start_login_stream(spark, _stream(spark, landing, ACTIVITY), f"{work}/state",
                                f"{work}/ck")
         q.awaitTermination()
-    state = KeyedTable(spark, f"{work}/state", ["hour", "login_result", "user_id"]).read()
+    state = read_loads(spark, f"{work}/state", ["hour", "login_result", "user_id"])
     batch = spark.createDataFrame(rows, ACTIVITY)
     assert _rows(hourly_report(state)) == _rows(hourly_report(per_user_hour_counts(batch)))
 
@@ -118,7 +118,7 @@ def test_account_status_stream_applies_late_rows_by_event_time(spark):
         q = start_account_status_stream(spark, _stream(spark, f"{work}/landing", STATUS),
                                         f"{work}/table", f"{work}/ck")
         q.awaitTermination()
-    got = _rows(KeyedTable(spark, f"{work}/table", ["user_id"]).read()
+    got = _rows(read_loads(spark, f"{work}/table", ["user_id"])
                 .select("user_id", "status", "since", "changes"))
     assert got == [(1, "ACTIVE", D(2024, 1, 5), 3), (2, "TERMINATED", D(2024, 2, 1), 3)]
     batch = _rows(current_status(spark.createDataFrame(rows, STATUS)))
@@ -145,7 +145,7 @@ def test_ip_quality_stream_keeps_latest_delivery_whatever_the_order(spark):
                                     f"{work}/history", f"{work}/ck")
         q.awaitTermination()
     got = {r["id"]: r["fraud_score"] for r in
-           ip_history(spark, f"{work}/history").read().collect()}
+           ip_history(spark, f"{work}/history").collect()}
     assert got == {1: 90, 2: 10, 3: 5}
     batch = {r["id"]: r["fraud_score"] for r in
              latest_delivery(parse_ip_quality(spark.createDataFrame(rows, IPQ))).collect()}
