@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from crewlens.session import new_work_dir
+
 
 def _cols(cols) -> list[Column]:
     if cols is None:
@@ -217,30 +219,49 @@ def or_join(left: DataFrame, right: DataFrame, a: tuple[str, str], b: tuple[str,
     raise ValueError("how must be 'inner' or 'left'")
 
 
-def global_lag(df: DataFrame, value: str, order_by: list[str], bucket: Column,
-               name: str | None = None) -> DataFrame:
-    """Previous row's ``value`` over the whole table ordered by ``order_by``.
+def previous_row(spark: SparkSession, df: DataFrame, order_by: list[str], cols: list[str],
+                 prefix: str = "prev_") -> DataFrame:
+    """Add the ``cols`` of the row before, in the order of the whole table.
 
-    An unpartitioned window would pull every row into one task.  Instead rows
-    are windowed per ``bucket`` (a coarse key that grows with ``order_by``,
-    such as the day), and each bucket's first row takes the last value of the
-    nearest earlier non-empty bucket from a per-bucket summary, which has one
-    row per bucket only.
+    An unpartitioned window would pull every row into one task.  Here the table is cut
+    into ranges of about equal size, however the values are spread, and written once;
+    the first row of each range takes the last one of the range before from a summary with
+    one row per range.  ``order_by`` should tell rows apart, as equal rows share a range.
     """
-    name = name or f"prev_{value}"
     order = [F.col(c) for c in order_by]
-    staged = df.withColumn("__b", bucket)
-    w = Window.partitionBy("__b").orderBy(*order)
-    inner = staged.withColumn(name, F.lag(value).over(w)).withColumn(
-        "__first", F.row_number().over(w) == 1)
-    key = F.struct(*order)
-    last = (staged.groupBy("__b").agg(F.max_by(F.col(value), key).alias("__last"))
-            .withColumn("__prev_last",
-                        F.lag("__last").over(Window.orderBy("__b"))))
-    joined = inner.join(last.select("__b", "__prev_last"), on="__b", how="left")
-    return (joined.withColumn(name, F.when(F.col("__first"), F.col("__prev_last"))
-                              .otherwise(F.col(name)))
-            .drop("__b", "__first", "__prev_last"))
+    path = new_work_dir(spark, "ranges")
+    df.repartitionByRange(*order).withColumn("__range", F.spark_partition_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    own = Window.partitionBy("__range").orderBy(*order)
+    last = rows.groupBy("__range").agg(F.max(F.struct(*order, F.struct(*cols).alias("__cols"))).alias("__last")).select(
+        "__range", F.lag("__last.__cols").over(Window.orderBy("__range")).alias("__before"))
+    first = F.row_number().over(own) == 1
+    out = rows.withColumns({"__first": first} | {f"{prefix}{c}": F.lag(c).over(own) for c in cols})
+    out = out.join(last, on="__range", how="left")
+    return out.withColumns({f"{prefix}{c}": F.when(F.col("__first"), F.col(f"__before.{c}")).otherwise(F.col(f"{prefix}{c}"))
+                            for c in cols}).drop("__range", "__first", "__before")
+
+
+def with_current(events: DataFrame, marks: DataFrame, key: str, at: str, value: str) -> DataFrame:
+    """Add to every event the ``value`` of its key's latest mark at or before it; NULL before the first.
+
+    Both tables have the columns ``key`` and ``at``; a key's marks have different times.
+    Events and marks are ordered together per key and day, and the last mark of earlier days
+    comes from a summary with one row per key and day, so the work grows with the rows
+    alone and a very busy key is spread over its days.
+    """
+    rows = (events.withColumn("__mark", F.lit(False))
+            .unionByName(marks.select(key, at, value, F.lit(True).alias("__mark")), allowMissingColumns=True)
+            .withColumn("__day", F.to_date(at)))
+    found = F.when(F.col("__mark"), F.struct(at, value))
+    within = Window.partitionBy(key, "__day").orderBy(F.col(at), F.col("__mark").desc())
+    earlier = Window.partitionBy(key).orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy(key, "__day").agg(F.max(found).alias("__end")).select(
+        key, "__day", F.last("__end", ignorenulls=True).over(earlier).alias("__before"))
+    return (rows.withColumn("__same_day", F.last(found, ignorenulls=True).over(within)).where(~F.col("__mark"))
+            .join(days, [key, "__day"], "left")
+            .withColumn(value, F.coalesce("__same_day", "__before")[value])
+            .drop("__mark", "__day", "__same_day", "__before"))
 
 
 def lag_within(df: DataFrame, keys: list[str], order_by: list[str], cols: list[str],

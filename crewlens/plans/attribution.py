@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewlens.functions.dates import epoch_seconds_to_date, ts_literal
-from crewlens.plans.common import STAFF_STATUSES
+from crewlens.plans.common import STAFF_STATUSES, WORKING_STATUSES
+from crewlens.sources.tables import Tables
 
 SIGNUP_EVENT = "VerifyEmailSuccess"
 TRACKED, OTHER, NONE = "tracked", "other", "none"
@@ -71,3 +72,42 @@ def invoiced_by_campaign(lines: DataFrame, contributors: DataFrame, signups: Dat
     return rows.select("invoice_id", "project_id", "user_id",
                        _tracked_label().alias("campaign_label"),
                        F.col("invoice_start_date").alias("invoice_period")).distinct()
+
+
+def campaign_return(contributors: DataFrame, memberships: DataFrame, invoices: DataFrame) -> DataFrame:
+    """What each sign-up campaign brought: contributors signed up, ready to work and paid, and the amount paid.
+
+    Invoices count if they are paid and their week began on or after the day of the sign-up.
+    Contributors without a campaign form a group.
+    """
+    people = contributors.where(~F.col("status").isin(*STAFF_STATUSES)).select(
+        F.col("id").alias("user_id"), "campaign_id", F.col("status").isin(*WORKING_STATUSES).alias("works"),
+        F.to_date("date_created").alias("signed_up"))
+    active = (memberships.where(F.col("status") == "ACTIVE").select("user_id").distinct()
+              .withColumn("active", F.lit(True)))
+    paid = (invoices.where(F.col("status") == "PAID").select("user_id", "start_date", "amount_paid")
+            .join(people.select("user_id", "signed_up"), "user_id").where("start_date >= signed_up")
+            .groupBy("user_id").agg(F.sum(F.coalesce("amount_paid", F.lit(0))).alias("amount")))
+    return (people.join(active, "user_id", "left").join(paid, "user_id", "left").groupBy("campaign_id").agg(
+        F.count(F.lit(1)).alias("signups"), F.count_if(F.col("works") & F.col("active")).alias("ready_contributors"),
+        F.count("amount").alias("paid_contributors"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("amount_paid")))
+
+
+def campaign_return_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return campaign_return(t.contributors, t.memberships, t.invoices)
+
+
+CAMPAIGN_RETURN_SQL = """
+WITH c AS (
+  SELECT *, status IN ('ACTIVE', 'EXPRESS_ACTIVE') AND id IN (SELECT user_id FROM memberships WHERE status = 'ACTIVE') AS ready
+  FROM contributors WHERE status NOT IN ('INTERNAL', 'PARTNER')
+), i AS (
+  SELECT c.id, SUM(COALESCE(i.amount_paid, 0)) AS amount FROM c JOIN invoices i ON i.user_id = c.id
+  WHERE i.status = 'PAID' AND i.start_date >= CAST(c.date_created AS DATE) GROUP BY 1
+)
+SELECT campaign_id, COUNT(*) AS signups, COUNT(*) FILTER (ready) AS ready_contributors,
+       COUNT(i.id) AS paid_contributors, COALESCE(SUM(i.amount), 0) AS amount_paid
+FROM c LEFT JOIN i USING (id) GROUP BY campaign_id
+"""

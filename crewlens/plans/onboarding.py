@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crewlens.plans.common import WORKING_STATUSES
+from crewlens.functions.dates import ts_literal
+from crewlens.plans.common import DEFAULT_AS_OF, WORKING_STATUSES
 from crewlens.sources.tables import Tables
 
 # Mail types whose opt-outs are not project opt-outs.
@@ -22,6 +23,9 @@ QUIZ_KEY = "quizId"
 # Step attribute naming the document a qualification step asks to sign.
 DOCUMENT_ATTRIBUTE = "Electronic Document"
 COMPLETE = "COMPLETE"
+# Membership statuses in which an application waits for its next step.
+STEPS = ("REGISTERED", "APPLICATION_RECEIVED", "PRESCREENING_IP", "STAGED", "QUALIFYING", "EXAM_SCHEDULED", "EXAM_STARTED",
+         "NEED_REVIEW")
 
 
 def project_unsubscriptions(unsubscriptions: DataFrame, projects: DataFrame,
@@ -335,3 +339,48 @@ SELECT t.project_id, t.id AS hiring_target_id, t.locale_id, CAST(NULL AS VARCHAR
        t.target AS hiring_target, t.date_created AS target_created_at
 FROM hiring_targets t LEFT JOIN projects p ON p.id = t.project_id
 """
+
+
+def onboarding_stalls(access_changes: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Applications that wait in a step: since when, for how long, and how long others took there.
+
+    Entries that repeat a status belong to one stay.  The usual time is the median of all
+    ended stays in that step on that project.
+    """
+    own = Window.partitionBy("user_id", "project_id").orderBy("date_created", "id")
+    stays = (access_changes.select("id", "user_id", "project_id", F.trim("status").alias("status"), "date_created")
+             .withColumn("before", F.lag("status").over(own)).where("before is null or before <> status")
+             .withColumn("until", F.lead("date_created").over(own)).where(F.col("status").isin(*STEPS)))
+
+    def seconds(start: Column, end: Column) -> Column:
+        return F.timestamp_diff("MICROSECOND", start, end) / 1e6
+
+    since = F.col("date_created")
+    usual = stays.where("until is not null").groupBy("project_id", "status").agg(
+        F.median(seconds(since, F.col("until"))).alias("usual_seconds"))
+    return stays.where("until is null").join(usual, ["project_id", "status"], "left").select(
+        "user_id", "project_id", "status", since.alias("since"),
+        F.greatest(seconds(since, ts_literal(as_of)), F.lit(0.0)).alias("waiting_seconds"), "usual_seconds")
+
+
+def onboarding_stalls_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return onboarding_stalls(Tables(spark, tables_dir).access_changes, as_of)
+
+
+ONBOARDING_STALLS_SQL = """
+WITH r AS (
+  SELECT id, user_id, project_id, trim(status) AS status, date_created,
+         LAG(trim(status)) OVER (PARTITION BY user_id, project_id ORDER BY date_created, id) AS before FROM access_changes
+), s AS (
+  SELECT *, LEAD(date_created) OVER (PARTITION BY user_id, project_id ORDER BY date_created, id) AS until
+  FROM r WHERE before IS NULL OR before <> status
+), u AS (
+  SELECT project_id, status, median((epoch_us(until) - epoch_us(date_created)) / 1e6) AS usual_seconds
+  FROM s WHERE until IS NOT NULL GROUP BY ALL
+)
+SELECT s.user_id, s.project_id, s.status, s.date_created AS since,
+       GREATEST((epoch_us(TIMESTAMP '2025-01-01') - epoch_us(s.date_created)) / 1e6, 0) AS waiting_seconds, u.usual_seconds
+FROM s LEFT JOIN u USING (project_id, status)
+WHERE s.until IS NULL AND s.status IN ('REGISTERED', 'APPLICATION_RECEIVED', 'PRESCREENING_IP', 'STAGED', 'QUALIFYING',
+                                       'EXAM_SCHEDULED', 'EXAM_STARTED', 'NEED_REVIEW')
+"""

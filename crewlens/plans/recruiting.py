@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewlens.functions.dates import as_datetime, minus_months, ts_literal
-from crewlens.operators.tables import global_lag, unpivot
+from crewlens.operators.tables import previous_row, unpivot
 from crewlens.plans.common import DEFAULT_AS_OF, EXIT_STATUSES, REACHABLE_STATUSES
 from crewlens.plans.invoicing import published_lines
 from crewlens.sources.tables import Tables
@@ -229,7 +229,7 @@ def project_activity(lines: DataFrame, scope: str = "user") -> DataFrame:
     "Before" orders projects by their latest invoice period (then project id).
     With ``scope='user'`` the previous project is the contributor's own; with
     ``scope='table'`` it is the previous (contributor, project) row of the
-    whole table, found without a single-partition window (``global_lag``).
+    whole table, found without a single-partition window (``previous_row``).
     """
     paid = F.col("invoice_status") == "PAID"
     per_locale = lines.groupBy("user_id", "project_id", "locale_id").agg(
@@ -241,12 +241,10 @@ def project_activity(lines: DataFrame, scope: str = "user") -> DataFrame:
                    .agg(F.max("invoice_start_date").alias("last_start")))
     if scope == "table":
         ordered = per_project.where(F.col("last_start").isNotNull())
-        prev = global_lag(
-            global_lag(ordered, "project_id", ["last_start", "user_id", "project_id"],
-                       F.trunc("last_start", "month"), "last_project"),
-            "last_start", ["last_start", "user_id", "project_id"],
-            F.trunc("last_start", "month"), "last_project_invoice"
-        ).select("user_id", "project_id", "last_project", "last_project_invoice")
+        prev = previous_row(lines.sparkSession, ordered, ["last_start", "user_id", "project_id"],
+                            ["project_id", "last_start"]).select(
+            "user_id", "project_id", F.col("prev_project_id").alias("last_project"),
+            F.col("prev_last_start").alias("last_project_invoice"))
     else:
         w = Window.partitionBy("user_id").orderBy(F.col("last_start").asc_nulls_last(),
                                                   F.col("project_id"))
@@ -331,7 +329,7 @@ SELECT m.id AS membership_id, m.user_id, m.project_id, m.locale_id, m.status,
 FROM memberships m JOIN projects p ON p.id = m.project_id WHERE p.status = 'ENABLED'
 """
 
-_REACHABLE_SQL = """
+REACHABLE_SQL = """
 SELECT c.id AS user_id, c.status AS user_status, c.date_updated AS last_user_update, l.last_login
 FROM contributors c JOIN (
   SELECT user_id, MAX(date_created) AS last_login FROM activity_log
@@ -343,7 +341,7 @@ WHERE c.status IN ('ACTIVE','CONTRACT_PENDING','IN_ACTIVATION_QUEUE','PAYONEER_S
 
 REACHABLE_MEMBERSHIPS_SQL = f"""
 SELECT e.*, r.last_login, r.user_status, r.last_user_update, m.date_updated AS last_project_update
-FROM ({ENABLED_MEMBERSHIPS_SQL}) e JOIN ({_REACHABLE_SQL}) r ON r.user_id = e.user_id
+FROM ({ENABLED_MEMBERSHIPS_SQL}) e JOIN ({REACHABLE_SQL}) r ON r.user_id = e.user_id
 JOIN memberships m ON m.id = e.membership_id
 """
 
@@ -480,7 +478,7 @@ def with_lines(body: str) -> str:
     return _LINES.format(lines=INVOICE_LINES_SQL) + body
 
 
-TALENT_POOL_SQL = with_lines(TALENT_POOL_SQL.format(reach=_REACHABLE_SQL,
+TALENT_POOL_SQL = with_lines(TALENT_POOL_SQL.format(reach=REACHABLE_SQL,
                                                     enabled=ENABLED_MEMBERSHIPS_SQL))
 CURRENT_READY_COUNTS_SQL = with_lines(CURRENT_READY_COUNTS_SQL)
 MEMBERSHIP_HISTORY_SQL = with_lines(MEMBERSHIP_HISTORY_SQL)

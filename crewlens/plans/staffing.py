@@ -1,15 +1,16 @@
-"""Staffing against hiring targets: hourly coverage of the latest week and the
-time until each target is met."""
+"""Staffing against hiring targets: hourly coverage of the latest week, the time until
+each target is met, whom to invite, and which projects share contributors."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewlens.functions.dates import as_datetime, ts_literal
 from crewlens.plans.common import DEFAULT_AS_OF
+from crewlens.plans.recruiting import REACHABLE_SQL, reachable_users
 from crewlens.sources.loads import max_value
 from crewlens.sources.tables import Tables
 
@@ -91,6 +92,50 @@ def hiring_forecast(targets: DataFrame, projects: DataFrame, memberships: DataFr
     return out.withColumn("weeks_to_fill", weeks)
 
 
+def hiring_shortlist(forecast: DataFrame, memberships: DataFrame, contributors: DataFrame, activity: DataFrame,
+                     locales: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Whom to invite for each unmet target: reachable contributors of its locale who never were on the project.
+
+    Each list holds as many people as the target lacks, the latest login first.  Of a
+    locale's contributors, only the first ones can be listed: as many as the target lacks
+    and the project already had.  So people are ranked once per locale, and no target
+    is paired with all of them.
+    """
+    wanted = (forecast.where("gap > 0").select("project_id", "locale_id", "gap")
+              .join(locales.select(F.col("id").alias("locale_id"), F.col("code_3").alias("code")), "locale_id"))
+    people = (reachable_users(contributors, activity, as_of).select("user_id", "last_login")
+              .join(contributors.select(F.col("id").alias("user_id"), F.col("primary_locale").alias("code")), "user_id"))
+    known = memberships.select("project_id", "user_id").distinct()
+    had = (known.join(people.select("user_id", "code"), "user_id").groupBy("project_id", "code")
+           .agg(F.count(F.lit(1)).alias("had")))
+    wanted = wanted.join(had, ["project_id", "code"], "left").withColumn(
+        "most", F.col("gap") + F.coalesce("had", F.lit(0)))
+    most = max_value(wanted, "most") or 0
+    latest_first = [F.desc("last_login"), F.col("user_id")]
+    ranked = (people.withColumn("place", F.row_number().over(Window.partitionBy("code").orderBy(*latest_first)))
+              .where(F.col("place") <= most))
+    listed = ranked.join(wanted, "code").where("place <= most").join(known, ["project_id", "user_id"], "left_anti")
+    position = F.row_number().over(Window.partitionBy("project_id", "locale_id").orderBy(*latest_first))
+    return (listed.withColumn("position", position.cast("long")).where("position <= gap")
+            .select("project_id", "locale_id", "position", "user_id", "last_login"))
+
+
+def project_overlap(memberships: DataFrame) -> DataFrame:
+    """How many active contributors each two projects share, and have together.
+
+    Each project's contributors are reduced to a sketch of bounded size, so the pairs
+    of projects are worked out without their people.  Numbers are exact while two
+    projects have up to 4,096 contributors together, and estimates beyond.
+    """
+    sketches = (memberships.where(F.col("status") == "ACTIVE").groupBy("project_id")
+                .agg(F.theta_sketch_agg("user_id", 12).alias("people")))
+    other = sketches.select(F.col("project_id").alias("other_project_id"), F.col("people").alias("others"))
+    return sketches.join(other, F.col("project_id") < F.col("other_project_id")).select(
+        "project_id", "other_project_id",
+        F.theta_sketch_estimate(F.theta_intersection("people", "others")).alias("shared_contributors"),
+        F.theta_sketch_estimate(F.theta_union("people", "others", 12)).alias("all_contributors"))
+
+
 def shift_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return shift_coverage(t.invoice_items, t.rates, t.projects, t.hiring_targets)
@@ -101,6 +146,16 @@ def hiring_forecast_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
     return hiring_forecast(t.hiring_targets, t.projects, t.memberships, t.contributors, as_of)
 
 
+def hiring_shortlist_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return hiring_shortlist(hiring_forecast_job(spark, tables_dir, as_of), t.memberships, t.contributors, t.activity_log,
+                            t.locales, as_of)
+
+
+def project_overlap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return project_overlap(Tables(spark, tables_dir).memberships)
+
+
 # --- DuckDB statements of the same results, for tests -------------------------------
 
 SHIFT_COVERAGE_SQL = """
@@ -142,3 +197,25 @@ SELECT project_id, locale_id, target, ready_users, GREATEST(target - ready_users
             WHEN new_users > 0 THEN 12.0 * (target - ready_users) / new_users END AS weeks_to_fill
 FROM r
 """
+
+HIRING_SHORTLIST_SQL = f"""
+WITH f AS (SELECT f.*, l.code_3 FROM ({HIRING_FORECAST_SQL}) f JOIN locales l ON l.id = f.locale_id WHERE gap > 0),
+u AS (SELECT r.user_id, r.last_login, c.primary_locale FROM ({REACHABLE_SQL}) r JOIN contributors c ON c.id = r.user_id)
+SELECT f.project_id, f.locale_id,
+       ROW_NUMBER() OVER (PARTITION BY f.project_id, f.locale_id ORDER BY u.last_login DESC, u.user_id) AS position,
+       u.user_id, u.last_login
+FROM f JOIN u ON u.primary_locale = f.code_3
+WHERE NOT EXISTS (FROM memberships m WHERE m.project_id = f.project_id AND m.user_id = u.user_id)
+QUALIFY position <= f.gap
+"""
+
+PROJECT_OVERLAP_SQL = """
+WITH m AS (SELECT DISTINCT project_id, user_id FROM memberships WHERE status = 'ACTIVE'),
+n AS (SELECT project_id, COUNT(*) AS people FROM m GROUP BY 1),
+s AS (SELECT a.project_id, b.project_id AS other, COUNT(*) AS shared
+      FROM m a JOIN m b ON a.user_id = b.user_id AND a.project_id < b.project_id GROUP BY ALL)
+SELECT a.project_id, b.project_id AS other_project_id, COALESCE(s.shared, 0) AS shared_contributors,
+       a.people + b.people - COALESCE(s.shared, 0) AS all_contributors
+FROM n a JOIN n b ON a.project_id < b.project_id
+LEFT JOIN s ON s.project_id = a.project_id AND s.other = b.project_id
+"""

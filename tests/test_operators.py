@@ -8,9 +8,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from crewlens.operators.compare import differing_leaves, hash_tree, table_differences
+from crewlens.operators.similar import similar_texts
 from crewlens.operators.tables import (blank_to_null, date_spine, date_spine_between,
-                                       deduplicate, global_lag, lag_within, or_join, pivot,
-                                       select_except, series, top_values, union_tables, unpivot)
+                                       deduplicate, lag_within, or_join, pivot, previous_row,
+                                       select_except, series, top_values, union_tables, unpivot,
+                                       with_current)
 
 
 def test_deduplicate_keeps_rows_with_nulls(spark):
@@ -104,15 +107,67 @@ def test_lag_within_equals_plain_lag(spark):
             assert nxt[i] == (after[2] if after else None)
 
 
-def test_global_lag_equals_whole_table_lag(spark):
+def test_previous_row_equals_whole_table_lag(spark):
     rng = random.Random(3)
     rows = _random_events(rng, n=200)
+    rows += [(1, 1000 + k, rows[0][2], k) for k in range(300)]  # one very busy moment
     df = spark.createDataFrame(rows, "k int, id int, ts timestamp_ntz, v int")
-    got = {r["id"]: r["prev_v"] for r in
-           global_lag(df, "v", ["ts", "id"], F.to_date("ts")).collect()}
+    got = {r["id"]: (r["prev_v"], r["prev_ts"]) for r in previous_row(spark, df, ["ts", "id"], ["v", "ts"]).collect()}
     ordered = sorted(rows, key=lambda r: (r[2], r[1]))
     for j, (_, i, _, _) in enumerate(ordered):
-        assert got[i] == (ordered[j - 1][3] if j else None)
+        assert got[i] == ((ordered[j - 1][3], ordered[j - 1][2]) if j else (None, None))
+
+
+def test_with_current_finds_the_latest_mark(spark):
+    rng = random.Random(4)
+    start = dt.datetime(2024, 1, 1)
+    marks = sorted({(rng.choice([1, 1, 2]), start + dt.timedelta(hours=rng.randint(0, 900))) for _ in range(60)})
+    events = [(rng.choice([1, 1, 2, 3]), start + dt.timedelta(hours=rng.randint(0, 900)), n) for n in range(400)]
+    found = with_current(spark.createDataFrame(events, "k int, at timestamp_ntz, n int"),
+                         spark.createDataFrame([(*m, i) for i, m in enumerate(marks)], "k int, at timestamp_ntz, mark int"),
+                         "k", "at", "mark")
+    assert found.columns == ["k", "at", "n", "mark"]
+    got = {r["n"]: r["mark"] for r in found.collect()}
+    assert got == {n: max([i for i, m in enumerate(marks) if m[0] == k and m[1] <= at], default=None) for k, at, n in events}
+
+
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row, last = [i], row
+        for j, y in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_similar_texts_match_brute_force(spark):
+    rng = random.Random(6)
+    texts = {"".join(rng.choices("abé", k=rng.randint(3, 9))) for _ in range(120)}
+    for stem in ("a-very-long-name-that-goes-on-and-on", "maría.lópez"):
+        for _ in range(30):
+            name = list(stem)
+            for _ in range(rng.randint(0, 3)):
+                at = rng.randrange(len(name))
+                name[at:at + rng.randint(0, 1)] = rng.choice(["", "x", "é"])
+            texts.add("".join(name))
+    df = spark.createDataFrame([(t,) for t in [*texts, *list(texts)[:5], None]], "t string")
+    ordered = sorted(texts, key=lambda t: t.encode())
+    want = {(a, b, _edits(a, b)) for i, a in enumerate(ordered) for b in ordered[i + 1:] if _edits(a, b) <= 2}
+    assert sorted(map(tuple, similar_texts(df, "t").collect())) == sorted(want)
+
+
+def test_table_differences_finds_planted_rows(spark):
+    rows = [(k, k % 7 or None, f"v{k % 50}") for k in range(5000)]
+    source = spark.createDataFrame(rows, "id int, a int, b string")
+    assert table_differences(spark, source, source.orderBy(F.rand(1)), "id", ["a", "b"]).count() == 0
+    changed = [*rows[:100], (100, None, "v0"), *rows[102:], rows[300], (None, 1, "x"), (400, None, None)]
+    copy = spark.createDataFrame(changed, "id int, a int, b string")
+    leaves = differing_leaves(hash_tree(source, "id", ["a", "b"]), hash_tree(copy, "id", ["a", "b"]))
+    assert leaves.count() == 5
+    got = {r["id"]: (r["outcome"], r["copy_rows"], r["changed_columns"]) for r in
+           table_differences(spark, source, copy, "id", ["a", "b"]).collect()}
+    assert got == {100: ("changed", 1, "a"), 101: ("missing", 0, None), 300: ("repeated", 2, None),
+                   None: ("extra", 1, None), 400: ("repeated", 2, None)}
 
 
 def test_or_join_matches_brute_force(spark):

@@ -7,13 +7,20 @@ import os
 
 import pytest
 
-from crewlens.plans import (activation, dimensions, fraud, fraud_review, funnel, headcount,
-                            incremental, invoicing, onboarding, payments, profiles, quality,
+from crewlens.plans import (accounts, activation, attribution, dimensions, fraud, fraud_review, funnel, headcount,
+                            incremental, invoicing, monitoring, onboarding, payments, profiles, quality,
                             recruiting, roster, staffing, web)
 from crewlens.streaming import account_status, ip_quality, logins, takeover
 from tests.oracle import assert_same_rows, duck_rows
 
 CASES = {
+    "logins_by_status_spell": (accounts.logins_by_status_spell_job, accounts.LOGINS_BY_STATUS_SPELL_SQL),
+    "erase_contributors": (accounts.erase_contributors_job, accounts.ERASE_CONTRIBUTORS_SQL),
+    "quiet_times": (monitoring.quiet_times_job, monitoring.QUIET_TIMES_SQL),
+    "hiring_shortlist": (staffing.hiring_shortlist_job, staffing.HIRING_SHORTLIST_SQL),
+    "project_overlap": (staffing.project_overlap_job, staffing.PROJECT_OVERLAP_SQL),
+    "onboarding_stalls": (onboarding.onboarding_stalls_job, onboarding.ONBOARDING_STALLS_SQL),
+    "campaign_return": (attribution.campaign_return_job, attribution.CAMPAIGN_RETURN_SQL),
     "invoice_lines": (invoicing.invoice_lines_job, invoicing.INVOICE_LINES_SQL),
     "invoicing_users": (invoicing.invoicing_users_job, invoicing.INVOICING_USERS_SQL),
     "paid_invoice_counts": (invoicing.paid_invoice_counts_job, invoicing.PAID_INVOICE_COUNTS_SQL),
