@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import random
 
+import pytest
+
 from crewlens.operators.graph import connected_components
 from crewlens.plans import risk
 from crewlens.sources.tables import Tables
@@ -35,10 +37,13 @@ def _union_find(pairs):
     return {e: min(ms) for ms in comps.values() for e in ms}
 
 
-def test_components_match_union_find(spark):
+@pytest.mark.parametrize("part", [7, 1000])
+def test_components_match_union_find(spark, monkeypatch, part):
+    monkeypatch.setattr("crewlens.operators.graph.PART", part)
     rng = random.Random(5)
     pairs = [(rng.randint(1, 120), f"ip{rng.randint(1, 90)}") for _ in range(150)]
     pairs += [(i, f"chain{i}") for i in range(200, 230)] + [(i + 1, f"chain{i}") for i in range(200, 230)]
+    pairs += [(i, "office") for i in range(100, 160)]
     df = spark.createDataFrame(pairs, "user_id bigint, ip string")
     got = {r["user_id"]: r["component_id"] for r in
            connected_components(spark, df, "user_id", "ip").collect()}
