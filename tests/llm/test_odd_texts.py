@@ -10,9 +10,12 @@ import time
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from crewlens.llm import html_text, jobs, language_id
+from crewlens.llm.ngram_join import ngram_jaccard_join
 from crewlens.llm.packing import TextEncoder, pack_sequences
-from crewlens.llm.secret_scan import find_secrets, is_random
+from crewlens.llm.secret_scan import find_secrets, is_random, scan_secrets
+from crewlens.llm.toxicity import score_toxicity
 from crewlens.llm.vocabulary import rank_encoding
 
 if "TOKENIZER_DIR" not in os.environ:
@@ -80,3 +83,31 @@ def test_number_signs_are_no_letters(spark):
     found = {r.doc_id: r.lang_pred for r in language_id.identify_language(docs, docs).collect()}
     assert found[1] == "und" and found[2] == "en"
     assert language_id.identify_language(docs.limit(0), docs).count() == 0
+
+
+def test_toxicity_of_a_table_with_clashing_columns(spark):
+    rows = [(k, f"{story(k, 30)} {'vile nasty' if k % 2 else 'kind nice'} {story(k + 1, 20)}", k, "x") for k in range(60)]
+    rows += [(90, None, 1, None), (91, "", 1, None), rows[3]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxicity int, score string")
+    sample = docs.where("doc_id < 50 and text is not null").selectExpr("text", "cast(doc_id % 2 as int) as toxic").toArrow()
+    found = score_toxicity(docs, sample).collect()
+    assert len(found) == len(rows) and all(0 <= r.toxicity <= 1 and r.score in ("x", None) for r in found)
+    assert all((r.toxicity >= 0.3) == bool(r.doc_id % 2) for r in found if 50 <= r.doc_id < 60)
+    assert score_toxicity(docs.limit(0), sample).count() == 0
+
+
+def test_language_of_a_table_with_clashing_columns(spark):
+    rows = [(k, story(k), "en", "old", "old") for k in range(12)]
+    docs = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, lang string, lang_pred string, score string")
+    found = language_id.identify_language(docs, docs).collect()
+    assert len(found) == 13 and {r.lang_pred for r in found} == {"en"} and all(0 <= r.score <= 1 for r in found)
+
+
+def test_empty_tables(spark, tmp_path):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    assert pack_sequences(docs, jobs.vocabulary_file("byte_bpe_50k.json")).count() == 0
+    assert ngram_jaccard_join(spark, docs).count() == 0
+    assert scan_secrets(docs, jobs.vocabulary_file("byte_bpe_50k.tiktoken")).count() == 0
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    docs.selectExpr("doc_id as item_id", "text").write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
