@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from crewlens.functions.dates import month_start, ts_literal
 from crewlens.functions.keys import surrogate_key
 from crewlens.operators.tables import blank_to_null, select_except
-from crewlens.session import new_work_dir
 from crewlens.plans.common import DEFAULT_AS_OF
-from crewlens.sources.loads import upsert, write_clustered
+from crewlens.session import new_work_dir
+from crewlens.sources.loads import TableSet, upsert, write_clustered
+from crewlens.sources.lookups import country_names
 from crewlens.sources.tables import Tables
 
 # Label given when no keyword rule matches a project's notes.
@@ -112,15 +113,9 @@ def classify_projects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dim_locales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Locale dimension with language names derived from the locale names.
-
-    The data set carries no country-name lookup, so the country side is keyed
-    by the locales' own country codes and its full name stays NULL.
-    """
+    """Locale dimension with language names derived from the locale names and English country names."""
     locales = Tables(spark, tables_dir).locales
-    countries = (locales.where(F.col("country_3").isNotNull())
-                 .groupBy("country_3").agg(F.lit(None).cast("string").alias("country_full")))
-    return dim_locales(locales, language_names(locales), countries)
+    return dim_locales(locales, language_names(locales), country_names(spark))
 
 
 def contributors_public_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,10 +259,18 @@ def dim_employees(existing: DataFrame | None, users: DataFrame, team_members: Da
     return batch if existing is None else upsert(existing, batch, ["user_id"])
 
 
-def reference_dimensions_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def reference_dimensions_job(spark: SparkSession, tables_dir: str, as_of=None, target_root: str | None = None) -> DataFrame:
+    """Write the four dimensions as tables, publish them together and list all their members.
+
+    The tables stay below ``target_root`` (a fresh folder under the checkpoint root when
+    not given), where ``TableSet.read`` finds each by its name.
+    """
     t = Tables(spark, tables_dir)
-    dims = reference_dimensions(t.customer, t.projects, t.contributors, t.nation, t.region,
-                                as_of or DEFAULT_AS_OF)
+    target = TableSet(spark, target_root or new_work_dir(spark, "reference_dimensions"))
+    run = target.start()
+    dims = {name: target.write(run, name, rows) for name, rows in reference_dimensions(
+        t.customer, t.projects, t.contributors, t.nation, t.region, as_of or DEFAULT_AS_OF).items()}
+    target.publish(run)
     return stacked_dimensions(
         dims, {"dim_customers": "customer_id", "dim_clients": "client_id",
                "dim_teams": "team_id", "dim_organizations": "organization_id"},
@@ -281,14 +284,15 @@ def fraud_match_copies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish(spark, matches, new_work_dir(spark, "contributor_matches"))
 
 
+#: All columns but the country's name, which no table holds.
 DIM_LOCALES_SQL = """
 WITH lang AS (
   SELECT language_3, MIN(trim(regexp_extract(name, '^([^(]+)', 1))) AS language_full
   FROM locales WHERE language_3 IS NOT NULL GROUP BY 1
-), ctry AS (SELECT DISTINCT country_3, CAST(NULL AS VARCHAR) AS country_full FROM locales WHERE country_3 IS NOT NULL)
+)
 SELECT l.id AS locale_id, l.name AS locale_name, l.code, l.code_3, l.language, l.language_3,
-       lang.language_full, l.country, l.country_3, ctry.country_full
-FROM locales l JOIN lang ON lang.language_3 = l.language_3 JOIN ctry ON ctry.country_3 = l.country_3
+       lang.language_full, l.country, l.country_3
+FROM locales l JOIN lang ON lang.language_3 = l.language_3 WHERE l.country_3 IS NOT NULL
 """
 
 FRAUD_MATCH_COPIES_SQL = """

@@ -13,7 +13,7 @@ from crewlens.functions.keys import surrogate_key
 from crewlens.operators import checks
 from crewlens.plans.common import DEFAULT_AS_OF
 from crewlens.session import new_work_dir
-from crewlens.sources.loads import append_into, backfill_by_period, upsert_load
+from crewlens.sources.loads import append_into, backfill_by_period, resume_point, upsert_load
 from crewlens.sources.tables import Tables, read_matching
 
 ACTIVITY_COLUMNS = ["id", "user_id", "type", "login_result", "ip_address", "date_created"]
@@ -59,7 +59,10 @@ def upsert_since_into(spark: SparkSession, batch: DataFrame, target_root: str, k
 def weekly_backfill(spark: SparkSession, source: DataFrame, target: str, ts: str = "date_created",
                     start=None, stop=None, max_slices: int | None = None) -> int:
     """Append ``source`` rows to ``target`` one week slice ``(lo, lo + 7 days]`` at a
-    time, partitioned by week, resuming from the target's latest ``ts``."""
+    time, partitioned by week, resuming from the target's latest ``ts``.
+
+    The source is read once and stored by day, and every slice reads only its days.
+    """
     if start is None or stop is None:
         bounds = source.agg(F.min(ts).alias("lo"), F.max(ts).alias("hi")).first()
         if bounds["lo"] is None:
@@ -67,9 +70,15 @@ def weekly_backfill(spark: SparkSession, source: DataFrame, target: str, ts: str
         start = start if start is not None else bounds["lo"] - dt.timedelta(microseconds=1)
         stop = stop if stop is not None else bounds["hi"] + dt.timedelta(microseconds=1)
 
+    days = new_work_dir(spark, "backfill_days")
+    (source.where((F.col(ts) > ts_literal(resume_point(spark, target, ts, start))) & (F.col(ts) <= ts_literal(stop)))
+     .withColumn("_day", F.to_date(ts)).hint("rebalance", "_day").write.partitionBy("_day").parquet(days))
+    stored = spark.read.schema(source.withColumn("_day", F.to_date(ts)).schema).parquet(days)
+
     def slice_rows(lo, hi):
-        rows = source.where((F.col(ts) > ts_literal(lo)) & (F.col(ts) <= ts_literal(hi)))
-        return rows.withColumn("week", week_start(ts, "monday"))
+        rows = stored.where(F.col("_day").between(F.lit(lo.date()), F.lit(hi.date()))
+                            & (F.col(ts) > ts_literal(lo)) & (F.col(ts) <= ts_literal(hi)))
+        return rows.drop("_day").withColumn("week", week_start(ts, "monday"))
 
     return backfill_by_period(spark, slice_rows, target, ts, start, stop, "week",
                               partition_column="week", max_slices=max_slices)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from crewlens.plans.common import DEFAULT_AS_OF
 from crewlens.plans.invoicing import weekly_work_hours
 from crewlens.plans.recruiting import reachable_users
-from crewlens.sources.loads import upsert
+from crewlens.session import new_work_dir
+from crewlens.sources.loads import upsert_load
 from crewlens.sources.tables import Tables
 
 # Membership statuses of people who have not worked on the project yet.
@@ -71,18 +72,13 @@ def user_languages(contributors: DataFrame, locales: DataFrame, activity: DataFr
                     F.lit("primary").alias("written_fluency")).distinct())
 
 
-def last_table_access(existing: DataFrame | None, access_log: DataFrame, table_col: str,
-                      account_col: str, ts_col: str) -> DataFrame:
-    """Latest access per (table, account), upserted on the key ``table-account``.
-
-    Keys absent from this batch keep their previous latest access.
-    """
-    latest = (access_log.where(F.col(table_col).isNotNull() & F.col(account_col).isNotNull())
-              .groupBy(F.col(table_col).alias("table_name"), F.col(account_col).alias("account"))
-              .agg(F.max(ts_col).alias("last_access"))
-              .withColumn("access_key", F.concat_ws("-", F.col("table_name").cast("string"),
-                                                    F.col("account").cast("string"))))
-    return latest if existing is None else upsert(existing, latest, ["access_key"])
+def last_table_access(access_log: DataFrame, table_col: str, account_col: str, ts_col: str) -> DataFrame:
+    """Latest access per (table, account), keyed by ``table-account``."""
+    return (access_log.where(F.col(table_col).isNotNull() & F.col(account_col).isNotNull())
+            .groupBy(F.col(table_col).alias("table_name"), F.col(account_col).alias("account"))
+            .agg(F.max(ts_col).alias("last_access"))
+            .withColumn("access_key", F.concat_ws("-", F.col("table_name").cast("string"),
+                                                  F.col("account").cast("string"))))
 
 
 # --- entry points --------------------------------------------------------------------
@@ -102,11 +98,15 @@ def user_languages_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
     return user_languages(t.contributors, t.locales, t.activity_log, as_of)
 
 
-def last_table_access_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The activity log read as an access log: action type as the table, user as
-    the account; the latest access per pair."""
-    return last_table_access(None, Tables(spark, tables_dir).activity_log, "type", "user_id",
-                             "date_created")
+def last_table_access_job(spark: SparkSession, tables_dir: str, history_root: str | None = None) -> DataFrame:
+    """Upsert the latest accesses into the history at ``history_root`` and return the history.
+
+    The activity log is read as the access log, its action types as tables and its users as
+    accounts.  Accesses that a later log no longer holds stay.  Without ``history_root`` the
+    history begins in a fresh folder under the checkpoint root.
+    """
+    latest = last_table_access(Tables(spark, tables_dir).activity_log, "type", "user_id", "date_created")
+    return upsert_load(spark, history_root or new_work_dir(spark, "table_access"), latest, ["access_key"])
 
 
 # --- DuckDB statements of the same results, for tests -------------------------------

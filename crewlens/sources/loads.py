@@ -192,6 +192,14 @@ PERIODS = {"day": dt.timedelta(days=1), "week": dt.timedelta(weeks=1),
            "hour": dt.timedelta(hours=1)}
 
 
+def resume_point(spark: SparkSession, path: str, ts: str, start):
+    """The latest ``ts`` of the table at ``path``, or ``start`` if it has no rows yet."""
+    if any(not n.startswith((".", "_")) for n in list_names(spark, path)):
+        high = max_value(spark.read.parquet(path), ts)
+        return start if high is None else high
+    return start
+
+
 def backfill_by_period(spark: SparkSession, build: Callable[[object, object], DataFrame],
                        path: str, ts: str, start, stop, period: str = "week",
                        partition_column: str | None = None,
@@ -204,13 +212,7 @@ def backfill_by_period(spark: SparkSession, build: Callable[[object, object], Da
     ``max_slices`` stops early (to resume later).  Returns slices loaded.
     """
     step = PERIODS[period]
-    lo = start
-    if path_exists(spark, path):
-        names = [n for n in list_names(spark, path) if not n.startswith((".", "_"))]
-        if names:
-            high = max_value(spark.read.parquet(path), ts)
-            if high is not None:
-                lo = high
+    lo = resume_point(spark, path, ts, start)
     loaded = 0
     while lo < stop:
         if max_slices is not None and loaded >= max_slices:

@@ -265,3 +265,26 @@ def test_snapshot_rerun_replaces_the_day_and_leaves_others(spark):
     assert load(first, ("z", 9)) == [("a", first, 3)]  # older than the history
     assert load(second, ("c", 1)) == [("a", first, 3), ("c", second, 1)]
     assert earlier.items() <= _files(root).items()
+
+
+def test_reference_dimensions_are_stored_as_tables(spark, data_root, tmp_path):
+    from crewlens.plans.dimensions import reference_dimensions_job
+    from crewlens.sources.loads import TableSet
+
+    root = str(tmp_path / "dimensions")
+    counts = {r["dimension"]: r["count"] for r in reference_dimensions_job(
+        spark, os.path.join(data_root, "sf0.001"), target_root=root).groupBy("dimension").count().collect()}
+    assert len(counts) == 4
+    assert {name: TableSet(spark, root).read(name).count() for name in counts} == counts
+
+
+def test_last_access_outlives_the_log(spark, tmp_path):
+    from crewlens.plans.roster import last_table_access_job
+
+    schema = "id int, user_id int, type string, date_created timestamp_ntz"
+    logs = [[(1, 1, "LOGIN", D(2024, 1, 1)), (2, 1, "LOGIN", D(2024, 1, 3)), (3, 2, "LOGOUT", D(2024, 1, 2))],
+            [(4, 1, "LOGIN", D(2024, 2, 1)), (5, None, "LOGIN", D(2024, 2, 2))]]
+    for n, rows in enumerate(logs):
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{n}/activity_log.parquet")
+        found = last_table_access_job(spark, f"{tmp_path}/{n}", str(tmp_path / "history"))
+    assert {r["access_key"]: r["last_access"] for r in found.collect()} == {"LOGIN-1": D(2024, 2, 1), "LOGOUT-2": D(2024, 1, 2)}

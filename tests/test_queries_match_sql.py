@@ -48,7 +48,6 @@ CASES = {
     "user_languages": (roster.user_languages_job, roster.USER_LANGUAGES_SQL),
     "work_roster": (roster.work_roster_job, roster.WORK_ROSTER_SQL),
     "user_profiles": (profiles.user_profiles_job, profiles.USER_PROFILES_SQL),
-    "dim_locales": (dimensions.dim_locales_job, dimensions.DIM_LOCALES_SQL),
     "fraud_match_copies": (dimensions.fraud_match_copies_job, dimensions.FRAUD_MATCH_COPIES_SQL),
     "reference_dimensions": (dimensions.reference_dimensions_job,
                              dimensions.REFERENCE_DIMENSIONS_SQL),
@@ -143,3 +142,12 @@ def test_job_matches_sql(spark, data_root, name, dataset):
     tables_dir = os.path.join(data_root, dataset)
     job, sql = CASES[name]
     assert_same_rows(job(spark, tables_dir), duck_rows(tables_dir, sql))
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_locales_have_full_names(spark, data_root, dataset):
+    tables_dir = os.path.join(data_root, dataset)
+    found, expected = dimensions.dim_locales_job(spark, tables_dir), duck_rows(tables_dir, dimensions.DIM_LOCALES_SQL)
+    assert_same_rows(found, expected, columns=list(expected.columns))
+    names = {r["country_3"]: r["country_full"] for r in found.collect()}
+    assert names["BEL"] == "Belgium" and None not in names.values()
