@@ -13,14 +13,15 @@ import sys
 
 
 def jobs() -> dict:
-    from crewlens.plans import (activation, dimensions, fraud, funnel, headcount, incremental,
-                                invoicing, profiles, quality, recruiting, risk, roster, web)
-    from crewlens.streaming import account_status, ip_quality, logins
+    from crewlens.plans import (accounts, activation, attribution, dimensions, fraud, fraud_review, funnel,
+                                headcount, incremental, invoicing, monitoring, onboarding, payments, payouts,
+                                profiles, quality, recruiting, risk, roster, staffing, web)
+    from crewlens.streaming import account_status, ip_quality, logins, takeover
 
     found = {}
-    for module in (activation, dimensions, fraud, funnel, headcount, incremental, invoicing,
-                   profiles, quality, recruiting, risk, roster, web, account_status, ip_quality,
-                   logins):
+    for module in (accounts, activation, attribution, dimensions, fraud, fraud_review, funnel, headcount,
+                   incremental, invoicing, monitoring, onboarding, payments, payouts, profiles, quality,
+                   recruiting, risk, roster, staffing, web, account_status, ip_quality, logins, takeover):
         for name in dir(module):
             if name.endswith("_job") and callable(getattr(module, name)):
                 found[name[:-len("_job")]] = getattr(module, name)

@@ -13,6 +13,9 @@ from pyspark.sql.types import StringType
 
 from crewlens.session import new_work_dir
 
+#: Hash groups in which the values of a column are counted before the frequent ones are counted singly.
+VALUE_GROUPS = 1 << 16
+
 
 def _cols(cols) -> list[Column]:
     if cols is None:
@@ -187,11 +190,31 @@ def date_spine_between(df_bounds: DataFrame, lo: str, hi: str, name: str = "day"
 
 def top_values(df: DataFrame, column: str, n: int | None = None,
                where: Column | str | None = None) -> DataFrame:
-    """Distinct values of ``column``, most frequent first (ties by value)."""
-    src = df.where(where) if where is not None else df
-    counts = src.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    ordered = counts.orderBy(F.col("n").desc(), F.col(column).asc_nulls_last())
-    return ordered.limit(n) if n else ordered
+    """Distinct values of ``column`` with their number of rows ``n``, most frequent first (ties by value).
+
+    With a limit, rare values are not shuffled.  The rows are first counted per hash
+    group: a value has no more rows than its group.  The fullest groups are then
+    counted by value, and every group with fewer rows than the last value found there is
+    left out.  The result is exact for any data; the fewer values stand out, the more groups are counted.
+    """
+    src = (df.where(where) if where is not None else df).select(column)
+    order = [F.col("n").desc(), F.col(column).asc_nulls_last()]
+    if not n:
+        return src.groupBy(column).agg(F.count(F.lit(1)).alias("n")).orderBy(*order)
+    group = F.pmod(F.xxhash64(column), F.lit(VALUE_GROUPS)).alias("_group")
+    groups = (src.groupBy(group).agg(F.count(F.lit(1)).alias("_rows")).orderBy(F.desc("_rows"), "_group")
+              .toArrow())  # at most VALUE_GROUPS rows
+
+    def top_of(fullest: int) -> DataFrame:
+        chosen = df.sparkSession.createDataFrame(groups.slice(0, fullest).select(["_group"]))
+        rows = src if fullest >= groups.num_rows else src.withColumn("_group", group).join(
+            F.broadcast(chosen), "_group", "left_semi")
+        return rows.groupBy(column).agg(F.count(F.lit(1)).alias("n")).orderBy(*order).limit(n)
+
+    if groups.num_rows <= n:
+        return top_of(groups.num_rows)
+    least = top_of(n).agg(F.min("n")).first()[0]  # n groups hold at least n values
+    return top_of(sum(rows >= least for rows in groups.column("_rows").to_pylist()))
 
 
 def or_join(left: DataFrame, right: DataFrame, a: tuple[str, str], b: tuple[str, str],

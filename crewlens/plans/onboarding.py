@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crewlens.functions.convert import json_field
 from crewlens.functions.dates import ts_literal
 from crewlens.plans.common import DEFAULT_AS_OF, WORKING_STATUSES
 from crewlens.sources.tables import Tables
@@ -217,7 +218,7 @@ def registration_steps(steps: DataFrame, step_names: DataFrame, attributes: Data
         "locale_id")
     quiz_attr = attributes.where(F.col("name") == QUIZ_ATTRIBUTE).select(
         "process_step_id", "user_process_id",
-        F.get_json_object("value", f"$[0].{QUIZ_KEY}").alias("quiz_id"))
+        json_field("value", 0, QUIZ_KEY).alias("quiz_id"))
     base = (steps.where(F.col("type") == "REGISTRATION_PROJECT")
             .join(m, on=["user_id", "user_process_id"], how="inner")
             .join(step_names, on="step_id", how="left")

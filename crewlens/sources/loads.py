@@ -44,6 +44,19 @@ def write_clustered(df: DataFrame, path: str, distribute_by: list[str],
     spread.sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
 
 
+def write_bucketed(df: DataFrame, table: str, path: str, by: str, buckets: int,
+                   sort_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write a new catalog table at ``path`` with its rows in ``buckets`` by a hash of ``by``; return it.
+
+    Tables with the same number of buckets join on ``by`` without a shuffle.  One
+    task holds all rows of a key, so tables in which a key can have very many rows
+    are reduced to one row per key first.
+    """
+    (df.repartition(buckets, by).write.bucketBy(buckets, by).sortBy(by, *sort_by)
+     .option("path", path).saveAsTable(table))
+    return df.sparkSession.table(table)
+
+
 def upsert(existing: DataFrame, batch: DataFrame, keys: list[str],
            null_safe: bool = False) -> DataFrame:
     """Batch rows replace target rows with the same key; other target rows stay.

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from crewlens.operators import tables
 from crewlens.operators.compare import differing_leaves, hash_tree, table_differences
 from crewlens.operators.similar import similar_texts
 from crewlens.operators.tables import (blank_to_null, date_spine, date_spine_between,
@@ -74,6 +76,29 @@ def test_series_and_spines(spark):
 def test_top_values(spark):
     df = spark.createDataFrame([("a",), ("b",), ("b",), ("c",), ("c",)], "v string")
     assert [r[0] for r in top_values(df, "v", 2).collect()] == ["b", "c"]
+    assert [tuple(r) for r in top_values(df, "v", 9).collect()] == [("b", 2), ("c", 2), ("a", 1)]
+    assert top_values(df, "v", 3, "v = 'x'").count() == 0
+
+
+@pytest.mark.parametrize("groups", [3, 50, 1 << 16])
+@pytest.mark.parametrize("spread", [1.0, 0.01])
+def test_top_values_are_exact(spark, monkeypatch, groups, spread):
+    """Frequent values among many rare ones, and values that are all about as frequent."""
+    monkeypatch.setattr(tables, "VALUE_GROUPS", groups)
+    rng = random.Random(7)
+    values = [int(rng.paretovariate(spread) if spread == 1.0 else rng.randrange(300)) for _ in range(2000)] + [None] * 40
+    expected = sorted(Counter(values).items(), key=lambda x: (-x[1], x[0] is None, x[0] or 0))
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    for n in (1, 10, 5000):
+        assert [tuple(r) for r in top_values(df, "v", n).collect()] == expected[:n]
+
+
+def test_top_values_leave_rare_values_out(spark):
+    """Only the groups of hashes that can hold a top value are counted by value."""
+    df = spark.range(20000).selectExpr("if(id % 4 = 0, id % 5, id) as v")
+    top = top_values(df, "v", 5)
+    assert sorted(r["v"] for r in top.collect()) == [0, 1, 2, 3, 4]
+    assert "LeftSemi" in top._jdf.queryExecution().executedPlan().toString()
 
 
 def _random_events(rng, n_keys=6, n=400, hot_share=0.4):

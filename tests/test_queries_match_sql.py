@@ -8,12 +8,16 @@ import os
 import pytest
 
 from crewlens.plans import (accounts, activation, attribution, dimensions, fraud, fraud_review, funnel, headcount,
-                            incremental, invoicing, monitoring, onboarding, payments, profiles, quality,
-                            recruiting, roster, staffing, web)
+                            incremental, invoicing, monitoring, onboarding, payments, payouts, profiles,
+                            quality, recruiting, roster, staffing, web)
 from crewlens.streaming import account_status, ip_quality, logins, takeover
 from tests.oracle import assert_same_rows, duck_rows
 
 CASES = {
+    "common_values": (monitoring.common_values_job, monitoring.COMMON_VALUES_SQL),
+    "payment_backlog": (payouts.payment_backlog_job, payouts.PAYMENT_BACKLOG_SQL),
+    "payout_batch": (payouts.payout_batch_job, payouts.PAYOUT_BATCH_SQL),
+    "idle_payments": (payouts.idle_payments_job, payouts.IDLE_PAYMENTS_SQL),
     "logins_by_status_spell": (accounts.logins_by_status_spell_job, accounts.LOGINS_BY_STATUS_SPELL_SQL),
     "erase_contributors": (accounts.erase_contributors_job, accounts.ERASE_CONTRIBUTORS_SQL),
     "quiet_times": (monitoring.quiet_times_job, monitoring.QUIET_TIMES_SQL),
