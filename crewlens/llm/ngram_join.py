@@ -5,8 +5,9 @@ runs reaches a threshold.  Copies of a text count once until the very end.
 MinHash bands propose candidates; inside each band bucket the MinHash values are
 compared a few at a time, and a pair is dropped as soon as the posterior
 probability that it reaches the threshold falls below a tolerance.  The pairs
-left tie documents into families, and inside every family the real n-gram sets
-decide.  Buckets and families of any size are cut into blocks of bounded size,
+left tie documents into families.  Inside every family the pairs are pruned in the same
+way, those that share no bucket included, and the real n-gram sets decide on the pairs left.
+Buckets and families of any size are cut into blocks of bounded size,
 and only counts and one link per document leave a block, never its pairs.
 """
 
@@ -30,8 +31,8 @@ HASHES, BAND = 80, 4
 STEP = 16
 #: Members of a bucket or family that are compared in one go.
 BLOCK = 512
-#: Columns of the n-gram incidence matrix held at once.
-COLUMNS = 4096
+#: N-grams looked up in one go.
+LOOKUPS = 1 << 22
 
 
 def least_matches(threshold: float, tolerance: float, step: int = STEP,
@@ -53,7 +54,7 @@ def least_matches(threshold: float, tolerance: float, step: int = STEP,
     return needed
 
 
-def _signatures(text: str, size: int):
+def signatures(text: str, size: int):
     """Arrow function: MinHash bytes and band hashes of each text; none without words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = mixed(np.arange(1, 2 * HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -87,14 +88,29 @@ def _signatures(text: str, size: int):
     return run
 
 
+def survivors(signature: np.ndarray, left: np.ndarray, right: np.ndarray,
+              needed: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows that stay candidates while their MinHash values are compared step by step."""
+    matches = np.zeros(len(left), np.int64)
+    for k, least in enumerate(needed):
+        at = slice(k * STEP, (k + 1) * STEP)
+        matches += (signature[left, at] == signature[right, at]).sum(axis=1)
+        keep = matches >= least
+        left, right, matches = left[keep], right[keep], matches[keep]
+    return left, right
+
+
+def _signature_rows(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), HASHES)
+
+
 def _bucket_stars(needed: list[int]):
     """Arrow function: within each bucket block, tie each node to the least one it may resemble."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in complete_groups(batches, ["bucket", "low", "high"]):
             table = table.combine_chunks()
             node = table["node"].to_numpy()
-            data = b"".join(table["signature"].to_pylist())
-            signature = np.frombuffer(data, np.uint8).reshape(len(node), HASHES)
+            signature = _signature_rows(table["signature"])
             bucket, part = table["bucket"].to_numpy(), table["part"].to_numpy()
             low, high = table["low"].to_numpy(), table["high"].to_numpy()
             new = np.ones(len(node), bool)
@@ -109,13 +125,7 @@ def _bucket_stars(needed: list[int]):
                 left, right = row, row + apart
                 # Two different parts: pairs within a part belong to that part's own block.
                 keep = (low[left] == high[left]) | (part[left] != part[right])
-                left, right = left[keep], right[keep]
-                matches = np.zeros(len(left), np.int64)
-                for k, least in enumerate(needed):
-                    at = slice(k * STEP, (k + 1) * STEP)
-                    matches += (signature[left, at] == signature[right, at]).sum(axis=1)
-                    keep = matches >= least
-                    left, right, matches = left[keep], right[keep], matches[keep]
+                left, right = survivors(signature, left[keep], right[keep], needed)
                 left_all.append(left)
                 right_all.append(right)
             if not left_all:
@@ -140,29 +150,31 @@ def _gram_sets(text: str, size: int):
     return run
 
 
-def common_counts(sets: list[np.ndarray]) -> np.ndarray:
-    """Sizes of all pairwise intersections of sorted arrays without repeats."""
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    values = np.concatenate(sets)
-    order = np.argsort(values, kind="stable")
-    values, owner = values[order], owner[order]
-    new = np.ones(len(values), bool)
-    new[1:] = values[1:] != values[:-1]
-    column = np.cumsum(new) - 1
-    shared = np.bincount(column)[column] > 1
-    owner, column = owner[shared], column[shared]
-    column = np.cumsum(np.diff(column, prepend=-1) > 0) - 1
-    counts = np.zeros((len(sets), len(sets)), np.float64)
-    for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
-        a, b = np.searchsorted(column, [first, first + COLUMNS])
-        has = np.zeros((len(sets), min(COLUMNS, int(column[b - 1]) - first + 1)), np.float32)
-        has[owner[a:b], column[a:b] - first] = 1
-        counts += has @ has.T
+def common_counts(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Sizes of the intersections of the given pairs of arrays without repeats; ``left`` is sorted."""
+    place = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32)
+    size = np.array([len(x) for x in sets])
+    first = np.cumsum(size) - size
+    held = np.zeros(len(place), bool)
+    counts = np.zeros(len(left), np.int64)
+    for pairs in np.split(np.arange(len(left)), np.flatnonzero(np.diff(left)) + 1) if len(left) else ():
+        own = place[first[left[pairs[0]]]:][:size[left[pairs[0]]]]
+        held[own] = True
+        full = np.flatnonzero(np.diff(np.cumsum(size[right[pairs]]) // LOOKUPS)) + 1
+        for some in np.split(pairs, full):
+            lengths = size[right[some]]
+            begin = np.cumsum(lengths) - lengths
+            at = np.arange(lengths.sum()) + np.repeat(first[right[some]] - begin, lengths)
+            counts[some] = np.add.reduceat(held[place[at]], begin, dtype=np.int64)
+        held[own] = False
     return counts
 
 
-def _verified(threshold: float):
-    """Arrow function: exact links within each family block, as counts and one root per node."""
+def _verified(threshold: float, needed: list[int]):
+    """Arrow function: exact links within each family block, as counts and one root per node.
+
+    Only pairs whose MinHash values leave them a chance are compared by their n-grams.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in complete_groups(batches, ["family", "low", "high"]):
             table = table.combine_chunks()
@@ -174,15 +186,17 @@ def _verified(threshold: float):
                 node, at = np.unique(block["node"].to_numpy(), return_index=True)
                 sets = [np.frombuffer(block["grams"][int(i)].as_py(), np.uint64) for i in at]
                 copies, part = block["copies"].to_numpy()[at], block["part"].to_numpy()[at]
-                size = np.array([len(s) for s in sets])
-                common = common_counts(sets)
-                links = common >= threshold * (size[:, None] + size[None, :] - common) - 1e-9
-                np.fill_diagonal(links, False)
+                left, right = np.triu_indices(len(node), 1)
                 if keys[a, 1] != keys[a, 2]:
-                    links &= part[:, None] != part[None, :]
-                left, right = np.nonzero(np.triu(links))
+                    left, right = (x[part[left] != part[right]] for x in (left, right))
+                left, right = survivors(_signature_rows(block["signature"])[at], left, right, needed)
+                size = np.array([len(s) for s in sets])
+                common = common_counts(sets, left, right)
+                linked = common >= threshold * (size[left] + size[right] - common) - 1e-9
+                left, right = left[linked], right[linked]
+                links = (np.bincount(left, copies[right], len(node)) + np.bincount(right, copies[left], len(node)))
                 root = local_roots(len(node), left, right)
-                out.append((node, node[root], (links * copies).sum(axis=1)))
+                out.append((node, node[root], links))
             node, root, count = (np.concatenate(x) for x in zip(*out))
             yield pa.record_batch({"node": node, "root": root, "links": count.astype(np.int64)})
     return run
@@ -200,10 +214,11 @@ def ngram_jaccard_join(spark: SparkSession, docs: DataFrame, id_col: str = "doc_
     made of all of them.  A null text or one without words has no links and is its own class.
     Repeated rows count as copies; a null id never names a class unless all ids in it are null.
     """
+    needed = least_matches(threshold, tolerance)
     rows = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"),
                        text_key(text_col).alias("node"))
     rows = staged(spark, rows.mapInArrow(
-        _signatures("text", words),
+        signatures("text", words),
         f"doc {rows.schema['doc'].dataType.simpleString()}, node long, signature binary, bands array<long>"),
         "signatures")
     nodes = staged(spark, rows.where("signature is not null").groupBy("node").agg(
@@ -217,23 +232,23 @@ def ngram_jaccard_join(spark: SparkSession, docs: DataFrame, id_col: str = "doc_
                          "bucket", "node", "members", BLOCK)
              .repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
              .select("bucket", "low", "high", "part", "node", "signature")
-             .mapInArrow(_bucket_stars(least_matches(threshold, tolerance)), "node long, star long"))
+             .mapInArrow(_bucket_stars(needed), "node long, star long"))
     families = connected_components(spark, stars, "node", "star")
     families = (families.withColumnRenamed("component_id", "family")
                 .withColumn("members", F.count(F.lit(1)).over(Window.partitionBy("family")))
-                .join(nodes.select("node", "doc", "copies"), "node"))
+                .join(nodes.select("node", "doc", "copies", "signature"), "node"))
 
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"),
                         text_key(text_col).alias("key"))
     families = families.withColumnRenamed("doc", "first_doc")
     sets = (texts.join(families, (F.col("key") == F.col("node")) & F.col("doc").eqNullSafe(F.col("first_doc")))
-            .select("text", "node", "family", "members", "copies")
+            .select("text", "node", "family", "members", "copies", "signature")
             .mapInArrow(_gram_sets("text", words),
-                        "node long, family long, members long, copies long, grams binary"))
+                        "node long, family long, members long, copies long, signature binary, grams binary"))
     links = staged(spark, block_pairs(sets, "family", "node", "members", BLOCK)
                    .repartition("family", "low", "high").sortWithinPartitions("family", "low", "high")
-                   .select("family", "low", "high", "part", "node", "copies", "grams")
-                   .mapInArrow(_verified(threshold), "node long, root long, links long"), "links")
+                   .select("family", "low", "high", "part", "node", "copies", "signature", "grams")
+                   .mapInArrow(_verified(threshold, needed), "node long, root long, links long"), "links")
 
     classes = connected_components(spark, links.select("node", "root"), "node", "root")
     linked = (links.groupBy("node").agg(F.sum("links").alias("links")).join(classes, "node")
@@ -249,4 +264,4 @@ def ngram_jaccard_join(spark: SparkSession, docs: DataFrame, id_col: str = "doc_
                     F.coalesce("links", F.lit(0)).alias("n_links")))
 
 
-__all__ = ["common_counts", "least_matches", "ngram_jaccard_join"]
+__all__ = ["common_counts", "least_matches", "ngram_jaccard_join", "signatures", "survivors"]

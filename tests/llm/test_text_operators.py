@@ -13,14 +13,15 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from crewlens.llm import decontaminate, html_text, jobs, language_id, packing, toxicity, warc
+from crewlens.llm import decontaminate, html_text, jobs, language_id, ngram_join, packing, toxicity, warc
 from crewlens.llm.decontaminate import align, find_leaks
 from crewlens.llm.kd_sharding import shard_documents
-from crewlens.llm.ngram_join import least_matches, ngram_jaccard_join
+from crewlens.llm.ngram_join import common_counts, least_matches, ngram_jaccard_join, signatures, survivors
 from crewlens.llm.quality_rules import adaptive_quality
 from crewlens.llm.secret_scan import find_secrets, redacted, scan_secrets
 from crewlens.llm.vocabulary import rank_encoding
@@ -121,6 +122,29 @@ def test_posterior_bounds_keep_similar_pairs():
     assert needed == sorted(needed) and all(n < 0.8 * 16 * (k + 1) for k, n in enumerate(needed))
 
 
+def test_chain_of_similar_texts_is_not_compared_pair_by_pair():
+    """Neighbours along a text that changes step by step are compared by their n-grams, distant ones are not."""
+    words = prose(11, 3000).split()
+    texts = [" ".join(words[20 * k:20 * k + 400]) for k in range(130)]  # neighbours share 9 in 10 n-grams
+    batch = next(signatures("text", 5)(iter([pa.record_batch({"text": texts})])))
+    values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(len(texts), -1)
+    pairs = np.triu_indices(len(texts), 1)
+    left, right = survivors(values, *pairs, least_matches(0.8, 1e-5))
+    assert set(zip(range(129), range(1, 130))) <= set(zip(left.tolist(), right.tolist()))
+    assert len(left) < 0.1 * len(pairs[0])
+
+
+@pytest.mark.parametrize("lookups", [1, 50, 1 << 22])
+def test_common_counts_match_sets(monkeypatch, lookups):
+    monkeypatch.setattr(ngram_join, "LOOKUPS", lookups)
+    rng = np.random.default_rng(5)
+    sets = [np.unique(rng.integers(0, 60, rng.integers(1, 40))).astype(np.uint64) for _ in range(30)]
+    left, right = (x[rng.permutation(435)[:200]] for x in np.triu_indices(30, 1))
+    left = np.sort(left)
+    assert common_counts(sets, left, right).tolist() == [len(np.intersect1d(sets[a], sets[b])) for a, b in zip(left, right)]
+    assert common_counts(sets, left[:0], right[:0]).size == 0
+
+
 PAGE = """<!DOCTYPE html><html><head><title>Top</title><script>var a = "</p><article>";</script></head><body>
 <nav><a href="/">Home</a> <a href="/x">More</a></nav><div class="cookie-notice">We use cookies on this site, as all do.</div>
 <article><h1>A&nbsp;title</h1><p>First <b>bold</b>
