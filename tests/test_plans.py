@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from crewlens.operators.similar import similar_texts
 from crewlens.plans import fraud, funnel, invoicing, recruiting
 from crewlens.sources.tables import Tables
 
@@ -124,3 +125,8 @@ def test_busy_ip_pairs_are_complete(spark):
                                    "id bigint, status string, termination_reason string")
     pairs = fraud.shared_ip_pairs(logins, logins, people)
     assert pairs.count() == pairs.distinct().count() == len(users) * (len(users) - 1)
+
+
+def test_parts_of_similar_texts_are_not_broadcast(tables):
+    plan = _plan(similar_texts(tables.contributors, "email"))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
