@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crewlens.session import new_work_dir
 from crewlens.sources.loads import newest_load, read_loads, write_load
-from crewlens.streaming.sources import stream_table
+from crewlens.streaming.sources import stream_backlog
 
 
 def login_attempts(activity: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def start_takeover_stream(spark: SparkSession, stream: DataFrame, root: str, che
 
 def account_takeover_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "takeover_alerts")
-    start_takeover_stream(spark, stream_table(spark, tables_dir, "activity_log", 1), work,
+    start_takeover_stream(spark, stream_backlog(spark, tables_dir, "activity_log"), work,
                           f"{work}/checkpoint").awaitTermination()
     return current_alerts(spark, work)
 

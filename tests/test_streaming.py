@@ -6,13 +6,17 @@ made up for the tests."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import random
 import tempfile
 
+import pytest
+
+from crewlens.session import checkpoint_root
 from crewlens.streaming.account_status import current_status, start_account_status_stream
 from crewlens.streaming.ip_quality import ip_history, start_ip_quality_stream
 from crewlens.streaming.logins import hourly_report, per_user_hour_counts, start_login_stream
-from crewlens.streaming.takeover import current_alerts, start_takeover_stream
+from crewlens.streaming.takeover import account_takeover_alerts_job, current_alerts, start_takeover_stream
 from crewlens.sources.loads import read_loads
 from crewlens.plans.fraud import latest_delivery, parse_ip_quality
 
@@ -159,7 +163,6 @@ def test_stream_table_reads_folder_and_single_file_tables(spark):
     rows = [(1, 1, "ACTIVE", D(2024, 1, 1)), (2, 1, "ON_HOLD", D(2024, 1, 2))]
     spark.createDataFrame(rows, STATUS).coalesce(1).write.parquet(f"{base}/status_changes.parquet")
     single = tempfile.mkdtemp()
-    import glob
     import shutil
 
     part = glob.glob(f"{base}/status_changes.parquet/part-*.parquet")[0]
@@ -172,3 +175,19 @@ def test_stream_table_reads_folder_and_single_file_tables(spark):
              .trigger(availableNow=True).start())
         q.awaitTermination()
         assert sorted(got) == [1, 2], folder
+
+
+@pytest.mark.parametrize("job, table", [
+    (account_takeover_alerts_job, "activity_log"),
+])
+def test_many_small_files_do_not_take_many_micro_batches(spark, job, table):
+    schema = STATUS if table == "status_changes" else ACTIVITY
+    rows = [(i, 1, "ACTIVE", D(2024, 1, 1)) if table == "status_changes" else
+            (i, 1, "LOGIN", "FAILURE", "10.0.0.1", D(2024, 1, 1)) for i in range(6)]
+    base = tempfile.mkdtemp()
+    spark.createDataFrame(rows, schema).repartition(6, "id").write.option("maxRecordsPerFile", 1).parquet(
+        f"{base}/{table}.parquet")
+    commits = f"{checkpoint_root(spark)}/crewlens/*/checkpoint/commits/[0-9]*"
+    before = set(glob.glob(commits))
+    assert job(spark, base).count() == 1
+    assert len(set(glob.glob(commits)) - before) == 1
