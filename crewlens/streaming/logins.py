@@ -1,9 +1,9 @@
 """Streaming hourly login counts per result, tolerant of late and unordered rows.
 
-Spark's state store keeps one running count per (hour, result, user); each
-micro-batch's updated counts are upserted into a keyed table, and the report
-sums that table.  Without a watermark no row is ever dropped for lateness, and
-the state grows with hours x results x users, not with rows.
+A stored table keeps one running count per (hour, result, user); each micro-batch
+adds its logins to the counts of its keys, and the report sums that table.  No row
+is ever dropped for lateness.  The counts are nearly as many as the logins, too many
+to hold in the executors' memory between micro-batches.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewlens.session import new_work_dir
-from crewlens.sources.loads import read_loads, write_load
-from crewlens.streaming.sources import stream_table
+from crewlens.sources.loads import load_numbers, read_loads, write_load
+from crewlens.streaming.sources import stream_backlog
 
 KEYS = ["hour", "login_result", "user_id"]
 
@@ -41,12 +41,20 @@ def hourly_report(per_user: DataFrame) -> DataFrame:
 
 def start_login_stream(spark: SparkSession, stream: DataFrame, state_root: str,
                        checkpoint: str, available_now: bool = True):
-    """Start the stream; every micro-batch upserts its updated counts by key."""
+    """Start the stream; every micro-batch adds its logins to the stored counts of its keys."""
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        write_load(batch.select(*KEYS, "logins").hint("rebalance"), state_root, batch_id)
-
-    writer = (per_user_hour_counts(stream).writeStream.outputMode("update")
-              .foreachBatch(upsert_batch).option("checkpointLocation", checkpoint))
+        counts = per_user_hour_counts(batch).select(*KEYS, "logins", F.lit(None).cast("int").alias("load"))
+        if any(load < batch_id for load in load_numbers(spark, state_root)):
+            # A batch that is repeated after a stop must not count what it wrote before.
+            stored = spark.read.parquet(state_root).where(F.col("load") < batch_id).select(*KEYS, "logins", "load")
+            before = F.max_by("logins", "load")
+            counts = (counts.unionByName(stored).groupBy(*KEYS)
+                      .agg(F.sum(F.when(F.col("load").isNull(), F.col("logins"))).alias("new"), before.alias("before"))
+                      .where("new is not null")
+                      .withColumn("logins", F.col("new") + F.coalesce("before", F.lit(0))))
+        write_load(counts.select(*KEYS, "logins").hint("rebalance"), state_root, batch_id)
+
+    writer = stream.writeStream.foreachBatch(upsert_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -56,7 +64,7 @@ def login_stream_hourly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     the hourly report; a later run with the same folders resumes from the
     checkpoint."""
     work = new_work_dir(spark, "login_stream_hourly")
-    q = start_login_stream(spark, stream_table(spark, tables_dir, "activity_log", 1),
+    q = start_login_stream(spark, stream_backlog(spark, tables_dir, "activity_log"),
                            f"{work}/state", f"{work}/checkpoint")
     q.awaitTermination()
     state = read_loads(spark, f"{work}/state", KEYS)

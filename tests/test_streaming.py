@@ -15,7 +15,8 @@ import pytest
 from crewlens.session import checkpoint_root
 from crewlens.streaming.account_status import current_status, start_account_status_stream
 from crewlens.streaming.ip_quality import ip_history, start_ip_quality_stream
-from crewlens.streaming.logins import hourly_report, per_user_hour_counts, start_login_stream
+from crewlens.streaming.logins import (hourly_report, login_stream_hourly_job, per_user_hour_counts,
+                                        start_login_stream)
 from crewlens.streaming.takeover import account_takeover_alerts_job, current_alerts, start_takeover_stream
 from crewlens.sources.loads import read_loads
 from crewlens.plans.fraud import latest_delivery, parse_ip_quality
@@ -179,6 +180,7 @@ def test_stream_table_reads_folder_and_single_file_tables(spark):
 
 @pytest.mark.parametrize("job, table", [
     (account_takeover_alerts_job, "activity_log"),
+    (login_stream_hourly_job, "activity_log"),
 ])
 def test_many_small_files_do_not_take_many_micro_batches(spark, job, table):
     schema = STATUS if table == "status_changes" else ACTIVITY
