@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crewlens.session import new_work_dir
 from crewlens.sources.loads import read_loads, write_load
-from crewlens.streaming.sources import stream_table
+from crewlens.streaming.sources import stream_backlog
 
 
 def current_status(status_log: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def start_account_status_stream(spark: SparkSession, stream: DataFrame, table_ro
 
 def account_status_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "account_status_stream")
-    q = start_account_status_stream(spark, stream_table(spark, tables_dir, "status_changes", 1),
+    q = start_account_status_stream(spark, stream_backlog(spark, tables_dir, "status_changes"),
                                     f"{work}/table", f"{work}/checkpoint")
     q.awaitTermination()
     found = read_loads(spark, f"{work}/table", ["user_id"])

@@ -13,7 +13,7 @@ from crewlens.plans.fraud import latest_delivery, parse_ip_quality
 from crewlens.session import new_work_dir
 from crewlens.sources.loads import read_loads, write_load
 from crewlens.sources.tables import read_table
-from crewlens.streaming.sources import stream_table
+from crewlens.streaming.sources import stream_backlog
 
 STREAM_COLUMNS = ["id", "login_id", "user_id", "created_at", "login_at", "fraud_score", "vpn",
                   "bot_status"]
@@ -37,7 +37,7 @@ def start_ip_quality_stream(spark: SparkSession, stream: DataFrame, history_root
 
 def ip_quality_stream_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "ip_quality_stream")
-    q = start_ip_quality_stream(spark, stream_table(spark, tables_dir, "ip_quality", 1),
+    q = start_ip_quality_stream(spark, stream_backlog(spark, tables_dir, "ip_quality"),
                                 f"{work}/history", f"{work}/checkpoint")
     q.awaitTermination()
     history = ip_history(spark, f"{work}/history")

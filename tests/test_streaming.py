@@ -13,7 +13,7 @@ import tempfile
 import pytest
 
 from crewlens.session import checkpoint_root
-from crewlens.streaming.account_status import current_status, start_account_status_stream
+from crewlens.streaming.account_status import account_status_stream_job, current_status, start_account_status_stream
 from crewlens.streaming.ip_quality import ip_history, start_ip_quality_stream
 from crewlens.streaming.logins import (hourly_report, login_stream_hourly_job, per_user_hour_counts,
                                         start_login_stream)
@@ -181,6 +181,7 @@ def test_stream_table_reads_folder_and_single_file_tables(spark):
 @pytest.mark.parametrize("job, table", [
     (account_takeover_alerts_job, "activity_log"),
     (login_stream_hourly_job, "activity_log"),
+    (account_status_stream_job, "status_changes"),
 ])
 def test_many_small_files_do_not_take_many_micro_batches(spark, job, table):
     schema = STATUS if table == "status_changes" else ACTIVITY
